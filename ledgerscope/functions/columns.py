@@ -94,34 +94,30 @@ def whole_amount_value(text: Column | str) -> Column:
     """Exact value of an amount text, or null.
 
     Accepts an integer text or a number in exponent form whose value is whole (such as
-    ``25e+18`` or ``2.5e19``), and reads it exactly as ``decimal(38,0)``; a fractional value,
+    ``25e+18`` or ``2.5e19``) and reads it exactly as ``decimal(38,0)``; a fractional value,
     anything else, or a value beyond 38 digits gives null.
+
+    For the exponent form ``W.Fe<x>`` the value is whole when the fraction without trailing
+    zeros has at most ``x`` digits, or, for a negative ``x``, when there is no fraction and the
+    whole part ends in at least ``-x`` zeros. The value itself comes from the exact decimal
+    cast, which reads exponent notation without rounding once it is known to be whole.
     """
     t = _col(text)
-    integer = F.when(t.rlike(INTEGER_TEXT), F.trim(t).try_cast(AMOUNT))
+    trimmed = F.trim(t)
+    integer = F.when(t.rlike(INTEGER_TEXT), trimmed.try_cast(AMOUNT))
 
-    sign = F.regexp_extract(t, EXPONENT_TEXT, 1)
     whole = F.regexp_extract(t, EXPONENT_TEXT, 2)
     frac = F.regexp_extract(t, EXPONENT_TEXT, 3)
     exp = F.regexp_extract(t, EXPONENT_TEXT, 4).try_cast("int")
-    digits = F.concat(whole, frac)
-    # value = digits * 10^shift
-    shift = exp - F.length(frac)
-    n_digits = F.length(digits)
-    kept = F.substring(digits, F.lit(1), F.greatest(n_digits + shift, F.lit(0)))
-    dropped = F.substring(digits, F.greatest(n_digits + shift + 1, F.lit(1)), -F.least(shift, F.lit(0)))
-    scaled = F.when(
-        shift >= 0,
-        F.when(shift <= 40, F.concat(digits, F.repeat(F.lit("0"), F.least(shift, F.lit(40))))),
-    ).otherwise(
-        F.when(
-            F.regexp_replace(dropped, "0", "") == "",
-            F.when(kept == "", F.lit("0")).otherwise(kept),
-        )
+    frac_digits = F.length(F.regexp_replace(frac, "0+$", ""))
+    whole_zeros = F.length(whole) - F.length(F.regexp_replace(whole, "0+$", ""))
+    is_whole = (frac_digits <= exp) | (
+        (frac_digits == 0) & ((whole_zeros >= -exp) | whole.rlike("^0*$"))
     )
+    has_digits = (F.length(whole) + F.length(frac)) > 0
     exponent_form = F.when(
-        t.rlike(EXPONENT_TEXT) & (n_digits > 0) & exp.isNotNull(),
-        F.concat(sign, scaled).try_cast(AMOUNT),
+        t.rlike(EXPONENT_TEXT) & has_digits & is_whole & (F.abs(exp) <= 100),
+        trimmed.try_cast(AMOUNT),
     )
     return F.coalesce(integer, exponent_form)
 

@@ -9,11 +9,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerscope.plans import addresses as A
 from ledgerscope.plans import contracts as C
+from ledgerscope.plans import ingest as I
 from ledgerscope.plans import miners as M
 from ledgerscope.plans import monthly as MO
+from ledgerscope.plans import reports as R
 from ledgerscope.plans import scams as S
-from ledgerscope.sources import read_blocks, read_contracts, read_scams, read_transactions
+from ledgerscope.plans import series as SE
+from ledgerscope.session import output_root
+from ledgerscope.sinks.results import new_run_id, result_folder, write_pair_document
+from ledgerscope.sources import (
+    load_dataset,
+    read_blocks,
+    read_contracts,
+    read_export_lines,
+    read_scams,
+    read_transactions,
+)
+from ledgerscope.sources import lines as L
 
 
 # Monthly activity -------------------------------------------------------------------------
@@ -166,3 +180,132 @@ def shared_scam_addresses(spark: SparkSession, root: str) -> DataFrame:
 
 def scam_unmatched_reports(spark: SparkSession, root: str) -> DataFrame:
     return S.scam_unmatched_reports(read_transactions(spark, root), read_scams(spark, root))
+
+
+# Addresses --------------------------------------------------------------------------------
+
+def top_receivers(spark: SparkSession, root: str) -> DataFrame:
+    return A.top_receivers(read_transactions(spark, root))
+
+
+def top_senders(spark: SparkSession, root: str) -> DataFrame:
+    return A.top_senders(read_transactions(spark, root))
+
+
+def address_activity(spark: SparkSession, root: str) -> DataFrame:
+    return A.address_activity(read_transactions(spark, root))
+
+
+def heavy_hitter_receivers(spark: SparkSession, root: str) -> DataFrame:
+    return A.heavy_hitter_receivers(read_transactions(spark, root))
+
+
+def approx_distinct_senders(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_distinct_senders(read_transactions(spark, root))
+
+
+def gas_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return A.gas_price_quantiles(read_transactions(spark, root))
+
+
+# Ingest of export lines -------------------------------------------------------------------
+
+def parse_transaction_lines(spark: SparkSession, root: str) -> DataFrame:
+    return L.parse_transaction_lines(read_export_lines(spark, root))
+
+
+def parse_block_lines(spark: SparkSession, root: str) -> DataFrame:
+    return L.parse_block_lines(read_export_lines(spark, root))
+
+
+def parse_contract_lines(spark: SparkSession, root: str) -> DataFrame:
+    return L.parse_contract_lines(read_export_lines(spark, root))
+
+
+def parse_scam_lines(spark: SparkSession, root: str) -> DataFrame:
+    return L.parse_scam_lines(read_export_lines(spark, root))
+
+
+def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
+    return L.quarantine_bad_lines(read_export_lines(spark, root))
+
+
+def merge_transaction_batch(spark: SparkSession, root: str) -> DataFrame:
+    return I.merge_transaction_batch(read_transactions(spark, root), read_export_lines(spark, root))
+
+
+def merge_block_batch(spark: SparkSession, root: str) -> DataFrame:
+    return I.merge_block_batch(read_blocks(spark, root), read_export_lines(spark, root))
+
+
+def merge_contract_batch(spark: SparkSession, root: str) -> DataFrame:
+    return I.merge_contract_batch(read_contracts(spark, root), read_export_lines(spark, root))
+
+
+def merge_scam_batch(spark: SparkSession, root: str) -> DataFrame:
+    return I.merge_scam_batch(read_scams(spark, root), read_export_lines(spark, root))
+
+
+def dedupe_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return I.dedupe_transactions(read_transactions(spark, root))
+
+
+def load_ledger_tables(spark: SparkSession, root: str) -> DataFrame:
+    return I.ledger_table_counts(load_dataset(spark, root))
+
+
+# Reports and saved results ----------------------------------------------------------------
+
+def write_run_results(spark: SparkSession, root: str) -> DataFrame:
+    t = load_dataset(spark, root)
+    return R.write_run_results(
+        t["chain_tx"], t["chain_blocks"], t["chain_contracts"], t["scam_reports"], output_root(spark)
+    )
+
+
+def monthly_activity_report(spark: SparkSession, root: str) -> DataFrame:
+    return R.monthly_activity_report(read_transactions(spark, root), output_root(spark))
+
+
+def top_contracts_report(spark: SparkSession, root: str) -> DataFrame:
+    return R.top_contracts_report(
+        read_transactions(spark, root), read_contracts(spark, root), output_root(spark)
+    )
+
+
+def top_miners_report(spark: SparkSession, root: str) -> DataFrame:
+    return R.top_miners_report(read_blocks(spark, root), output_root(spark))
+
+
+def gas_trends_report(spark: SparkSession, root: str) -> DataFrame:
+    return R.gas_trends_report(
+        read_transactions(spark, root), read_contracts(spark, root), output_root(spark)
+    )
+
+
+def scam_flows_report(spark: SparkSession, root: str) -> DataFrame:
+    return R.scam_flows_report(read_transactions(spark, root), read_scams(spark, root), output_root(spark))
+
+
+def encode_result_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return SE.encode_result_pairs(read_transactions(spark, root))
+
+
+def read_pair_results(spark: SparkSession, root: str) -> DataFrame:
+    """Save monthly counts as one pair document, then read the document back as rows."""
+    tx = read_transactions(spark, root)
+    run_id = new_run_id()
+    folder = result_folder(output_root(spark), run_id, "monthly_tx_count_pairs")
+    write_pair_document(MO.monthly_tx_count(tx), "month", "tx_count", folder)
+    return SE.month_pairs(spark, folder)
+
+
+def monthly_series(spark: SparkSession, root: str) -> DataFrame:
+    """Run the monthly activity report in the pair layout, then reload both documents."""
+    out, run_id = output_root(spark), new_run_id()
+    R.monthly_activity_report(read_transactions(spark, root), out, run_id, layout="pairs")
+    return SE.monthly_series(
+        spark,
+        result_folder(out, run_id, "monthly_tx_count"),
+        result_folder(out, run_id, "monthly_avg_value"),
+    )

@@ -180,3 +180,66 @@ def contract_deployments_monthly(contracts: DataFrame, blocks: DataFrame) -> Dat
         F.count(F.when(F.col("is_erc721"), F.lit(1))).alias("erc721"),
     )
     return m.select(month_label("month_start").alias("month"), "contracts", "erc20", "erc721")
+
+
+# Reference SQL (DuckDB dialect) stating each result over the raw tables, used by the tests.
+
+_VALID_TX = """(SELECT *, strftime(DATE '1970-01-01' + CAST(floor(block_timestamp / 86400) AS INTEGER), '%Y-%m') AS month
+  FROM chain_tx WHERE block_timestamp IS NOT NULL)"""
+
+CONTRACT_VALUE_TOTALS_SQL = f"""
+SELECT c.address, t.total AS total_value, t.n AS tx_count
+FROM (SELECT to_address, sum(value) AS total, count(*) AS n FROM {_VALID_TX} v GROUP BY to_address) t
+JOIN chain_contracts c ON t.to_address = c.address
+"""
+
+TOP_CONTRACTS_SQL = f"""
+SELECT address, CAST(CAST(total_value AS VARCHAR) AS DOUBLE) AS total_value
+FROM ({CONTRACT_VALUE_TOTALS_SQL}) x ORDER BY x.total_value DESC, address LIMIT 10
+"""
+
+MONTHLY_CONTRACT_GAS_SQL = f"""
+SELECT month, sum(gas) AS total_gas, count(*) AS tx_count, sum(gas) / count(*) AS avg_gas
+FROM {_VALID_TX} v JOIN chain_contracts c ON v.to_address = c.address GROUP BY month
+"""
+
+MONTHLY_CONTRACT_VALUE_SQL = f"""
+SELECT month, sum(value) AS total_value, count(*) AS tx_count
+FROM {_VALID_TX} v JOIN chain_contracts c ON v.to_address = c.address GROUP BY month
+"""
+
+MONTHLY_CONTRACT_SHARE_SQL = f"""
+SELECT month, count(*) AS tx_count,
+       count(*) FILTER (WHERE to_address IN (SELECT address FROM chain_contracts)) AS contract_tx_count,
+       count(*) FILTER (WHERE to_address IN (SELECT address FROM chain_contracts)) / count(*) AS share
+FROM {_VALID_TX} v GROUP BY month
+"""
+
+CONTRACT_TOP_BY_MONTH_SQL = f"""
+WITH t AS (
+  SELECT month, to_address AS address, sum(value) AS total_value
+  FROM {_VALID_TX} v WHERE to_address IN (SELECT address FROM chain_contracts)
+  GROUP BY month, to_address HAVING sum(value) > 0),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY month ORDER BY total_value DESC, address) AS INTEGER) AS rank FROM t)
+SELECT month, rank, address, total_value FROM r WHERE rank <= 3
+"""
+
+TOKEN_CONTRACT_ACTIVITY_SQL = f"""
+SELECT month, count(*) AS tx_count, count(DISTINCT from_address) AS distinct_senders, sum(gas) AS total_gas
+FROM {_VALID_TX} v WHERE to_address IN (SELECT address FROM chain_contracts WHERE is_erc20)
+GROUP BY month
+"""
+
+DEDUPE_CONTRACTS_SQL = """
+SELECT DISTINCT * FROM chain_contracts
+"""
+
+CONTRACT_DEPLOYMENTS_MONTHLY_SQL = """
+WITH c AS (SELECT DISTINCT address, block_number, is_erc20, is_erc721 FROM chain_contracts),
+b AS (SELECT number, min(timestamp) AS timestamp FROM chain_blocks GROUP BY number)
+SELECT strftime(DATE '1970-01-01' + CAST(floor(b.timestamp / 86400) AS INTEGER), '%Y-%m') AS month,
+       count(DISTINCT c.address) AS contracts,
+       count(DISTINCT c.address) FILTER (WHERE c.is_erc20) AS erc20,
+       count(DISTINCT c.address) FILTER (WHERE c.is_erc721) AS erc721
+FROM c JOIN b ON c.block_number = b.number GROUP BY 1
+"""

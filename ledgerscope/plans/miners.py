@@ -118,3 +118,51 @@ def block_interval_stats(blocks: DataFrame) -> DataFrame:
         F.max("interval").alias("max_interval"),
     )
     return g
+
+
+# Reference SQL (DuckDB dialect) stating each result over the raw tables, used by the tests.
+
+_MONTH_OF_TS = "strftime(DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER), '%Y-%m')"
+
+TOP_MINERS_SQL = """
+SELECT miner, sum(size) AS total_size FROM chain_blocks WHERE size IS NOT NULL
+GROUP BY miner ORDER BY total_size DESC, miner LIMIT 10
+"""
+
+TOP_MINERS_BY_COUNT_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, miner) AS INTEGER) AS rank, miner, count(*) AS block_count
+FROM chain_blocks WHERE size IS NOT NULL GROUP BY miner ORDER BY block_count DESC, miner LIMIT 10
+"""
+
+MINER_SHARE_SQL = """
+SELECT miner, sum(size) AS total_size, count(*) AS block_count,
+       sum(size) / (SELECT sum(size) FROM chain_blocks WHERE size IS NOT NULL) AS size_share
+FROM chain_blocks WHERE size IS NOT NULL GROUP BY miner
+"""
+
+MINER_MONTHLY_SIZE_SQL = f"""
+SELECT miner, {_MONTH_OF_TS} AS month, sum(size) AS total_size, count(*) AS block_count
+FROM chain_blocks WHERE size IS NOT NULL GROUP BY 1, 2
+"""
+
+MINER_TOP_BY_MONTH_SQL = f"""
+WITH t AS (SELECT {_MONTH_OF_TS} AS month, miner, sum(size) AS total_size
+           FROM chain_blocks WHERE size IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY month ORDER BY total_size DESC, miner) AS INTEGER) AS rank FROM t)
+SELECT month, rank, miner, total_size FROM r WHERE rank <= 3
+"""
+
+MONTHLY_BLOCK_STATS_SQL = f"""
+SELECT {_MONTH_OF_TS} AS month, count(*) AS block_count, sum(size) AS total_size,
+       sum(size) / count(*) AS avg_size,
+       avg(CASE WHEN gas_limit <> 0 THEN gas_used / gas_limit END) AS avg_fill
+FROM chain_blocks WHERE size IS NOT NULL GROUP BY 1
+"""
+
+BLOCK_INTERVAL_STATS_SQL = """
+WITH b AS (SELECT number, min(timestamp) AS timestamp FROM chain_blocks GROUP BY number),
+i AS (SELECT timestamp, timestamp - lag(timestamp) OVER (ORDER BY number) AS iv FROM b)
+SELECT strftime(DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER), '%Y-%m') AS month,
+       count(*) AS intervals, avg(iv) AS avg_interval, max(iv) AS max_interval
+FROM i WHERE iv IS NOT NULL GROUP BY 1
+"""

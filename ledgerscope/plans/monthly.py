@@ -142,3 +142,78 @@ def late_arrivals(tx: DataFrame, late_after_seconds: int = 86400) -> DataFrame:
         F.count(F.when(F.col("delay") > late_after_seconds, F.lit(1))).alias("late_count"),
         F.max("delay").alias("max_delay"),
     ).select("month", "tx_count", "late_count", "max_delay")
+
+
+# Reference SQL (DuckDB dialect) stating each result over the raw tables, used by the tests.
+
+VALID_TX_SQL = """
+SELECT *, strftime(DATE '1970-01-01' + CAST(floor(block_timestamp / 86400) AS INTEGER), '%Y-%m') AS month
+FROM chain_tx WHERE block_timestamp IS NOT NULL
+"""
+
+TRANSACTIONS_VIEW_SQL = f"""
+SELECT hash, from_address, to_address, value, gas, gas_price, block_timestamp, month
+FROM ({VALID_TX_SQL}) v
+"""
+
+MONTHLY_TX_COUNT_SQL = f"""
+SELECT month, count(*) AS tx_count FROM ({VALID_TX_SQL}) v GROUP BY month
+"""
+
+MONTHLY_AVG_VALUE_SQL = f"""
+SELECT month, CAST(CAST(sum(value) AS VARCHAR) AS DOUBLE) / count(*) AS avg_value
+FROM ({VALID_TX_SQL}) v GROUP BY month
+"""
+
+MONTHLY_ACTIVITY_SQL = f"""
+SELECT month, count(*) AS tx_count, CAST(CAST(sum(value) AS VARCHAR) AS DOUBLE) / count(*) AS avg_value
+FROM ({VALID_TX_SQL}) v GROUP BY month
+"""
+
+MONTHLY_GAS_PRICE_SQL = f"""
+SELECT month, CAST(CAST(sum(gas_price) AS VARCHAR) AS DOUBLE) AS total_gas_price,
+       count(*) AS tx_count,
+       CAST(CAST(sum(gas_price) AS VARCHAR) AS DOUBLE) / count(*) AS avg_gas_price
+FROM ({VALID_TX_SQL}) v GROUP BY month
+"""
+
+MONTHLY_VALUE_TOTAL_SQL = f"""
+SELECT month, sum(value) AS total_value, count(*) AS tx_count FROM ({VALID_TX_SQL}) v GROUP BY month
+"""
+
+DAILY_TX_COUNT_SQL = """
+SELECT DATE '1970-01-01' + CAST(floor(block_timestamp / 86400) AS INTEGER) AS day,
+       count(*) AS tx_count, sum(value) AS total_value
+FROM chain_tx WHERE block_timestamp IS NOT NULL GROUP BY 1
+"""
+
+MONTHLY_GROWTH_SQL = f"""
+WITH m AS (SELECT month, count(*) AS tx_count FROM ({VALID_TX_SQL}) v GROUP BY month)
+SELECT m.month, m.tx_count, p.tx_count AS prev_tx_count,
+       m.tx_count / p.tx_count - 1 AS growth
+FROM m LEFT JOIN m p
+  ON strftime(CAST(m.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m') = p.month
+"""
+
+CUMULATIVE_VALUE_SQL = f"""
+WITH m AS (SELECT month, sum(value) AS total_value FROM ({VALID_TX_SQL}) v GROUP BY month)
+SELECT month, total_value, sum(total_value) OVER (ORDER BY month) AS cumulative_value FROM m
+"""
+
+EMPTY_RECEIVER_ACTIVITY_SQL = f"""
+SELECT month, count(*) AS creations, sum(gas) AS total_gas, sum(value) AS total_value
+FROM ({VALID_TX_SQL}) v WHERE to_address IS NULL GROUP BY month
+"""
+
+VALUE_BAND_DISTRIBUTION_SQL = f"""
+SELECT month, CASE WHEN value = 0 THEN 0 ELSE length(CAST(abs(value) AS VARCHAR)) END AS band,
+       count(*) AS tx_count
+FROM ({VALID_TX_SQL}) v GROUP BY 1, 2
+"""
+
+LATE_ARRIVALS_SQL = f"""
+SELECT month, count(*) AS tx_count,
+       count(*) FILTER (WHERE epoch(load_time)::BIGINT - block_timestamp > 86400) AS late_count,
+       max(CAST(floor(epoch(load_time)) AS BIGINT) - block_timestamp) AS max_delay
+FROM ({VALID_TX_SQL}) v GROUP BY month
+"""

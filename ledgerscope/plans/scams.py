@@ -140,3 +140,62 @@ def scam_unmatched_reports(tx: DataFrame, scams: DataFrame) -> DataFrame:
         F.count("_paid").alias("_hits"),
     )
     return g.where(F.col("_hits") == 0).select("scam_id", "name", "addresses")
+
+
+# Reference SQL (DuckDB dialect) stating each result over the raw tables, used by the tests.
+
+_MATCHES = """(SELECT v.*, s.id, s.category, s.status, s.name,
+    strftime(DATE '1970-01-01' + CAST(floor(v.block_timestamp / 86400) AS INTEGER), '%Y-%m') AS month
+  FROM chain_tx v JOIN scam_reports s ON v.to_address = s.address
+  WHERE v.block_timestamp IS NOT NULL)"""
+
+MONTHLY_SCAM_VALUE_SQL = f"""
+SELECT month, category, CAST(CAST(sum(value) AS VARCHAR) AS DOUBLE) / 1e20 AS scaled_value,
+       count(*) AS tx_count
+FROM {_MATCHES} m GROUP BY month, category
+"""
+
+SCAM_TOTALS_SQL = f"""
+SELECT id AS scam_id, CAST(CAST(sum(value) AS VARCHAR) AS DOUBLE) / 1e20 AS scaled_value,
+       count(*) AS tx_count
+FROM {_MATCHES} m GROUP BY id
+"""
+
+SCAM_RANKING_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY sum(value) DESC, id) AS INTEGER) AS rank, id AS scam_id,
+       sum(value) AS total_value, CAST(CAST(sum(value) AS VARCHAR) AS DOUBLE) / 1e20 AS scaled_value,
+       count(*) AS tx_count
+FROM {_MATCHES} m GROUP BY id ORDER BY total_value DESC, scam_id LIMIT 10
+"""
+
+SCAM_CATEGORY_TOTALS_SQL = f"""
+SELECT category, sum(value) AS total_value, count(*) AS tx_count FROM {_MATCHES} m GROUP BY category
+"""
+
+SCAM_STATUS_TOTALS_SQL = f"""
+SELECT status, sum(value) AS total_value, count(*) AS tx_count, count(DISTINCT id) AS reports
+FROM {_MATCHES} m GROUP BY status
+"""
+
+SCAM_ACTIVITY_SPAN_SQL = f"""
+SELECT id AS scam_id, min(block_timestamp) AS first_seen, max(block_timestamp) AS last_seen,
+       count(DISTINCT to_address) AS addresses, count(*) AS tx_count
+FROM {_MATCHES} m GROUP BY id
+"""
+
+SCAM_VICTIMS_SQL = f"""
+SELECT id AS scam_id, count(DISTINCT from_address) AS victims, sum(value) AS total_value
+FROM {_MATCHES} m GROUP BY id
+"""
+
+SHARED_SCAM_ADDRESSES_SQL = """
+SELECT address, count(DISTINCT id) AS report_count, list_sort(list_distinct(list(id))) AS report_ids
+FROM scam_reports GROUP BY address HAVING count(DISTINCT id) >= 2
+"""
+
+SCAM_UNMATCHED_REPORTS_SQL = """
+SELECT id AS scam_id, min(name) AS name, count(DISTINCT address) AS addresses
+FROM scam_reports s GROUP BY id
+HAVING NOT bool_or(address IN (SELECT to_address FROM chain_tx
+                               WHERE block_timestamp IS NOT NULL AND to_address IS NOT NULL))
+"""

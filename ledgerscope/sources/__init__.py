@@ -1,5 +1,6 @@
 """Readers: ledger tables with explicit schemas, raw export lines, saved result documents."""
 
+from ledgerscope.sources.results import read_pair_results
 from ledgerscope.sources.tables import (
     configure_object_store,
     load_dataset,
@@ -18,6 +19,7 @@ __all__ = [
     "read_blocks",
     "read_contracts",
     "read_export_lines",
+    "read_pair_results",
     "read_scams",
     "read_table",
     "read_transactions",
