@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscope.plans import addresses as A
 from ledgerscope.plans import contracts as C
+from ledgerscope.plans import graph as GR
 from ledgerscope.plans import ingest as I
 from ledgerscope.plans import miners as M
 from ledgerscope.plans import monthly as MO
@@ -309,3 +310,17 @@ def monthly_series(spark: SparkSession, root: str) -> DataFrame:
         result_folder(out, run_id, "monthly_tx_count"),
         result_folder(out, run_id, "monthly_avg_value"),
     )
+
+
+# Transfer graph ---------------------------------------------------------------------------
+
+def scam_fund_tracing(spark: SparkSession, root: str) -> DataFrame:
+    return GR.scam_fund_tracing(read_transactions(spark, root), read_scams(spark, root))
+
+
+def address_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return GR.address_clusters(read_transactions(spark, root))
+
+
+def address_rank(spark: SparkSession, root: str) -> DataFrame:
+    return GR.address_rank(read_transactions(spark, root))
