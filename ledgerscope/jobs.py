@@ -14,6 +14,7 @@ from ledgerscope.plans import contracts as C
 from ledgerscope.plans import graph as GR
 from ledgerscope.plans import ingest as I
 from ledgerscope.plans import miners as M
+from ledgerscope.plans import models as MD
 from ledgerscope.plans import monthly as MO
 from ledgerscope.plans import reports as R
 from ledgerscope.plans import scams as S
@@ -324,3 +325,23 @@ def address_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def address_rank(spark: SparkSession, root: str) -> DataFrame:
     return GR.address_rank(read_transactions(spark, root))
+
+
+# Models and sampling ----------------------------------------------------------------------
+
+def gas_price_trend(spark: SparkSession, root: str) -> DataFrame:
+    return MD.gas_price_trend(read_transactions(spark, root))
+
+
+def monthly_tx_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return MD.monthly_tx_forecast(read_transactions(spark, root))
+
+
+def sample_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return MD.sample_transactions(read_transactions(spark, root))
+
+
+def scam_address_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return MD.scam_address_scores(
+        read_transactions(spark, root), read_scams(spark, root), read_contracts(spark, root)
+    )
