@@ -116,3 +116,26 @@ def ledger_table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB dialect) stating each result over the raw tables, used by the tests.
+
+LOAD_LEDGER_TABLES_SQL = """
+SELECT 'chain_tx' AS table_name, count(*) AS rows, count(block_timestamp) AS valid_rows FROM chain_tx
+UNION ALL SELECT 'chain_blocks', count(*), count(size) FROM chain_blocks
+UNION ALL SELECT 'chain_contracts', count(*), count(*) FROM chain_contracts
+UNION ALL SELECT 'scam_reports', count(*), count(*) FROM scam_reports
+"""
+
+DEDUPE_TRANSACTIONS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY hash
+    ORDER BY load_time DESC, block_number DESC, nonce ASC NULLS FIRST, block_hash ASC NULLS FIRST,
+             transaction_index ASC NULLS FIRST, from_address ASC NULLS FIRST, to_address ASC NULLS FIRST,
+             value ASC NULLS FIRST, gas ASC NULLS FIRST, gas_price ASC NULLS FIRST, input ASC NULLS FIRST,
+             block_timestamp ASC NULLS FIRST, max_fee_per_gas ASC NULLS FIRST,
+             max_priority_fee_per_gas ASC NULLS FIRST, transaction_type ASC NULLS FIRST) AS rn
+  FROM chain_tx) t
+WHERE rn = 1
+"""

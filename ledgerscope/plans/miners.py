@@ -166,3 +166,7 @@ SELECT strftime(DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER), '
        count(*) AS intervals, avg(iv) AS avg_interval, max(iv) AS max_interval
 FROM i WHERE iv IS NOT NULL GROUP BY 1
 """
+
+MINER_TOTALS_SQL = """
+SELECT miner, sum(size) AS total_size, count(*) AS block_count FROM chain_blocks WHERE size IS NOT NULL GROUP BY miner
+"""

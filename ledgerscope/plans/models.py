@@ -184,3 +184,24 @@ def scam_address_scores(
         F.col("label").cast("boolean").alias("listed"),
         "holdout",
     )
+
+
+# Reference SQL (DuckDB dialect) stating each result over the raw tables, used by the tests.
+
+GAS_PRICE_TREND_SQL = """
+WITH m AS (
+  SELECT DATE '1970-01-01' + CAST(floor(block_timestamp / 86400) AS INTEGER) AS d,
+         sum(gas_price) AS total, count(*) AS n
+  FROM chain_tx WHERE block_timestamp IS NOT NULL
+  GROUP BY date_trunc('month', DATE '1970-01-01' + CAST(floor(block_timestamp / 86400) AS INTEGER)), 1
+),
+mm AS (
+  SELECT date_trunc('month', d) AS month_start, sum(total) AS total, sum(n) AS n FROM m GROUP BY 1
+),
+p AS (
+  SELECT CAST((year(month_start) - 2015) * 12 + month(month_start) - 8 AS DOUBLE) AS x,
+         log10(CAST(CAST(total AS VARCHAR) AS DOUBLE) / n) AS y
+  FROM mm WHERE total <> 0
+)
+SELECT regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept, regr_r2(y, x) AS r2, count(*) AS months FROM p
+"""

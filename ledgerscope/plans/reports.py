@@ -139,3 +139,56 @@ def write_run_results(
     _, written = write_results(results, root, run_id)
     spark = tx.sparkSession
     return spark.createDataFrame(written, "result_name string, rows bigint")
+
+
+# Reference SQL (DuckDB dialect) stating each result over the raw tables, used by the tests.
+
+_VALID = """(SELECT *, strftime(DATE '1970-01-01' + CAST(floor(block_timestamp / 86400) AS INTEGER), '%Y-%m') AS month
+  FROM chain_tx WHERE block_timestamp IS NOT NULL)"""
+
+MONTHLY_ACTIVITY_REPORT_SQL = f"""
+SELECT month, count(*) AS tx_count, CAST(CAST(sum(value) AS VARCHAR) AS DOUBLE) / count(*) AS avg_value
+FROM {_VALID} v GROUP BY month
+"""
+
+TOP_CONTRACTS_REPORT_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total DESC, address) AS INTEGER) AS rank, address,
+       CAST(CAST(total AS VARCHAR) AS DOUBLE) AS total_value
+FROM (SELECT to_address, sum(value) AS total FROM {_VALID} v GROUP BY to_address) t
+JOIN chain_contracts c ON t.to_address = c.address
+ORDER BY total DESC, address LIMIT 10
+"""
+
+TOP_MINERS_REPORT_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY sum(size) DESC, miner) AS INTEGER) AS rank, miner, sum(size) AS total_size
+FROM chain_blocks WHERE size IS NOT NULL GROUP BY miner ORDER BY total_size DESC, miner LIMIT 10
+"""
+
+GAS_TRENDS_REPORT_SQL = f"""
+WITH p AS (SELECT month, CAST(CAST(sum(gas_price) AS VARCHAR) AS DOUBLE) AS total_gas_price, count(*) AS tx_count
+           FROM {_VALID} v GROUP BY month),
+g AS (SELECT month, sum(gas) AS contract_gas, count(*) AS contract_tx_count
+      FROM {_VALID} v JOIN chain_contracts c ON v.to_address = c.address GROUP BY month)
+SELECT p.month, total_gas_price, tx_count, total_gas_price / tx_count AS avg_gas_price,
+       contract_gas, contract_tx_count, contract_gas / contract_tx_count AS avg_contract_gas
+FROM p LEFT JOIN g ON p.month = g.month
+"""
+
+SCAM_FLOWS_REPORT_SQL = f"""
+SELECT month, category, CAST(CAST(sum(value) AS VARCHAR) AS DOUBLE) / 1e20 AS scaled_value, count(*) AS tx_count
+FROM {_VALID} v JOIN scam_reports s ON v.to_address = s.address GROUP BY month, category
+"""
+
+WRITE_RUN_RESULTS_SQL = f"""
+SELECT 'monthly_tx_count' AS result_name, count(DISTINCT month) AS rows FROM {_VALID} v
+UNION ALL SELECT 'monthly_avg_value', count(DISTINCT month) FROM {_VALID} v
+UNION ALL SELECT 'top_contracts', least(10, count(*)) FROM (SELECT DISTINCT to_address FROM {_VALID} v) t
+  JOIN chain_contracts c ON t.to_address = c.address
+UNION ALL SELECT 'top_miners', least(10, count(DISTINCT miner)) FROM chain_blocks WHERE size IS NOT NULL
+UNION ALL SELECT 'monthly_gas_price', count(DISTINCT month) FROM {_VALID} v
+UNION ALL SELECT 'monthly_contract_gas', count(DISTINCT month) FROM {_VALID} v
+  JOIN chain_contracts c ON v.to_address = c.address
+UNION ALL SELECT 'monthly_scam_value', count(DISTINCT (month, category)) FROM {_VALID} v
+  JOIN scam_reports s ON v.to_address = s.address
+UNION ALL SELECT 'scam_totals', count(DISTINCT id) FROM {_VALID} v JOIN scam_reports s ON v.to_address = s.address
+"""

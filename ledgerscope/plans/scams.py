@@ -199,3 +199,9 @@ FROM scam_reports s GROUP BY id
 HAVING NOT bool_or(address IN (SELECT to_address FROM chain_tx
                                WHERE block_timestamp IS NOT NULL AND to_address IS NOT NULL))
 """
+
+SCAM_ALERTS_SQL = """
+SELECT v.hash, v.block_timestamp, v.to_address, v.value, s.id AS scam_id, s.category
+FROM chain_tx v JOIN scam_reports s ON v.to_address = s.address
+WHERE v.block_timestamp IS NOT NULL
+"""

@@ -32,3 +32,28 @@ def monthly_series(spark: SparkSession, count_path: str, mean_path: str) -> Data
     both = parts[0].unionByName(parts[1])
     typed = both.select("series", F.to_date("key", "yyyy-MM").alias("month_start"), "value")
     return typed.orderBy("series", "month_start")
+
+
+# Reference SQL (DuckDB dialect) stating each result over the raw tables, used by the tests.
+
+_VALID = """(SELECT *, strftime(DATE '1970-01-01' + CAST(floor(block_timestamp / 86400) AS INTEGER), '%Y-%m') AS month
+  FROM chain_tx WHERE block_timestamp IS NOT NULL)"""
+
+ENCODE_RESULT_PAIRS_SQL = f"""
+SELECT month, '["' || month || '",' || CAST(count(*) AS VARCHAR) || ']' AS pair_json
+FROM {_VALID} v GROUP BY month
+"""
+
+READ_PAIR_RESULTS_SQL = f"""
+SELECT month, CAST(count(*) AS DOUBLE) AS value FROM {_VALID} v GROUP BY month
+"""
+
+MONTHLY_SERIES_SQL = f"""
+SELECT series, month_start, value FROM (
+  SELECT 'count' AS series, CAST(month || '-01' AS DATE) AS month_start, CAST(count(*) AS DOUBLE) AS value
+  FROM {_VALID} v GROUP BY month
+  UNION ALL
+  SELECT 'mean', CAST(month || '-01' AS DATE), CAST(CAST(sum(value) AS VARCHAR) AS DOUBLE) / count(*)
+  FROM {_VALID} v GROUP BY month) s
+ORDER BY series, month_start
+"""

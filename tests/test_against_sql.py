@@ -5,10 +5,15 @@ from __future__ import annotations
 import pytest
 
 from ledgerscope import jobs
+from ledgerscope.plans import addresses as A
 from ledgerscope.plans import contracts as C
+from ledgerscope.plans import ingest as I
 from ledgerscope.plans import miners as M
+from ledgerscope.plans import models as MD
 from ledgerscope.plans import monthly as MO
+from ledgerscope.plans import reports as R
 from ledgerscope.plans import scams as S
+from ledgerscope.plans import series as SE
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 
@@ -49,6 +54,21 @@ CASES = [
     (jobs.scam_victims, S.SCAM_VICTIMS_SQL),
     (jobs.shared_scam_addresses, S.SHARED_SCAM_ADDRESSES_SQL),
     (jobs.scam_unmatched_reports, S.SCAM_UNMATCHED_REPORTS_SQL),
+    (jobs.top_receivers, A.TOP_RECEIVERS_SQL),
+    (jobs.top_senders, A.TOP_SENDERS_SQL),
+    (jobs.address_activity, A.ADDRESS_ACTIVITY_SQL),
+    (jobs.load_ledger_tables, I.LOAD_LEDGER_TABLES_SQL),
+    (jobs.dedupe_transactions, I.DEDUPE_TRANSACTIONS_SQL),
+    (jobs.gas_price_trend, MD.GAS_PRICE_TREND_SQL),
+    (jobs.monthly_activity_report, R.MONTHLY_ACTIVITY_REPORT_SQL),
+    (jobs.top_contracts_report, R.TOP_CONTRACTS_REPORT_SQL),
+    (jobs.top_miners_report, R.TOP_MINERS_REPORT_SQL),
+    (jobs.gas_trends_report, R.GAS_TRENDS_REPORT_SQL),
+    (jobs.scam_flows_report, R.SCAM_FLOWS_REPORT_SQL),
+    (jobs.write_run_results, R.WRITE_RUN_RESULTS_SQL),
+    (jobs.encode_result_pairs, SE.ENCODE_RESULT_PAIRS_SQL),
+    (jobs.read_pair_results, SE.READ_PAIR_RESULTS_SQL),
+    (jobs.monthly_series, SE.MONTHLY_SERIES_SQL),
 ]
 
 
