@@ -35,230 +35,284 @@ from ledgerscope.sources import lines as L
 # Monthly activity -------------------------------------------------------------------------
 
 def valid_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Valid transactions (with a block time) and their UTC month label; the base of every monthly analysis."""
     return MO.transactions_view(read_transactions(spark, root))
 
 
 def monthly_tx_count(spark: SparkSession, root: str) -> DataFrame:
+    """Number of valid transactions per UTC calendar month."""
     return MO.monthly_tx_count(read_transactions(spark, root))
 
 
 def monthly_avg_value(spark: SparkSession, root: str) -> DataFrame:
+    """Mean value per valid transaction per month, zero values included (exact sum, one conversion)."""
     return MO.monthly_avg_value(read_transactions(spark, root))
 
 
 def monthly_gas_price(spark: SparkSession, root: str) -> DataFrame:
+    """Gas price total, transaction count and mean gas price per month."""
     return MO.monthly_gas_price(read_transactions(spark, root))
 
 
 def monthly_value_total(spark: SparkSession, root: str) -> DataFrame:
+    """Exact total value and count of valid transactions per month."""
     return MO.monthly_value_total(read_transactions(spark, root))
 
 
 def daily_tx_count(spark: SparkSession, root: str) -> DataFrame:
+    """Count and exact value of valid transactions per UTC day."""
     return MO.daily_tx_count(read_transactions(spark, root))
 
 
 def monthly_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month change in the number of valid transactions."""
     return MO.monthly_growth(read_transactions(spark, root))
 
 
 def cumulative_value(spark: SparkSession, root: str) -> DataFrame:
+    """Exact value per month and its running total since the first month."""
     return MO.cumulative_value(read_transactions(spark, root))
 
 
 def empty_receiver_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Contract creations (no receiver) per month: count, gas and value."""
     return MO.empty_receiver_activity(read_transactions(spark, root))
 
 
 def value_band_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions per month and order of magnitude of value."""
     return MO.value_band_distribution(read_transactions(spark, root))
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, transactions stored more than a day after their block time, and the largest delay."""
     return MO.late_arrivals(read_transactions(spark, root))
 
 
 # Contracts --------------------------------------------------------------------------------
 
 def top_contracts(spark: SparkSession, root: str) -> DataFrame:
+    """The ten contract rows that received the most value, largest first."""
     return C.top_contracts(read_transactions(spark, root), read_contracts(spark, root))
 
 
 def contract_value_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Exact value and count received by every paid contract row."""
     return C.contract_value_totals(read_transactions(spark, root), read_contracts(spark, root))
 
 
 def monthly_contract_gas(spark: SparkSession, root: str) -> DataFrame:
+    """Gas total, count and mean of transactions sent to contracts, per month."""
     return C.monthly_contract_gas(read_transactions(spark, root), read_contracts(spark, root))
 
 
 def monthly_contract_value(spark: SparkSession, root: str) -> DataFrame:
+    """Exact value and count of transactions sent to contracts, per month."""
     return C.monthly_contract_value(read_transactions(spark, root), read_contracts(spark, root))
 
 
 def monthly_contract_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each month's transactions whose receiver is a known contract."""
     return C.monthly_contract_share(read_transactions(spark, root), read_contracts(spark, root))
 
 
 def contract_top_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """The three contracts that received the most value in each month."""
     return C.contract_top_by_month(read_transactions(spark, root), read_contracts(spark, root))
 
 
 def token_contract_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly calls to ERC-20 contracts: transactions, distinct senders and gas."""
     return C.token_contract_activity(read_transactions(spark, root), read_contracts(spark, root))
 
 
 def dedupe_contracts(spark: SparkSession, root: str) -> DataFrame:
+    """The contract list with one row per address."""
     return C.dedupe_contracts(read_contracts(spark, root))
 
 
 def contract_deployments_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Contracts created per month (by creation block time), with token-standard counts."""
     return C.contract_deployments_monthly(read_contracts(spark, root), read_blocks(spark, root))
 
 
 # Miners and blocks ------------------------------------------------------------------------
 
 def top_miners(spark: SparkSession, root: str) -> DataFrame:
+    """The ten miners with the largest total size of valid blocks."""
     return M.top_miners(read_blocks(spark, root))
 
 
 def top_miners_by_count(spark: SparkSession, root: str) -> DataFrame:
+    """The ten miners with the most valid blocks, ranked."""
     return M.top_miners_by_count(read_blocks(spark, root))
 
 
 def miner_share(spark: SparkSession, root: str) -> DataFrame:
+    """Every miner's block bytes, block count and share of all bytes."""
     return M.miner_share(read_blocks(spark, root))
 
 
 def miner_monthly_size(spark: SparkSession, root: str) -> DataFrame:
+    """Total block size and block count per miner and month."""
     return M.miner_monthly_size(read_blocks(spark, root))
 
 
 def miner_top_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """The three miners with the most block bytes in each month."""
     return M.miner_top_by_month(read_blocks(spark, root))
 
 
 def monthly_block_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: valid blocks, total and mean size, and mean gas fill."""
     return M.monthly_block_stats(read_blocks(spark, root))
 
 
 def block_interval_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: number, mean and largest gap between consecutive blocks."""
     return M.block_interval_stats(read_blocks(spark, root))
 
 
 # Scams ------------------------------------------------------------------------------------
 
 def monthly_scam_value(spark: SparkSession, root: str) -> DataFrame:
+    """Value (units of 100 coins) and count sent to reported scam addresses, per category and month."""
     return S.monthly_scam_value(read_transactions(spark, root), read_scams(spark, root))
 
 
 def scam_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Value (units of 100 coins) and count sent to each reported scam, per report id."""
     return S.scam_totals(read_transactions(spark, root), read_scams(spark, root))
 
 
 def scam_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """The ten scam reports that received the most value, ranked."""
     return S.scam_ranking(read_transactions(spark, root), read_scams(spark, root))
 
 
 def scam_category_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Exact value and count sent to scam addresses per category."""
     return S.scam_category_totals(read_transactions(spark, root), read_scams(spark, root))
 
 
 def scam_status_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Exact value, count and reports paid per report status."""
     return S.scam_status_totals(read_transactions(spark, root), read_scams(spark, root))
 
 
 def scam_activity_span(spark: SparkSession, root: str) -> DataFrame:
+    """Per paid scam report: first and last payment, addresses used, payments."""
     return S.scam_activity_span(read_transactions(spark, root), read_scams(spark, root))
 
 
 def scam_victims(spark: SparkSession, root: str) -> DataFrame:
+    """Per paid scam report: distinct senders and exact value received."""
     return S.scam_victims(read_transactions(spark, root), read_scams(spark, root))
 
 
 def shared_scam_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses listed under two or more scam reports, with the report ids."""
     return S.shared_scam_addresses(read_scams(spark, root))
 
 
 def scam_unmatched_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Scam reports none of whose addresses ever received a valid transaction."""
     return S.scam_unmatched_reports(read_transactions(spark, root), read_scams(spark, root))
 
 
 # Addresses --------------------------------------------------------------------------------
 
 def top_receivers(spark: SparkSession, root: str) -> DataFrame:
+    """The ten addresses that received the most value, ranked."""
     return A.top_receivers(read_transactions(spark, root))
 
 
 def top_senders(spark: SparkSession, root: str) -> DataFrame:
+    """The ten addresses that sent the most value, ranked."""
     return A.top_senders(read_transactions(spark, root))
 
 
 def address_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per address: sent and received counts and values, first and last activity."""
     return A.address_activity(read_transactions(spark, root))
 
 
 def heavy_hitter_receivers(spark: SparkSession, root: str) -> DataFrame:
+    """Receivers taking at least 1% of all valid transactions, found with a frequent-items sketch."""
     return A.heavy_hitter_receivers(read_transactions(spark, root))
 
 
 def approx_distinct_senders(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct senders per month (HyperLogLog sketch)."""
     return A.approx_distinct_senders(read_transactions(spark, root))
 
 
 def gas_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile gas price per month."""
     return A.gas_price_quantiles(read_transactions(spark, root))
 
 
 # Ingest of export lines -------------------------------------------------------------------
 
 def parse_transaction_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Typed transaction rows from the valid raw transaction export lines."""
     return L.parse_transaction_lines(read_export_lines(spark, root))
 
 
 def parse_block_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Typed block rows from the valid raw block export lines."""
     return L.parse_block_lines(read_export_lines(spark, root))
 
 
 def parse_contract_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Typed contract rows from raw contract lines with exactly six fields."""
     return L.parse_contract_lines(read_export_lines(spark, root))
 
 
 def parse_scam_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Typed scam-report rows from raw scam lines with exactly eight fields."""
     return L.parse_scam_lines(read_export_lines(spark, root))
 
 
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every rejected raw export line with the first reason it fails."""
     return L.quarantine_bad_lines(read_export_lines(spark, root))
 
 
 def merge_transaction_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The transaction table after upserting the valid export lines by hash."""
     return I.merge_transaction_batch(read_transactions(spark, root), read_export_lines(spark, root))
 
 
 def merge_block_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The block table after upserting the valid export lines by block number."""
     return I.merge_block_batch(read_blocks(spark, root), read_export_lines(spark, root))
 
 
 def merge_contract_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The contract table after upserting the valid export lines by address."""
     return I.merge_contract_batch(read_contracts(spark, root), read_export_lines(spark, root))
 
 
 def merge_scam_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The scam-report table after upserting the valid export lines by (id, address)."""
     return I.merge_scam_batch(read_scams(spark, root), read_export_lines(spark, root))
 
 
 def dedupe_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """One row per transaction hash: the most recently loaded placement."""
     return I.dedupe_transactions(read_transactions(spark, root))
 
 
 def load_ledger_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Rows read and rows usable per ledger table under one storage root."""
     return I.ledger_table_counts(load_dataset(spark, root))
 
 
 # Reports and saved results ----------------------------------------------------------------
 
 def write_run_results(spark: SparkSession, root: str) -> DataFrame:
+    """Computes the eight core analyses and writes each into its own folder of one run."""
     t = load_dataset(spark, root)
     return R.write_run_results(
         t["chain_tx"], t["chain_blocks"], t["chain_contracts"], t["scam_reports"], output_root(spark)
@@ -266,30 +320,36 @@ def write_run_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_activity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly count and mean value, written as two results of one run."""
     return R.monthly_activity_report(read_transactions(spark, root), output_root(spark))
 
 
 def top_contracts_report(spark: SparkSession, root: str) -> DataFrame:
+    """Ranked top ten contract rows by value received, written for the run."""
     return R.top_contracts_report(
         read_transactions(spark, root), read_contracts(spark, root), output_root(spark)
     )
 
 
 def top_miners_report(spark: SparkSession, root: str) -> DataFrame:
+    """Ranked top ten miners by block bytes, written for the run."""
     return R.top_miners_report(read_blocks(spark, root), output_root(spark))
 
 
 def gas_trends_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly gas price sums and contract gas sums, written as two results."""
     return R.gas_trends_report(
         read_transactions(spark, root), read_contracts(spark, root), output_root(spark)
     )
 
 
 def scam_flows_report(spark: SparkSession, root: str) -> DataFrame:
+    """Scam value per category and month, written with the per-report totals."""
     return R.scam_flows_report(read_transactions(spark, root), read_scams(spark, root), output_root(spark))
 
 
 def encode_result_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly counts with their positional JSON pair text, one month per row."""
     return SE.encode_result_pairs(read_transactions(spark, root))
 
 
@@ -316,32 +376,51 @@ def monthly_series(spark: SparkSession, root: str) -> DataFrame:
 # Transfer graph ---------------------------------------------------------------------------
 
 def scam_fund_tracing(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses reached from reported scam addresses in up to three transfers, with hop counts."""
     return GR.scam_fund_tracing(read_transactions(spark, root), read_scams(spark, root))
 
 
 def address_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Connected components of the transfer graph, labelled by their smallest address."""
     return GR.address_clusters(read_transactions(spark, root))
 
 
 def address_rank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of addresses in the transfer graph, links weighted by transfer counts."""
     return GR.address_rank(read_transactions(spark, root))
 
 
 # Models and sampling ----------------------------------------------------------------------
 
 def gas_price_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares trend of log10 monthly mean gas price: slope, intercept, r2."""
     return MD.gas_price_trend(read_transactions(spark, root))
 
 
 def monthly_tx_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast of monthly transaction counts for the six months after the data."""
     return MD.monthly_tx_forecast(read_transactions(spark, root))
 
 
 def sample_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """A uniform one-percent sample of valid transactions in every month."""
     return MD.sample_transactions(read_transactions(spark, root))
 
 
 def scam_address_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Likelihood score of being a scam address for every receiving address."""
     return MD.scam_address_scores(
         read_transactions(spark, root), read_scams(spark, root), read_contracts(spark, root)
     )
+
+
+# Added analyses ----------------------------------------------------------------------------
+
+def new_addresses_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses active for the first time in each month, with the running total."""
+    return A.new_addresses_monthly(read_transactions(spark, root))
+
+
+def miner_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: miners, top-1 and top-5 shares of block bytes, and the Herfindahl index."""
+    return M.miner_concentration(read_blocks(spark, root))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions import month_label
@@ -125,6 +125,27 @@ def gas_price_quantiles(tx: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
+def new_addresses_monthly(tx: DataFrame) -> DataFrame:
+    """Addresses seen for the first time per UTC month (as sender or receiver), and the total.
+
+    Each valid row contributes its sender and its non-null receiver with the row's month; a
+    ``min`` per address (partial aggregation, so hot addresses collapse map-side) gives its
+    first month, and the monthly counts get a running total over the (small) monthly series.
+    """
+    v = valid_transactions(tx)
+    sides = v.select(F.col("from_address").alias("address"), "month_start").unionByName(
+        v.where(F.col("to_address").isNotNull()).select(F.col("to_address").alias("address"), "month_start")
+    )
+    first = sides.groupBy("address").agg(F.min("month_start").alias("month_start"))
+    per_month = first.groupBy("month_start").agg(F.count(F.lit(1)).alias("new_addresses"))
+    w = Window.orderBy("month_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_month.select(
+        month_label("month_start").alias("month"),
+        "new_addresses",
+        F.sum("new_addresses").over(w).alias("total_addresses"),
+    )
+
+
 # Reference SQL (DuckDB dialect) stating each result over the raw tables, used by the tests.
 
 TOP_RECEIVERS_SQL = """
@@ -150,3 +171,12 @@ SELECT address, sum(sc) AS sent_count, sum(sv) AS sent_value, sum(rc) AS receive
        sum(rv) AS received_value, min(block_timestamp) AS first_seen, max(block_timestamp) AS last_seen
 FROM s GROUP BY address
 """
+
+NEW_ADDRESSES_MONTHLY_SQL = """
+WITH v AS (SELECT *, strftime(DATE '1970-01-01' + CAST(floor(block_timestamp / 86400) AS INTEGER), '%Y-%m') AS month
+           FROM chain_tx WHERE block_timestamp IS NOT NULL),
+s AS (SELECT from_address AS address, month FROM v UNION ALL SELECT to_address, month FROM v WHERE to_address IS NOT NULL),
+f AS (SELECT address, min(month) AS month FROM s GROUP BY address),
+m AS (SELECT month, count(*) AS new_addresses FROM f GROUP BY month)
+SELECT month, new_addresses, sum(new_addresses) OVER (ORDER BY month) AS total_addresses FROM m
+"""

@@ -120,6 +120,34 @@ def block_interval_stats(blocks: DataFrame) -> DataFrame:
     return g
 
 
+def miner_concentration(blocks: DataFrame, top: int = 5) -> DataFrame:
+    """How concentrated block production is per UTC month.
+
+    From per-(month, miner) byte totals: the number of miners, the share of the month's bytes
+    held by the largest miner and by the ``top`` largest, and the Herfindahl-Hirschman index
+    (sum of squared shares, 1 for a single producer). The top shares come from a per-month top-k,
+    which never sorts a whole month in one task.
+    """
+    per_miner = valid_blocks(blocks).groupBy("month_start", "miner").agg(F.sum("size").alias("bytes"))
+    totals = per_miner.groupBy("month_start").agg(
+        F.count(F.lit(1)).alias("miners"),
+        F.sum("bytes").alias("total"),
+        F.sum(F.col("bytes").cast("double") * F.col("bytes").cast("double")).alias("sq"),
+    )
+    leaders = top_k_per_group(per_miner, ["month_start"], [F.desc("bytes"), F.asc("miner")], top)
+    lead = leaders.groupBy("month_start").agg(
+        F.max("bytes").alias("top1"), F.sum("bytes").alias("topk")
+    )
+    joined = totals.join(lead, "month_start")
+    return joined.select(
+        month_label("month_start").alias("month"),
+        "miners",
+        (F.col("top1") / F.col("total")).alias("top1_share"),
+        (F.col("topk") / F.col("total")).alias(f"top{top}_share"),
+        (F.col("sq") / (F.col("total").cast("double") * F.col("total").cast("double"))).alias("hhi"),
+    )
+
+
 # Reference SQL (DuckDB dialect) stating each result over the raw tables, used by the tests.
 
 _MONTH_OF_TS = "strftime(DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER), '%Y-%m')"
@@ -170,3 +198,13 @@ FROM i WHERE iv IS NOT NULL GROUP BY 1
 MINER_TOTALS_SQL = """
 SELECT miner, sum(size) AS total_size, count(*) AS block_count FROM chain_blocks WHERE size IS NOT NULL GROUP BY miner
 """
+
+MINER_CONCENTRATION_SQL = f"""
+WITH t AS (SELECT {_MONTH_OF_TS} AS month, miner, sum(size) AS bytes
+           FROM chain_blocks WHERE size IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY bytes DESC, miner) AS rk FROM t)
+SELECT month, count(*) AS miners, max(bytes) / sum(bytes) AS top1_share,
+       sum(bytes) FILTER (WHERE rk <= 5) / sum(bytes) AS top5_share,
+       sum(CAST(bytes AS DOUBLE) * bytes) / (CAST(sum(bytes) AS DOUBLE) * sum(bytes)) AS hhi
+FROM r GROUP BY month
+"""

@@ -69,6 +69,8 @@ CASES = [
     (jobs.encode_result_pairs, SE.ENCODE_RESULT_PAIRS_SQL),
     (jobs.read_pair_results, SE.READ_PAIR_RESULTS_SQL),
     (jobs.monthly_series, SE.MONTHLY_SERIES_SQL),
+    (jobs.new_addresses_monthly, A.NEW_ADDRESSES_MONTHLY_SQL),
+    (jobs.miner_concentration, M.MINER_CONCENTRATION_SQL),
 ]
 
 
