@@ -21,18 +21,13 @@ from ledgerscope.sources import lines as L
 ARRIVAL_ORDER = ("arrived_at", "line_id")
 
 
-def _with_arrival(parsed: DataFrame, lines: DataFrame) -> DataFrame:
-    arrivals = lines.select("line_id", "arrived_at")
-    return parsed.join(arrivals, "line_id")
-
-
 def merge_transaction_batch(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """Upsert the valid transaction lines into the transaction table by hash.
 
     Per hash the latest-arrived line wins (then the largest line id); its ``load_time`` is its
     arrival time. All stored rows with that hash are replaced.
     """
-    parsed = _with_arrival(L.parse_transaction_lines(lines), lines).withColumn(
+    parsed = L.parse_transaction_lines(lines, carry=["arrived_at"]).withColumn(
         "load_time", F.col("arrived_at")
     )
     return upsert(stored, parsed, ["hash"], ARRIVAL_ORDER)
@@ -40,7 +35,7 @@ def merge_transaction_batch(stored: DataFrame, lines: DataFrame) -> DataFrame:
 
 def merge_block_batch(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """Upsert the valid block lines into the block table by block number."""
-    parsed = _with_arrival(L.parse_block_lines(lines), lines).withColumn(
+    parsed = L.parse_block_lines(lines, carry=["arrived_at"]).withColumn(
         "load_time", F.col("arrived_at")
     )
     return upsert(stored, parsed, ["number"], ARRIVAL_ORDER)
@@ -48,14 +43,14 @@ def merge_block_batch(stored: DataFrame, lines: DataFrame) -> DataFrame:
 
 def merge_contract_batch(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """Upsert the valid contract lines (with a block number) into the contract table by address."""
-    parsed = L.parse_contract_lines(lines).where(F.col("block_number").isNotNull())
-    return upsert(stored, _with_arrival(parsed, lines), ["address"], ARRIVAL_ORDER)
+    parsed = L.parse_contract_lines(lines, carry=["arrived_at"]).where(F.col("block_number").isNotNull())
+    return upsert(stored, parsed, ["address"], ARRIVAL_ORDER)
 
 
 def merge_scam_batch(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """Upsert the valid scam lines (with an id) into the report table by (id, address)."""
-    parsed = L.parse_scam_lines(lines).where(F.col("id").isNotNull())
-    return upsert(stored, _with_arrival(parsed, lines), ["id", "address"], ARRIVAL_ORDER)
+    parsed = L.parse_scam_lines(lines, carry=["arrived_at"]).where(F.col("id").isNotNull())
+    return upsert(stored, parsed, ["id", "address"], ARRIVAL_ORDER)
 
 
 def dedupe_transactions(tx: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ raise, so a bad line cannot abort a job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType
@@ -109,26 +111,29 @@ def _typed_fields(fields: list, parsed: dict[str, str] | None = None) -> list[Co
     return cols
 
 
-def parse_transaction_lines(lines: DataFrame) -> DataFrame:
-    """Typed transaction rows from the accepted transaction lines, repeats included."""
+def parse_transaction_lines(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Typed transaction rows from the accepted transaction lines, repeats included.
+
+    ``carry`` names columns of the line table (such as ``arrived_at``) to keep at the end.
+    """
     ok = _accepted(lines, "transactions")
     fields = schemas.line_columns(schemas.TRANSACTIONS, schemas.LINE_FIELDS["transactions"])
     parsed = {"value": "_value", "gas_price": "_gas_price"}
-    return ok.select("line_id", "batch_id", *_typed_fields(fields, parsed))
+    return ok.select("line_id", "batch_id", *_typed_fields(fields, parsed), *carry)
 
 
-def parse_block_lines(lines: DataFrame) -> DataFrame:
+def parse_block_lines(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Typed block rows from the accepted block lines, repeats included."""
     ok = _accepted(lines, "blocks")
     fields = schemas.line_columns(schemas.BLOCKS, schemas.LINE_FIELDS["blocks"])
-    return ok.select("line_id", "batch_id", *_typed_fields(fields))
+    return ok.select("line_id", "batch_id", *_typed_fields(fields), *carry)
 
 
 def _flag(text: Column) -> Column:
     return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
 
 
-def parse_contract_lines(lines: DataFrame) -> DataFrame:
+def parse_contract_lines(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Typed contract rows from lines with exactly six fields.
 
     A selector list of two or more entries is written quoted with commas, so such a line has
@@ -145,14 +150,15 @@ def parse_contract_lines(lines: DataFrame) -> DataFrame:
         _flag(_f(3)).alias("is_erc20"),
         _flag(_f(4)).alias("is_erc721"),
         integer_text_value(_f(5)).alias("block_number"),
+        *carry,
     )
 
 
-def parse_scam_lines(lines: DataFrame) -> DataFrame:
+def parse_scam_lines(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Typed scam-report rows from lines with exactly eight fields; header lines get a null id."""
     ok = _accepted(lines, "scams")
     fields = schemas.line_columns(schemas.SCAMS, schemas.LINE_FIELDS["scams"])
-    return ok.select("line_id", "batch_id", *_typed_fields(fields))
+    return ok.select("line_id", "batch_id", *_typed_fields(fields), *carry)
 
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
