@@ -78,22 +78,35 @@ def address_activity(tx: DataFrame) -> DataFrame:
 
 
 def heavy_hitter_receivers(
-    tx: DataFrame, min_share: float = 0.01, tracked: int = 10_000, candidates: int = 200
+    tx: DataFrame,
+    min_share: float = 0.01,
+    tracked: int = 10_000,
+    candidates: int = 200,
+    fan_in: int = 256,
 ) -> DataFrame:
     """Receivers taking at least ``min_share`` of valid transactions, found with a sketch.
 
-    ``approx_top_k`` keeps a mergeable frequent-items sketch of ``tracked`` counters per task
-    (bounded memory, merged like any partial aggregate), with a count error below
-    ``3.5 / tracked`` of all rows. Estimates are compared with a cut halfway between the
-    required share and the 0.9 lower tolerance, so every receiver at or above ``min_share`` is
-    kept and none far below it.
+    Every task builds one frequent-items sketch of its rows (``approx_top_k_accumulate`` with
+    ``tracked`` counters, so bounded memory, count error below ``3.5 / tracked`` of all rows).
+    The sketches are merged as a tree: task sketches into ``fan_in`` groups, then the groups
+    into one, so no single task ever merges one sketch per map task. Estimates are compared
+    with a cut halfway between the required share and its 0.9 lower tolerance, so every
+    receiver at or above ``min_share`` is kept and none far below it.
     """
     v = _valid(tx)
-    sketch = v.agg(
+    per_task = v.groupBy(F.spark_partition_id().alias("_task")).agg(
+        F.expr(f"approx_top_k_accumulate(to_address, {tracked})").alias("sketch"),
         F.count(F.lit(1)).alias("n"),
-        F.expr(f"approx_top_k(to_address, {candidates}, {tracked})").alias("top"),
     )
-    items = sketch.select("n", F.explode("top").alias("t")).where(F.col("t.item").isNotNull())
+    per_group = per_task.groupBy(F.pmod("_task", F.lit(fan_in)).alias("_group")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("n")
+    )
+    merged = per_group.agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("n")
+    )
+    items = merged.select(
+        "n", F.explode(F.expr(f"approx_top_k_estimate(sketch, {candidates})")).alias("t")
+    ).where(F.col("t.item").isNotNull())
     cut = min_share * 0.95
     return items.select(
         F.col("t.item").alias("address"), (F.col("t.count") / F.col("n")).alias("est_share")

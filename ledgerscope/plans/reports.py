@@ -12,10 +12,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.plans import contracts as C
 from ledgerscope.plans import miners as M
-from ledgerscope.plans import monthly as MO
 from ledgerscope.plans import scams as S
+from ledgerscope.plans import shared as SH
+from ledgerscope.plans.contracts import ranked_top_contracts
+from ledgerscope.session import checkpoint_dir
 from ledgerscope.sinks.results import (
     new_run_id,
     result_folder,
@@ -42,7 +43,7 @@ def monthly_activity_report(
 ) -> DataFrame:
     """Monthly count and mean value; writes ``monthly_tx_count`` and ``monthly_avg_value``."""
     run_id = run_id or new_run_id()
-    result = MO.monthly_activity(tx).persist(StorageLevel.MEMORY_AND_DISK)
+    result = SH.monthly_activity(SH.receiver_month_totals(tx)).persist(StorageLevel.MEMORY_AND_DISK)
     _write(result.select("month", "tx_count"), root, run_id, "monthly_tx_count", layout, "month", "tx_count")
     _write(result.select("month", "avg_value"), root, run_id, "monthly_avg_value", layout, "month", "avg_value")
     return result
@@ -52,7 +53,7 @@ def top_contracts_report(
     tx: DataFrame, contracts: DataFrame, root: str, run_id: str | None = None
 ) -> DataFrame:
     """The ten contract rows with the most value, ranked; writes ``top_contracts``."""
-    result = C.ranked_top_contracts(tx, contracts).persist(StorageLevel.MEMORY_AND_DISK)
+    result = ranked_top_contracts(tx, contracts).persist(StorageLevel.MEMORY_AND_DISK)
     write_result(result, root, run_id or new_run_id(), "top_contracts")
     return result
 
@@ -64,13 +65,20 @@ def top_miners_report(blocks: DataFrame, root: str, run_id: str | None = None) -
     return result
 
 
+def _shared_totals(tx: DataFrame) -> DataFrame:
+    """Receiver-month totals, checkpointed so several results read the transactions once."""
+    checkpoint_dir(tx.sparkSession)
+    return SH.receiver_month_totals(tx).checkpoint(eager=True)
+
+
 def gas_trends_report(
     tx: DataFrame, contracts: DataFrame, root: str, run_id: str | None = None
 ) -> DataFrame:
     """Monthly gas price sums and contract gas sums; writes both, returns them side by side."""
     run_id = run_id or new_run_id()
-    price = MO.monthly_gas_price(tx).persist(StorageLevel.MEMORY_AND_DISK)
-    gas = C.monthly_contract_gas(tx, contracts).persist(StorageLevel.MEMORY_AND_DISK)
+    totals = _shared_totals(tx)
+    price = SH.monthly_gas_price(totals).persist(StorageLevel.MEMORY_AND_DISK)
+    gas = SH.monthly_contract_gas(totals, contracts).persist(StorageLevel.MEMORY_AND_DISK)
     write_result(price, root, run_id, "monthly_gas_price")
     write_result(gas, root, run_id, "monthly_contract_gas")
     contract = gas.select(
@@ -87,30 +95,13 @@ def scam_flows_report(
 ) -> DataFrame:
     """Scaled value and count per (month, category); also writes the per-report totals.
 
-    Both results come from one set of join partials keyed by (month, category, report id),
-    persisted while the two aggregations read it.
+    Both results come from the same receiver-month totals joined to the report rows.
     """
     run_id = run_id or new_run_id()
-    partials = S._scam_matches(tx, scams, ["month_start"], ["category", "id"], ["value"]).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    monthly = (
-        partials.groupBy("month_start", "category")
-        .agg(F.sum("sum_value").alias("value"), F.sum("n").alias("n"))
-        .select(
-            F.date_format("month_start", "yyyy-MM").alias("month"),
-            "category",
-            S.scaled("value", scale).alias("scaled_value"),
-            F.col("n").alias("tx_count"),
-        )
-    )
-    totals = (
-        partials.groupBy(F.col("id").alias("scam_id"))
-        .agg(F.sum("sum_value").alias("value"), F.sum("n").alias("tx_count"))
-        .select("scam_id", S.scaled("value", scale).alias("scaled_value"), "tx_count")
-    )
+    matches = SH.scam_matches(_shared_totals(tx), scams).persist(StorageLevel.MEMORY_AND_DISK)
+    monthly = SH.monthly_scam_value(matches, scale)
     write_result(monthly, root, run_id, "monthly_scam_value")
-    write_result(totals, root, run_id, "scam_totals")
+    write_result(SH.scam_totals(matches, scale), root, run_id, "scam_totals")
     return monthly
 
 
@@ -124,17 +115,21 @@ def write_run_results(
 ) -> DataFrame:
     """Compute the eight ledger analyses and write each under ``<root>/<run id>/<name>``.
 
-    Returns one row per result with the number of records written (read back from storage).
+    The transactions are read once: seven results derive from the checkpointed receiver-month
+    totals, the miners result from the blocks. Returns one row per result with the number of
+    records written (read back from storage).
     """
+    totals = _shared_totals(tx)
+    matches = SH.scam_matches(totals, scams)
     results = {
-        "monthly_tx_count": MO.monthly_tx_count(tx),
-        "monthly_avg_value": MO.monthly_avg_value(tx),
-        "top_contracts": C.top_contracts(tx, contracts),
+        "monthly_tx_count": SH.monthly_tx_count(totals),
+        "monthly_avg_value": SH.monthly_avg_value(totals),
+        "top_contracts": SH.top_contracts(totals, contracts),
         "top_miners": M.top_miners(blocks),
-        "monthly_gas_price": MO.monthly_gas_price(tx),
-        "monthly_contract_gas": C.monthly_contract_gas(tx, contracts),
-        "monthly_scam_value": S.monthly_scam_value(tx, scams),
-        "scam_totals": S.scam_totals(tx, scams),
+        "monthly_gas_price": SH.monthly_gas_price(totals),
+        "monthly_contract_gas": SH.monthly_contract_gas(totals, contracts),
+        "monthly_scam_value": SH.monthly_scam_value(matches),
+        "scam_totals": SH.scam_totals(matches),
     }
     _, written = write_results(results, root, run_id)
     spark = tx.sparkSession
