@@ -27,10 +27,11 @@ def utc_date(epoch_seconds: Column | str) -> Column:
     """UTC calendar date of an epoch-seconds value, independent of the session time zone.
 
     Uses floor division on integers, so a time exactly at midnight belongs to the new day and
-    negative times fall on the right side of the epoch.
+    negative times fall on the right side of the epoch. A time too far out for a calendar date
+    gives null rather than failing the job.
     """
     ts = _col(epoch_seconds)
-    day = ((ts - F.pmod(ts, F.lit(SECONDS_PER_DAY))) / F.lit(SECONDS_PER_DAY)).cast("int")
+    day = ((ts - F.pmod(ts, F.lit(SECONDS_PER_DAY))) / F.lit(SECONDS_PER_DAY)).try_cast("int")
     return F.date_from_unix_date(day)
 
 

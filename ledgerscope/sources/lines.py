@@ -40,7 +40,11 @@ REASONS = ("field_count", "bad_time", "bad_size", "bad_amount", "unknown_source"
 
 
 def read_raw_lines(spark: SparkSession, path: str, source: str, batch_id: int = 0) -> DataFrame:
-    """Read a raw export text file into the export-line layout (one row per line)."""
+    """Read a raw export text file into the export-line layout (one row per line).
+
+    ``line_id`` and ``line_no`` are unique increasing ids (file order within each split), and
+    ``arrived_at`` is the time of reading.
+    """
     raw = spark.read.text(path)
     return raw.select(
         F.monotonically_increasing_id().alias("line_id"),
