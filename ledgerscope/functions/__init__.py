@@ -5,10 +5,12 @@ from ledgerscope.functions.columns import (
     field,
     integer_text_value,
     is_integer_text,
+    json_fragment,
     month_label,
     month_start_of,
     nullif_empty,
     pair_json,
+    positional_json,
     split_fields,
     utc_date,
     utc_month,
@@ -21,10 +23,12 @@ __all__ = [
     "field",
     "integer_text_value",
     "is_integer_text",
+    "json_fragment",
     "month_label",
     "month_start_of",
     "nullif_empty",
     "pair_json",
+    "positional_json",
     "split_fields",
     "utc_date",
     "utc_month",

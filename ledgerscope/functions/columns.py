@@ -123,11 +123,29 @@ def whole_amount_value(text: Column | str) -> Column:
     return F.coalesce(integer, exponent_form)
 
 
+def json_fragment(value: Column | str) -> Column:
+    """JSON text of one value of any type (string quoted and escaped, number bare, null)."""
+    return F.regexp_extract(F.to_json(F.array(_col(value))), r"^\[(.*)\]$", 1)
+
+
+def positional_json(*parts) -> Column:
+    """JSON array text of ``parts`` without white space; a list or tuple part nests an array.
+
+    For example ``positional_json("address", ["total", F.lit("contract")])`` gives
+    ``["0xa",[4.0E20,"contract"]]``.
+    """
+    def fragment(part):
+        if isinstance(part, (list, tuple)):
+            return F.concat(F.lit("["), F.concat_ws(",", *[fragment(p) for p in part]), F.lit("]"))
+        return json_fragment(part)
+
+    return fragment(list(parts))
+
+
 def pair_json(key: Column | str, number: Column | str) -> Column:
     """JSON text of a two-element array ``[key, number]`` without white space.
 
-    The key is written as a JSON string (escaped by ``to_json``) and the number in Spark's
-    text form of its type (an integer for counts, a double such as ``3.0E20`` for means).
+    The key is written as a JSON string and the number in the JSON form of its type (an integer
+    for counts, a double such as ``3.0E20`` for means).
     """
-    quoted_key = F.regexp_extract(F.to_json(F.array(_col(key).cast("string"))), r"^\[(.*)\]$", 1)
-    return F.concat(F.lit("["), quoted_key, F.lit(","), _col(number).cast("string"), F.lit("]"))
+    return positional_json(_col(key).cast("string"), number)

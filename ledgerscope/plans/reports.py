@@ -12,6 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerscope.functions import positional_json
 from ledgerscope.plans import miners as M
 from ledgerscope.plans import scams as S
 from ledgerscope.plans import shared as SH
@@ -105,6 +106,20 @@ def scam_flows_report(
     return monthly
 
 
+def positional_shapes() -> dict:
+    """Positional layout of each core result: key first, then the value or a nested array."""
+    return {
+        "monthly_tx_count": positional_json("month", "tx_count"),
+        "monthly_avg_value": positional_json("month", "avg_value"),
+        "top_contracts": positional_json("address", ["total_value", F.lit("contract")]),
+        "top_miners": positional_json("miner", "total_size"),
+        "monthly_gas_price": positional_json("month", ["total_gas_price", "tx_count"]),
+        "monthly_contract_gas": positional_json("month", ["total_gas", "tx_count"]),
+        "monthly_scam_value": positional_json("month", ["category", "scaled_value", "tx_count"]),
+        "scam_totals": positional_json(F.col("scam_id").cast("string"), ["scaled_value", "tx_count"]),
+    }
+
+
 def write_run_results(
     tx: DataFrame,
     blocks: DataFrame,
@@ -112,6 +127,7 @@ def write_run_results(
     scams: DataFrame,
     root: str,
     run_id: str | None = None,
+    layout: str = "records",
 ) -> DataFrame:
     """Compute the eight ledger analyses and write each under ``<root>/<run id>/<name>``.
 
@@ -131,7 +147,8 @@ def write_run_results(
         "monthly_scam_value": SH.monthly_scam_value(matches),
         "scam_totals": SH.scam_totals(matches),
     }
-    _, written = write_results(results, root, run_id)
+    shapes = positional_shapes() if layout == "positional" else None
+    _, written = write_results(results, root, run_id, layout, shapes)
     spark = tx.sparkSession
     return spark.createDataFrame(written, "result_name string, rows bigint")
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.functions import pair_json
@@ -44,15 +44,43 @@ def read_result(spark: SparkSession, folder: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).json(folder)
 
 
+def write_positional(df: DataFrame, shape: Column, root: str, run_id: str, name: str) -> str:
+    """Write one result as a single positional JSON document unless already committed."""
+    folder = result_folder(root, run_id, name)
+    if not storage.is_committed(df.sparkSession, folder):
+        doc = df.select(shape.alias("p")).agg(
+            F.concat(F.lit("["), F.concat_ws(", ", F.collect_list("p")), F.lit("]")).alias("document")
+        )
+        doc.coalesce(1).write.mode("overwrite").text(folder)
+    return folder
+
+
 def write_results(
-    results: dict[str, DataFrame], root: str, run_id: str | None = None
+    results: dict[str, DataFrame],
+    root: str,
+    run_id: str | None = None,
+    layout: str = "records",
+    shapes: dict[str, Column] | None = None,
 ) -> tuple[str, list[tuple[str, int]]]:
-    """Write every result of a run; returns the run id and (name, rows written) per result."""
+    """Write every result of a run; returns the run id and (name, rows written) per result.
+
+    ``layout='records'`` writes JSON Lines with named columns. ``layout='positional'`` writes
+    each result as one JSON array document of positional rows built by ``shapes[name]`` (see
+    :func:`ledgerscope.functions.positional_json`); a document is assembled in one task, so use
+    it for results bounded by design.
+    """
     run_id = run_id or new_run_id()
     written = []
     for name, df in results.items():
-        folder = write_result(df, root, run_id, name)
-        rows = read_result(df.sparkSession, folder, df).count()
+        if layout == "records":
+            folder = write_result(df, root, run_id, name)
+            rows = read_result(df.sparkSession, folder, df).count()
+        elif layout == "positional":
+            folder = write_positional(df, shapes[name], root, run_id, name)
+            doc = df.sparkSession.read.text(folder, wholetext=True)
+            rows = doc.select(F.size(F.from_json("value", "array<string>"))).first()[0]
+        else:
+            raise ValueError(f"unknown layout {layout!r}")
         written.append((name, rows))
     return run_id, written
 

@@ -72,3 +72,23 @@ def test_monthly_series_is_chronological(spark):
     keys = [(r.series, r.month_start) for r in rows]
     assert keys == sorted(keys)
     assert {r.series for r in rows} == {"count", "mean"}
+
+
+def test_positional_layout(spark, scratch_dir):
+    import json
+
+    t = load_dataset(spark, str(data_dir() / "sf0.01"))
+    out = str(scratch_dir / "positional")
+    summary = dict(
+        R.write_run_results(
+            t["chain_tx"], t["chain_blocks"], t["chain_contracts"], t["scam_reports"], out, "r1", layout="positional"
+        ).collect()
+    )
+    root = str(data_dir() / "sf0.01")
+    for name, rows in summary.items():
+        doc = json.loads(spark.read.text(os.path.join(out, "r1", name), wholetext=True).first()[0])
+        assert len(doc) == rows == jobs.__dict__[name](spark, root).count()
+    top = json.loads(spark.read.text(os.path.join(out, "r1", "top_contracts"), wholetext=True).first()[0])
+    assert all(isinstance(a, str) and b[1] == "contract" for a, b in top)
+    scams = json.loads(spark.read.text(os.path.join(out, "r1", "monthly_scam_value"), wholetext=True).first()[0])
+    assert all(len(v) == 3 and isinstance(v[2], int) for _, v in scams)
