@@ -186,6 +186,16 @@ def scam_address_scores(
     )
 
 
+def holdout_auc(scores: DataFrame) -> float:
+    """Area under the ROC curve of the scores on the held-out addresses (computed by Spark)."""
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    held = scores.where(F.col("holdout")).select(
+        F.col("score").alias("rawPrediction"), F.col("listed").cast("double").alias("label")
+    )
+    return BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(held)
+
+
 # Reference SQL (DuckDB dialect) stating each result over the raw tables, used by the tests.
 
 GAS_PRICE_TREND_SQL = """

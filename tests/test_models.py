@@ -91,3 +91,12 @@ def test_classifier_scores_every_receiver(spark):
     neg = [r.score for r in trained if not r.listed]
     auc = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / (len(pos) * len(neg))
     assert auc > 0.5
+
+
+def test_classifier_held_out_accuracy(spark):
+    from ledgerscope.plans.models import holdout_auc
+
+    scores = jobs.scam_address_classifier(spark, str(data_dir() / "sf0.1"))
+    held = scores.where("holdout")
+    assert held.where("listed").count() > 0
+    assert holdout_auc(scores) > 0.65
