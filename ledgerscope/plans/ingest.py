@@ -55,10 +55,19 @@ def merge_scam_batch(stored: DataFrame, lines: DataFrame) -> DataFrame:
 
 def dedupe_transactions(tx: DataFrame) -> DataFrame:
     """One row per hash: latest ``load_time``, then largest ``block_number``, then the other
-    columns in table order ascending with nulls first."""
+    columns in table order ascending with nulls first.
+
+    Most hashes occur once, so the copies per hash are counted first on the narrow ``hash``
+    column and joined back with a shuffled hash join (no sort of the wide rows); rows of a
+    single-copy hash pass through, and only hashes with copies go through the ordered choice.
+    """
     others = [c for c in schemas.TRANSACTIONS.fieldNames() if c not in ("hash", "load_time", "block_number")]
     order = [-F.unix_micros("load_time"), -F.col("block_number"), *[F.col(c) for c in others]]
-    return first_per_key(tx, ["hash"], order)
+    copies = tx.groupBy(F.col("hash").alias("_h")).agg(F.count(F.lit(1)).alias("_copies"))
+    tagged = tx.join(copies.hint("shuffle_hash"), F.col("hash").eqNullSafe(F.col("_h")))
+    single = tagged.where(F.col("_copies") == 1).select(*tx.columns)
+    repeated = tagged.where(F.col("_copies") > 1).select(*tx.columns)
+    return single.unionByName(first_per_key(repeated, ["hash"], order))
 
 
 MERGES: dict[str, tuple[str, Callable[[DataFrame, DataFrame], DataFrame]]] = {
