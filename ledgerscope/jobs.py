@@ -424,3 +424,8 @@ def new_addresses_monthly(spark: SparkSession, root: str) -> DataFrame:
 def miner_concentration(spark: SparkSession, root: str) -> DataFrame:
     """Per month: miners, top-1 and top-5 shares of block bytes, and the Herfindahl index."""
     return M.miner_concentration(read_blocks(spark, root))
+
+
+def contract_call_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: transactions carrying call data, their share and their gas allowance."""
+    return MO.contract_call_share(read_transactions(spark, root))

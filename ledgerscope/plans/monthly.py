@@ -144,6 +144,25 @@ def late_arrivals(tx: DataFrame, late_after_seconds: int = 86400) -> DataFrame:
     ).select("month", "tx_count", "late_count", "max_delay")
 
 
+def contract_call_share(tx: DataFrame) -> DataFrame:
+    """Per month: valid transactions, those carrying call data (input other than '0x'), their
+    share, and the gas they were allowed; separates contract use from plain value transfers."""
+    is_call = F.col("input").isNotNull() & (F.col("input") != "0x")
+    m = _by_month(
+        tx,
+        F.count(F.lit(1)).alias("tx_count"),
+        F.count(F.when(is_call, F.lit(1))).alias("call_count"),
+        F.sum(F.when(is_call, F.col("gas"))).alias("call_gas"),
+    )
+    return m.select(
+        "month",
+        "tx_count",
+        "call_count",
+        (F.col("call_count") / F.col("tx_count")).alias("call_share"),
+        "call_gas",
+    )
+
+
 # Reference SQL (DuckDB dialect) stating each result over the raw tables, used by the tests.
 
 VALID_TX_SQL = """
@@ -217,3 +236,11 @@ SELECT month, count(*) AS tx_count,
        max(CAST(floor(epoch(load_time)) AS BIGINT) - block_timestamp) AS max_delay
 FROM ({VALID_TX_SQL}) v GROUP BY month
 """
+
+CONTRACT_CALL_SHARE_SQL = f"""
+SELECT month, count(*) AS tx_count,
+       count(*) FILTER (WHERE input IS NOT NULL AND input <> '0x') AS call_count,
+       count(*) FILTER (WHERE input IS NOT NULL AND input <> '0x') / count(*) AS call_share,
+       sum(gas) FILTER (WHERE input IS NOT NULL AND input <> '0x') AS call_gas
+FROM ({VALID_TX_SQL}) v GROUP BY month
+"""

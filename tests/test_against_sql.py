@@ -71,6 +71,7 @@ CASES = [
     (jobs.monthly_series, SE.MONTHLY_SERIES_SQL),
     (jobs.new_addresses_monthly, A.NEW_ADDRESSES_MONTHLY_SQL),
     (jobs.miner_concentration, M.MINER_CONCENTRATION_SQL),
+    (jobs.contract_call_share, MO.CONTRACT_CALL_SHARE_SQL),
 ]
 
 
