@@ -7,8 +7,12 @@ Nothing runs until the caller writes, collects or counts the result.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerscope import schemas
+
 from ledgerscope.plans import addresses as A
 from ledgerscope.plans import contracts as C
 from ledgerscope.plans import graph as GR
@@ -22,12 +26,14 @@ from ledgerscope.plans import series as SE
 from ledgerscope.session import output_root
 from ledgerscope.sinks.results import new_run_id, result_folder, write_pair_document
 from ledgerscope.sources import (
+    configure_object_store,
     load_dataset,
     read_blocks,
     read_contracts,
     read_export_lines,
     read_scams,
     read_transactions,
+    table_path,
 )
 from ledgerscope.sources import lines as L
 
@@ -281,22 +287,37 @@ def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_transaction_batch(spark: SparkSession, root: str) -> DataFrame:
     """The transaction table after upserting the valid export lines by hash."""
-    return I.merge_transaction_batch(read_transactions(spark, root), read_export_lines(spark, root))
+    return _merge_job(spark, root, "transactions")
 
 
 def merge_block_batch(spark: SparkSession, root: str) -> DataFrame:
     """The block table after upserting the valid export lines by block number."""
-    return I.merge_block_batch(read_blocks(spark, root), read_export_lines(spark, root))
+    return _merge_job(spark, root, "blocks")
 
 
 def merge_contract_batch(spark: SparkSession, root: str) -> DataFrame:
     """The contract table after upserting the valid export lines by address."""
-    return I.merge_contract_batch(read_contracts(spark, root), read_export_lines(spark, root))
+    return _merge_job(spark, root, "contracts")
 
 
 def merge_scam_batch(spark: SparkSession, root: str) -> DataFrame:
     """The scam-report table after upserting the valid export lines by (id, address)."""
-    return I.merge_scam_batch(read_scams(spark, root), read_export_lines(spark, root))
+    return _merge_job(spark, root, "scams")
+
+
+def _merge_job(spark: SparkSession, root: str, source: str) -> DataFrame:
+    """Apply the export lines under ``root`` to a copy of the stored table, with quarantine.
+
+    The merged table is committed as a new version under a fresh folder of the output root
+    (the stored table under ``root`` is only read) and returned as read back from storage.
+    """
+    table = I.MERGES[source][0]
+    work = f"{output_root(spark).rstrip('/')}/merges/{new_run_id()}-{uuid.uuid4().hex[:8]}"
+    version = I.apply_batch(
+        spark, f"{work}/tables", read_export_lines(spark, root), source, f"{work}/quarantine",
+        initial=table_path(root, table),
+    )
+    return spark.read.schema(schemas.TABLES[table]).parquet(version)
 
 
 def dedupe_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -306,6 +327,8 @@ def dedupe_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 def load_ledger_tables(spark: SparkSession, root: str) -> DataFrame:
     """Rows read and rows usable per ledger table under one storage root."""
+    if root.startswith("s3a://"):
+        configure_object_store(spark)
     return I.ledger_table_counts(load_dataset(spark, root))
 
 

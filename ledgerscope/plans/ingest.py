@@ -79,21 +79,29 @@ MERGES: dict[str, tuple[str, Callable[[DataFrame, DataFrame], DataFrame]]] = {
 
 
 def apply_batch(
-    spark: SparkSession, table_root: str, lines: DataFrame, source: str, quarantine_root: str
+    spark: SparkSession,
+    table_root: str,
+    lines: DataFrame,
+    source: str,
+    quarantine_root: str,
+    initial: str | None = None,
 ) -> str:
     """Merge one batch of export lines of ``source`` into its versioned table.
 
-    Writes the batch's rejected lines under ``quarantine_root`` (one folder per batch id, so a
-    rerun rewrites the same rows), then commits the merged table as a new version of
-    ``<table_root>/<table>``. Returns the committed version's path.
+    Writes the batch's rejected lines under ``quarantine_root`` (partitioned by batch id, so a
+    rerun rewrites the same partitions), then commits the merged table as a new version of
+    ``<table_root>/<table>``; before the first version the stored table is read from
+    ``initial`` (a Parquet path), if given. Returns the committed version's path. A failure at
+    any point leaves the current version untouched, so the job can simply be run again.
     """
     table, merge = MERGES[source]
     batch = lines.where(F.col("source") == source)
     bad = L.quarantine_bad_lines(batch)
     versioned.write_partitioned_once(bad, quarantine_root, "batch_id")
-    stored = versioned.read_current(spark, f"{table_root.rstrip('/')}/{table}", schemas.TABLES[table])
+    target = f"{table_root.rstrip('/')}/{table}"
+    stored = versioned.read_current(spark, target, schemas.TABLES[table], initial)
     merged = merge(stored, batch)
-    return versioned.commit_version(merged, f"{table_root.rstrip('/')}/{table}")
+    return versioned.commit_version(merged, target)
 
 
 def ledger_table_counts(tables: dict[str, DataFrame]) -> DataFrame:
