@@ -159,7 +159,7 @@ def new_addresses_monthly(tx: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) stating each result over the raw tables, used by the tests.
+# DuckDB statements of each result over the raw tables, used by the tests.
 
 TOP_RECEIVERS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY sum(value) DESC, to_address) AS INTEGER) AS rank,

@@ -182,7 +182,7 @@ def contract_deployments_monthly(contracts: DataFrame, blocks: DataFrame) -> Dat
     return m.select(month_label("month_start").alias("month"), "contracts", "erc20", "erc721")
 
 
-# Reference SQL (DuckDB dialect) stating each result over the raw tables, used by the tests.
+# DuckDB statements of each result over the raw tables, used by the tests.
 
 _VALID_TX = """(SELECT *, strftime(DATE '1970-01-01' + CAST(floor(block_timestamp / 86400) AS INTEGER), '%Y-%m') AS month
   FROM chain_tx WHERE block_timestamp IS NOT NULL)"""

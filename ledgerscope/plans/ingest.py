@@ -130,7 +130,7 @@ def ledger_table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB dialect) stating each result over the raw tables, used by the tests.
+# DuckDB statements of each result over the raw tables, used by the tests.
 
 LOAD_LEDGER_TABLES_SQL = """
 SELECT 'chain_tx' AS table_name, count(*) AS rows, count(block_timestamp) AS valid_rows FROM chain_tx

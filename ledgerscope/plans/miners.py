@@ -148,7 +148,7 @@ def miner_concentration(blocks: DataFrame, top: int = 5) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) stating each result over the raw tables, used by the tests.
+# DuckDB statements of each result over the raw tables, used by the tests.
 
 _MONTH_OF_TS = "strftime(DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER), '%Y-%m')"
 

@@ -141,14 +141,15 @@ def address_features(tx: DataFrame, contracts: DataFrame) -> DataFrame:
 
 
 def scam_address_scores(
-    tx: DataFrame, scams: DataFrame, contracts: DataFrame, seed: int = 7, holdout: float = 0.25
+    tx: DataFrame, scams: DataFrame, contracts: DataFrame, holdout: float = 0.0, seed: int = 7
 ) -> DataFrame:
     """Score every receiving address for the likelihood of being a reported scam address.
 
     Labels are membership in the scam report addresses (exact text). A class-weighted logistic
-    regression on standardised behavioural features is trained on addresses outside a hash
-    held-out slice; ``score`` is its probability for every address, ``listed`` the label, and
-    ``holdout`` marks the addresses the model never saw (for honest evaluation).
+    regression on standardised behavioural features is trained on every receiving address;
+    ``score`` is its probability for every address and ``listed`` the label. For evaluation,
+    ``holdout`` > 0 keeps that fraction of addresses (chosen by a seeded hash of the address)
+    out of training; ``holdout`` marks them in the output.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -164,7 +165,7 @@ def scam_address_scores(
         ((F.abs(F.xxhash64("address", F.lit(seed))) % 10000) < holdout * 10000).alias("holdout"),
     ).na.fill(0.0, subset=FEATURES)
     positives = F.avg("label")
-    share = data.where(~F.col("holdout")).agg(positives.alias("p")).scalar()
+    share = data.where(~F.col("holdout")).agg(positives.alias("p")).first()["p"]
     weighted = data.withColumn(
         "weight",
         F.when(F.col("label") == 1.0, F.lit(0.5) / share).otherwise(F.lit(0.5) / (F.lit(1.0) - share)),
@@ -196,7 +197,7 @@ def holdout_auc(scores: DataFrame) -> float:
     return BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(held)
 
 
-# Reference SQL (DuckDB dialect) stating each result over the raw tables, used by the tests.
+# DuckDB statements of each result over the raw tables, used by the tests.
 
 GAS_PRICE_TREND_SQL = """
 WITH m AS (

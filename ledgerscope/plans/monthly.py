@@ -163,7 +163,7 @@ def contract_call_share(tx: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) stating each result over the raw tables, used by the tests.
+# DuckDB statements of each result over the raw tables, used by the tests.
 
 VALID_TX_SQL = """
 SELECT *, strftime(DATE '1970-01-01' + CAST(floor(block_timestamp / 86400) AS INTEGER), '%Y-%m') AS month

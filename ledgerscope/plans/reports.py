@@ -153,7 +153,7 @@ def write_run_results(
     return spark.createDataFrame(written, "result_name string, rows bigint")
 
 
-# Reference SQL (DuckDB dialect) stating each result over the raw tables, used by the tests.
+# DuckDB statements of each result over the raw tables, used by the tests.
 
 _VALID = """(SELECT *, strftime(DATE '1970-01-01' + CAST(floor(block_timestamp / 86400) AS INTEGER), '%Y-%m') AS month
   FROM chain_tx WHERE block_timestamp IS NOT NULL)"""

@@ -142,7 +142,7 @@ def scam_unmatched_reports(tx: DataFrame, scams: DataFrame) -> DataFrame:
     return g.where(F.col("_hits") == 0).select("scam_id", "name", "addresses")
 
 
-# Reference SQL (DuckDB dialect) stating each result over the raw tables, used by the tests.
+# DuckDB statements of each result over the raw tables, used by the tests.
 
 _MATCHES = """(SELECT v.*, s.id, s.category, s.status, s.name,
     strftime(DATE '1970-01-01' + CAST(floor(v.block_timestamp / 86400) AS INTEGER), '%Y-%m') AS month

@@ -1,4 +1,4 @@
-"""Row-set comparison between Spark results and DuckDB reference SQL."""
+"""Row-set comparison between Spark results and DuckDB statements of the same results."""
 
 from __future__ import annotations
 

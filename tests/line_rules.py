@@ -1,4 +1,4 @@
-"""A plain-Python statement of the export-line rules, used as the brute-force reference."""
+"""A plain-Python statement of the export-line rules, used as the brute-force check."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each analysis equals its reference SQL on the sf0.01 tables and on the odd tables."""
+"""Each analysis equals its DuckDB statement on the sf0.01 tables and on the odd tables."""
 
 from __future__ import annotations
 
@@ -77,7 +77,7 @@ CASES = [
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, job, sql, tables):
+def test_matches_duckdb_statement(spark, job, sql, tables):
     from tests.conftest import data_dir
 
     root = data_dir() / tables

@@ -86,7 +86,8 @@ def test_classifier_scores_every_receiver(spark):
     assert all(0.0 <= r.score <= 1.0 for r in rows)
     listed = set(scams.address.dropna())
     assert all(r.listed == (r.address in listed) for r in rows)
-    trained = [r for r in rows if not r.holdout]
+    assert not any(r.holdout for r in rows)
+    trained = rows
     pos = [r.score for r in trained if r.listed]
     neg = [r.score for r in trained if not r.listed]
     auc = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / (len(pos) * len(neg))
@@ -94,9 +95,13 @@ def test_classifier_scores_every_receiver(spark):
 
 
 def test_classifier_held_out_accuracy(spark):
-    from ledgerscope.plans.models import holdout_auc
+    from ledgerscope.plans.models import holdout_auc, scam_address_scores
+    from ledgerscope.sources import read_contracts, read_scams, read_transactions
 
-    scores = jobs.scam_address_classifier(spark, str(data_dir() / "sf0.1"))
+    root = str(data_dir() / "sf0.1")
+    scores = scam_address_scores(
+        read_transactions(spark, root), read_scams(spark, root), read_contracts(spark, root), holdout=0.25
+    )
     held = scores.where("holdout")
     assert held.where("listed").count() > 0
     assert holdout_auc(scores) > 0.65

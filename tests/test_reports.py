@@ -56,7 +56,7 @@ def test_pair_document_round_trip(spark, scratch_dir):
     assert_same_rows(back, [(m, float(n)) for m, n in want.collect()])
 
 
-def test_reads_reference_layout(spark, scratch_dir):
+def test_reads_saved_positional_layout(spark, scratch_dir):
     # Made-up saved result in the positional layout, unordered, means in exponent form.
     path = scratch_dir / "saved.json"
     path.write_text('[["2018-02", 5e+19], ["2017-12", 1e+20], ["2018-01", 3e+20]]')
