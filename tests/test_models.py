@@ -55,7 +55,7 @@ def test_sample_sizes_membership_and_determinism(spark):
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))
     got = Counter(r.month for r in first)
     for month, n in tx.groupby("month").size().items():
-        assert got[month] == max(1, round(0.01 * n)), month
+        assert got[month] == max(1, math.floor(0.01 * n + 0.5)), month
     valid = Counter(zip(tx.hash, tx.block_timestamp.astype("int64")))
     drawn = Counter((r.hash, r.block_timestamp) for r in first)
     assert all(valid[k] >= c for k, c in drawn.items())
