@@ -26,9 +26,7 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     packed = F.struct(
         *[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in cols]
     )
-    best = df.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(
-        F.min(packed).alias("_best")
-    )
+    best = df.groupBy(*keys).agg(F.min(packed).alias("_best"))
     return best.select(*[F.col(f"_best.{c}").alias(c) for c in cols])
 
 

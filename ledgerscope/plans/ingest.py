@@ -63,11 +63,18 @@ def dedupe_transactions(tx: DataFrame) -> DataFrame:
     """
     others = [c for c in schemas.TRANSACTIONS.fieldNames() if c not in ("hash", "load_time", "block_number")]
     order = [-F.unix_micros("load_time"), -F.col("block_number"), *[F.col(c) for c in others]]
-    copies = tx.groupBy(F.col("hash").alias("_h")).agg(F.count(F.lit(1)).alias("_copies"))
-    tagged = tx.join(copies.hint("shuffle_hash"), F.col("hash").eqNullSafe(F.col("_h")))
+    keyed = tx.where(F.col("hash").isNotNull())
+    copies = keyed.groupBy("hash").agg(F.count(F.lit(1)).alias("_copies"))
+    # Both branches join the same way, so the shuffle of the wide rows is done once and reused.
+    tagged = keyed.join(copies.hint("shuffle_hash"), "hash")
     single = tagged.where(F.col("_copies") == 1).select(*tx.columns)
     repeated = tagged.where(F.col("_copies") > 1).select(*tx.columns)
-    return single.unionByName(first_per_key(repeated, ["hash"], order))
+    # Rows without a hash form one group of their own (row groups without nulls are skipped).
+    unkeyed = tx.where(F.col("hash").isNull())
+    return (
+        single.unionByName(first_per_key(repeated, ["hash"], order))
+        .unionByName(first_per_key(unkeyed, ["hash"], order))
+    )
 
 
 MERGES: dict[str, tuple[str, Callable[[DataFrame, DataFrame], DataFrame]]] = {

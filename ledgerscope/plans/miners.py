@@ -86,23 +86,27 @@ def block_intervals(blocks: DataFrame, bucket_width: int = 10_000) -> DataFrame:
 
     Consecutive pairs are found without a global sort into one task: numbers are split into
     buckets of ``bucket_width`` consecutive values, so a bucket holds at most that many distinct
-    numbers; predecessors inside a bucket come from a window over the bucket, and the first row
-    of a bucket takes the last row of the nearest lower non-empty bucket from a per-bucket
-    summary (one row per bucket).
+    numbers. One shuffle places each bucket in one task; within it the copies of a number are
+    dropped and a window gives each number its predecessor. The first number of a bucket takes
+    the last number of the nearest lower non-empty bucket from a per-bucket summary (one row per
+    bucket), joined back on the bucket.
     """
-    distinct = blocks.select("number", "timestamp").dropDuplicates(["number"])
-    b = distinct.withColumn("bucket", F.floor(F.col("number") / F.lit(bucket_width)))
+    bucket = F.floor(F.col("number") / F.lit(bucket_width)).alias("bucket")
+    placed = blocks.select(bucket, "number", "timestamp").repartition("bucket")
+    distinct = placed.dropDuplicates(["bucket", "number"])
     in_bucket = Window.partitionBy("bucket").orderBy("number")
-    with_prev = b.withColumn("prev_ts", F.lag("timestamp").over(in_bucket)).withColumn(
-        "pos", F.row_number().over(in_bucket)
+    with_prev = distinct.select(
+        "bucket",
+        "number",
+        "timestamp",
+        F.lag("timestamp").over(in_bucket).alias("prev_ts"),
+        F.row_number().over(in_bucket).alias("pos"),
     )
-    last_of_bucket = (
-        b.groupBy("bucket")
-        .agg(F.max_by("timestamp", "number").alias("last_ts"))
-        .withColumn("carry_ts", F.lag("last_ts").over(Window.orderBy("bucket")))
-        .select("bucket", "carry_ts")
+    summary = distinct.groupBy("bucket").agg(F.max_by("timestamp", "number").alias("last_ts"))
+    carry = summary.select(
+        "bucket", F.lag("last_ts").over(Window.orderBy("bucket")).alias("carry_ts")
     )
-    joined = with_prev.join(last_of_bucket, "bucket", "left")
+    joined = with_prev.join(carry, "bucket", "left")
     prev_ts = F.when(F.col("pos") == 1, F.col("carry_ts")).otherwise(F.col("prev_ts"))
     return joined.select(
         "number", "timestamp", (F.col("timestamp") - prev_ts).alias("interval")
