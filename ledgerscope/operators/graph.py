@@ -87,8 +87,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
         stepped = stepped.persist(StorageLevel.MEMORY_AND_DISK)
         # Pointer jumping through the distinct labels (the hot key collapses map-side).
         targets = stepped.select(F.col("label").alias("target")).distinct()
-        hops = targets.join(
-            stepped.select(F.col("node").alias("target"), F.col("label").alias("jump")), "target"
+        hops = _checkpoint(
+            targets.join(stepped.select(F.col("node").alias("target"), F.col("label").alias("jump")), "target")
         )
         jumped = stepped.join(maybe_broadcast(hops), F.col("label") == F.col("target"), "left")
         new_labels = jumped.select(

@@ -33,13 +33,19 @@ def is_bounded(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def maybe_broadcast(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, bound_by: DataFrame | None = None
+) -> DataFrame:
     """``df`` with a broadcast hint when it provably has at most ``max_rows`` rows.
 
+    ``bound_by`` is a frame with at least as many rows as ``df`` that is cheap to count up to the
+    bound (for example the raw projection of a table whose distinct keys ``df`` holds): the check
+    then stops reading early instead of running an aggregation that the query runs again.
     Beyond the bound the hint is left off and Spark plans a shuffle join (or converts it to a
     broadcast at run time from measured sizes when adaptive execution allows).
     """
-    return F.broadcast(df) if is_bounded(df, max_rows) else df
+    probe = df if bound_by is None else bound_by
+    return F.broadcast(df) if is_bounded(probe, max_rows) else df
 
 
 def match_partials(
@@ -52,14 +58,18 @@ def match_partials(
     sums: Sequence[str] = (),
     mins: Sequence[str] = (),
     maxs: Sequence[str] = (),
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
+    bound_by: DataFrame | None = None,
 ) -> DataFrame:
     """Partial aggregates of the facts that match a dimension row, one row per match group.
 
     Output columns: ``fact_keys``, ``dim_cols``, ``sum_<c>`` for ``sums``, ``min_<c>`` for
     ``mins``, ``max_<c>`` for ``maxs`` and ``n`` (number of matched facts). Keys compare as exact
-    values; a null key matches nothing.
+    values; a null key matches nothing. ``bound_by`` is a cheap upper-bound frame for the row
+    check (see :func:`maybe_broadcast`), needed when ``dim`` is itself an aggregation.
     """
+    if max_broadcast_rows is None:
+        max_broadcast_rows = DEFAULT_BROADCAST_ROWS
     dim_side = dim.select(F.col(dim_key).alias("_dim_key"), *dim_cols).where(
         F.col("_dim_key").isNotNull()
     )
@@ -69,7 +79,7 @@ def match_partials(
         + [F.col(c).alias(f"min_{c}") for c in mins]
         + [F.col(c).alias(f"max_{c}") for c in maxs]
     )
-    if is_bounded(dim_side, max_broadcast_rows):
+    if is_bounded(dim_side if bound_by is None else bound_by, max_broadcast_rows):
         joined = facts.join(F.broadcast(dim_side), F.col(fact_key) == F.col("_dim_key"))
         return joined.select(*fact_keys, *dim_cols, *measures, F.lit(1).cast("long").alias("n"))
 

@@ -48,7 +48,7 @@ def upsert(
         has_key = has_key & F.col(k).isNotNull()
     keyed = updates.where(has_key)
     winners = first_per_key(keyed, keys, [_negated(keyed, c) for c in newest_first])
-    winner_keys = maybe_broadcast(winners.select(*keys).distinct())
+    winner_keys = maybe_broadcast(winners.select(*keys).distinct(), bound_by=keyed.select(*keys))
     kept = stored.join(winner_keys, list(keys), "left_anti").select(*stored.columns)
     return kept.unionByName(winners.select(*stored.columns))
 

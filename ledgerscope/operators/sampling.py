@@ -37,11 +37,15 @@ def exact_stratified_sample(
     """Exactly ``max(1, round(fraction * n))`` uniformly drawn rows of each stratum."""
     strata = list(strata)
     keyed = df.withColumn("_u", F.rand(seed))
-    sizes = df.groupBy(*strata).agg(F.count(F.lit(1)).alias("_n")).withColumn(
-        "_k", F.greatest(F.lit(1), F.round(F.col("_n") * F.lit(fraction))).cast("long")
+    checkpoint_dir(df.sparkSession)
+    # One row per stratum, materialised once: the loop below and the joins read it repeatedly.
+    sizes = (
+        df.groupBy(*strata)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_k", F.greatest(F.lit(1), F.round(F.col("_n") * F.lit(fraction))).cast("long"))
+        .checkpoint(eager=True)
     )
     margin = margin_sigmas
-    checkpoint_dir(df.sparkSession)
     while True:
         limits = sizes.withColumn(
             "_p",
@@ -60,7 +64,11 @@ def exact_stratified_sample(
         )
         bins = cand.groupBy(*strata, "_bin").agg(F.count(F.lit(1)).alias("_c"), F.first("_k").alias("_k"))
         w = Window.partitionBy(*strata).orderBy("_bin")
-        cum = bins.withColumn("_cum", F.sum("_c").over(w)).withColumn("_before", F.col("_cum") - F.col("_c"))
+        cum = (
+            bins.withColumn("_cum", F.sum("_c").over(w))
+            .withColumn("_before", F.col("_cum") - F.col("_c"))
+            .checkpoint(eager=True)
+        )
         short = cum.groupBy(*strata).agg(F.max("_cum").alias("_total"), F.first("_k").alias("_k")).where(
             F.col("_total") < F.col("_k")
         )

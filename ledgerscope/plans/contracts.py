@@ -101,7 +101,9 @@ def monthly_contract_share(tx: DataFrame, contracts: DataFrame) -> DataFrame:
     per_receiver = valid_transactions(tx).groupBy("to_address", "month_start").agg(
         F.count(F.lit(1)).alias("n")
     )
-    addresses = maybe_broadcast(_contract_addresses(contracts).withColumnRenamed("address", "_c"))
+    addresses = maybe_broadcast(
+        _contract_addresses(contracts).withColumnRenamed("address", "_c"), bound_by=contracts.select("address")
+    )
     flagged = per_receiver.join(addresses, F.col("to_address") == F.col("_c"), "left")
     m = flagged.groupBy("month_start").agg(
         F.sum("n").alias("tx_count"),
@@ -127,6 +129,7 @@ def contract_top_by_month(tx: DataFrame, contracts: DataFrame, k: int = 3) -> Da
         dim_key="address",
         fact_keys=["month_start", "to_address"],
         sums=["value"],
+        bound_by=contracts.select("address"),
     )
     totals = combine_partials(pairs, ["month_start", "to_address"], sums=["value"]).where(
         F.col("value") > 0
@@ -152,6 +155,7 @@ def token_contract_activity(tx: DataFrame, contracts: DataFrame) -> DataFrame:
         dim_key="address",
         fact_keys=["month_start", "from_address"],
         sums=["gas"],
+        bound_by=contracts.select("address"),
     )
     per_sender = combine_partials(pairs, ["month_start", "from_address"], sums=["gas"])
     m = per_sender.groupBy("month_start").agg(

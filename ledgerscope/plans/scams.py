@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.functions import amount_to_double, month_label
-from ledgerscope.operators.joins import combine_partials, match_partials, maybe_broadcast
+from ledgerscope.operators.joins import combine_partials, match_partials
 from ledgerscope.operators.topk import top_k
 from ledgerscope.operators.validity import valid_transactions
 
@@ -131,9 +131,15 @@ def scam_unmatched_reports(tx: DataFrame, scams: DataFrame) -> DataFrame:
     """Reports none of whose listed addresses received a valid transaction."""
     listed = scams.select("address").where(F.col("address").isNotNull()).distinct()
     paid = match_partials(
-        valid_transactions(tx), listed, fact_key="to_address", dim_key="address", fact_keys=["to_address"]
+        valid_transactions(tx),
+        listed,
+        fact_key="to_address",
+        dim_key="address",
+        fact_keys=["to_address"],
+        bound_by=scams.select("address"),
     ).select(F.col("to_address").alias("_paid")).distinct()
-    flagged = scams.join(maybe_broadcast(paid), F.col("address") == F.col("_paid"), "left")
+    # ``paid`` is at most the listed addresses; adaptive execution sizes this join at run time.
+    flagged = scams.join(paid, F.col("address") == F.col("_paid"), "left")
     g = flagged.groupBy(F.col("id").alias("scam_id")).agg(
         F.min("name").alias("name"),
         F.count_distinct("address").alias("addresses"),
