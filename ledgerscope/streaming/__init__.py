@@ -5,11 +5,14 @@ order). Each job keeps its progress in a checkpoint folder, so a stopped job res
 left off without losing or double counting rows, and writes through a sink that is idempotent per
 micro-batch:
 
-* running aggregates use update mode and ``foreachBatch``; each micro-batch's updated rows go to
-  the partition ``_epoch=<batch id>`` with dynamic partition overwrite, so a replayed batch
-  rewrites the same partition; readers take the newest row per key.
-* per-row outputs (alerts) use the Parquet file sink, whose commit log makes each file visible
-  exactly once.
+* running aggregates kept in streaming state (monthly activity, miner totals) use update mode
+  and ``foreachBatch``; each micro-batch's updated rows go to the partition ``_epoch=<batch id>``
+  with dynamic partition overwrite, so a replayed batch rewrites only its own partition; readers
+  take the newest row per key.
+* jobs that join a static table (contract gas, scam alerts) handle each micro-batch as a batch
+  query inside ``foreachBatch`` (partial aggregation before the join, adaptive execution on),
+  and write the batch's delta or alerts as its epoch partition; readers sum the deltas or read
+  all alerts.
 
 No watermark is set: late rows must still update their own month, and the state is one row per
 month, miner or key, not per transaction.

@@ -80,13 +80,26 @@ def read_monthly_activity(spark: SparkSession, out: str) -> DataFrame:
 
 
 # Contract gas ------------------------------------------------------------------------------
-
-def contract_gas_updates(tx_stream: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Running gas total and pair count per month of transactions sent to contract rows."""
-    rows = maybe_broadcast(contracts.select(F.col("address").alias("_c")).where(F.col("_c").isNotNull()))
-    pairs = valid_transactions(tx_stream).join(rows, F.col("to_address") == F.col("_c"))
+#
+# Each micro-batch is handled as an ordinary batch query (``foreachBatch``): its transactions are
+# reduced to (receiver, month) partials before meeting the contract table, so adaptive execution
+# and partial aggregation protect the join from hot receivers, and the batch's per-month delta is
+# written as its own epoch partition. The current totals are the sum of all deltas, so a
+# replayed batch (same epoch) rewrites its partition instead of adding twice.
+
+def contract_rows(contracts: DataFrame) -> DataFrame:
+    """The contract addresses to join, broadcast only under the row bound."""
+    return maybe_broadcast(contracts.select(F.col("address").alias("_c")).where(F.col("_c").isNotNull()))
+
+
+def contract_gas_delta(batch: DataFrame, rows: DataFrame) -> DataFrame:
+    """Gas total and pair count per month of one batch of transactions."""
+    partial = valid_transactions(batch).groupBy("to_address", "month_start").agg(
+        F.sum("gas").alias("gas"), F.count(F.lit(1)).alias("n")
+    )
+    pairs = partial.join(rows, F.col("to_address") == F.col("_c"))
     return pairs.groupBy("month_start").agg(
-        F.sum("gas").alias("total_gas"), F.count(F.lit(1)).alias("tx_count")
+        F.sum("gas").alias("total_gas"), F.sum("n").alias("tx_count")
     )
 
 
@@ -95,11 +108,21 @@ def start_contract_gas(
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     stream = io.transaction_stream(spark, source, max_files_per_trigger)
-    return io.start_update_query(contract_gas_updates(stream, contracts), out, checkpoint, available_now)
+    rows = contract_rows(contracts)
+
+    def sink(batch: DataFrame, epoch_id: int) -> None:
+        io.write_epoch(contract_gas_delta(batch, rows), out, epoch_id)
+
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
 
 
 def read_contract_gas(spark: SparkSession, out: str) -> DataFrame:
-    m = io.latest_rows(spark, out, ["month_start"], CONTRACT_GAS)
+    deltas = io.appended_rows(spark, out, CONTRACT_GAS)
+    m = deltas.groupBy("month_start").agg(
+        F.sum("total_gas").alias("total_gas"), F.sum("tx_count").alias("tx_count")
+    )
     return m.select(
         month_label("month_start").alias("month"),
         "total_gas",
@@ -131,14 +154,18 @@ def read_miner_totals(spark: SparkSession, out: str) -> DataFrame:
 
 # Scam alerts -------------------------------------------------------------------------------
 
-def scam_alerts(tx_stream: DataFrame, scams: DataFrame) -> DataFrame:
-    """One alert per (arriving valid transaction, matching scam report row)."""
-    reports = maybe_broadcast(
+def report_rows(scams: DataFrame) -> DataFrame:
+    """The scam report rows to join, broadcast only under the row bound."""
+    return maybe_broadcast(
         scams.select(F.col("address").alias("_a"), F.col("id").alias("scam_id"), "category").where(
             F.col("_a").isNotNull()
         )
     )
-    hits = valid_transactions(tx_stream).join(reports, F.col("to_address") == F.col("_a"))
+
+
+def scam_alerts(transactions: DataFrame, reports: DataFrame) -> DataFrame:
+    """One alert per (valid transaction, matching scam report row) of a batch."""
+    hits = valid_transactions(transactions).join(reports, F.col("to_address") == F.col("_a"))
     return hits.select(*ALERTS.fieldNames())
 
 
@@ -146,11 +173,14 @@ def start_scam_alerts(
     spark: SparkSession, source: str, scams: DataFrame, out: str, checkpoint: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
+    """Append the alerts of each micro-batch to ``out`` exactly once (one partition per epoch)."""
     stream = io.transaction_stream(spark, source, max_files_per_trigger)
-    writer = (
-        scam_alerts(stream, scams).writeStream.format("parquet").outputMode("append")
-        .option("path", out).option("checkpointLocation", checkpoint)
-    )
+    reports = report_rows(scams)
+
+    def sink(batch: DataFrame, epoch_id: int) -> None:
+        io.write_epoch(scam_alerts(batch, reports), out, epoch_id)
+
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
