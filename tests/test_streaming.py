@@ -108,3 +108,17 @@ def test_stream_line_ingest(spark, scratch_dir):
     q = SJ.read_ingest_quarantine(spark, str(base / "quarantine"))
     want_q = jobs.quarantine_bad_lines(spark, root).where("source = 'transactions'")
     assert_same_rows(q, [tuple(r) for r in want_q.collect()])
+
+
+def test_replayed_epoch_is_written_once(spark, scratch_dir):
+    from ledgerscope.streaming import io
+
+    out = str(scratch_dir / "epochs")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    io.write_epoch(rows, out, 0)
+    io.write_epoch(rows, out, 1)
+    io.write_epoch(rows.where("k = 1"), out, 1)  # the batch of epoch 1 is replayed after a failure
+    got = sorted(tuple(r) for r in io.appended_rows(spark, out, rows.schema).collect())
+    assert got == [(1, "a"), (1, "a"), (2, "b")]
+    latest = sorted(tuple(r) for r in io.latest_rows(spark, out, ["k"], rows.schema).collect())
+    assert latest == [(1, "a"), (2, "b")]
