@@ -113,49 +113,51 @@ def heavy_hitter_receivers(
     ).where(F.col("est_share") >= cut)
 
 
-def approx_distinct_senders(tx: DataFrame, lg_k: int = 16) -> DataFrame:
+def _per_month_sketch_groups(v: DataFrame, fan_in: int) -> list:
+    """Grouping of the first sketch level: (month, one of ``fan_in`` groups of map tasks).
+
+    Every map task builds one partial sketch per month it holds; grouping them by task group
+    first means no single reducer ever merges one sketch per map task of a busy month.
+    """
+    return ["month_start", F.pmod(F.spark_partition_id(), F.lit(fan_in)).alias("_group")]
+
+
+def approx_distinct_senders(tx: DataFrame, lg_k: int = 16, fan_in: int = 256) -> DataFrame:
     """HyperLogLog estimate of distinct senders per month.
 
     Uses the mergeable DataSketches HLL aggregate with ``2**lg_k`` buckets (relative standard
     error about ``1.04 / sqrt(2**lg_k)``, 0.4% at the default); small months stay in the
-    sketch's exact list mode, so their estimate is the exact count.
+    sketch's exact list mode, so their estimate is the exact count. Sketches are merged in two
+    levels (task groups, then months).
     """
-    g = valid_transactions(tx).groupBy("month_start").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("from_address", lg_k)).cast("double").alias("est_senders")
+    v = valid_transactions(tx)
+    partial = v.groupBy(*_per_month_sketch_groups(v, fan_in)).agg(
+        F.hll_sketch_agg("from_address", lg_k).alias("sketch")
     )
-    return g.select(month_label("month_start").alias("month"), "est_senders")
-
-
-def gas_price_quantiles(tx: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate 50th, 90th and 99th percentile gas price per month (rank error 1/accuracy)."""
-    q = F.percentile_approx(F.col("gas_price").cast("double"), [0.5, 0.9, 0.99], accuracy)
-    g = valid_transactions(tx).groupBy("month_start").agg(q.alias("q"))
-    return g.select(
+    merged = partial.groupBy("month_start").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select(
         month_label("month_start").alias("month"),
-        F.col("q")[0].alias("p50"),
-        F.col("q")[1].alias("p90"),
-        F.col("q")[2].alias("p99"),
+        F.hll_sketch_estimate("sketch").cast("double").alias("est_senders"),
     )
 
 
-def new_addresses_monthly(tx: DataFrame) -> DataFrame:
-    """Addresses seen for the first time per UTC month (as sender or receiver), and the total.
+def gas_price_quantiles(tx: DataFrame, k: int = 2000, fan_in: int = 256) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile gas price per month.
 
-    Each valid row contributes its sender and its non-null receiver with the row's month; a
-    ``min`` per address (partial aggregation, so hot addresses collapse map-side) gives its
-    first month, and the monthly counts get a running total over the (small) monthly series.
+    Mergeable KLL quantile sketches (``k`` = 2000 gives a normalised rank error of a few tenths
+    of a percent), built per map task and merged in two levels like the distinct counts.
     """
-    v = valid_transactions(tx)
-    sides = v.select(F.col("from_address").alias("address"), "month_start").unionByName(
-        v.where(F.col("to_address").isNotNull()).select(F.col("to_address").alias("address"), "month_start")
+    v = valid_transactions(tx).withColumn("price", F.col("gas_price").cast("double"))
+    partial = v.groupBy(*_per_month_sketch_groups(v, fan_in)).agg(
+        F.kll_sketch_agg_double("price", k).alias("sketch")
     )
-    first = sides.groupBy("address").agg(F.min("month_start").alias("month_start"))
-    per_month = first.groupBy("month_start").agg(F.count(F.lit(1)).alias("new_addresses"))
-    w = Window.orderBy("month_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_month.select(
+    merged = partial.groupBy("month_start").agg(F.kll_merge_agg_double("sketch", k).alias("sketch"))
+    q = F.kll_sketch_get_quantile_double("sketch", F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99)))
+    return merged.select(
         month_label("month_start").alias("month"),
-        "new_addresses",
-        F.sum("new_addresses").over(w).alias("total_addresses"),
+        q[0].alias("p50"),
+        q[1].alias("p90"),
+        q[2].alias("p99"),
     )
 
 

@@ -20,7 +20,7 @@ SIDE_EFFECTS = {
 PLAIN = sorted(
     name
     for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-    if fn.__module__ == jobs.__name__ and name not in SIDE_EFFECTS
+    if fn.__module__ == jobs.__name__ and name not in SIDE_EFFECTS and not name.startswith("_")
 )
 
 
