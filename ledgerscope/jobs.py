@@ -452,3 +452,8 @@ def miner_concentration(spark: SparkSession, root: str) -> DataFrame:
 def contract_call_share(spark: SparkSession, root: str) -> DataFrame:
     """Per month: transactions carrying call data, their share and their gas allowance."""
     return MO.contract_call_share(read_transactions(spark, root))
+
+
+def scam_exposure_by_sender(spark: SparkSession, root: str) -> DataFrame:
+    """Senders who paid reported scam addresses, with the value paid and its share of all they sent."""
+    return S.scam_exposure_by_sender(read_transactions(spark, root), read_scams(spark, root))

@@ -148,6 +148,34 @@ def scam_unmatched_reports(tx: DataFrame, scams: DataFrame) -> DataFrame:
     return g.where(F.col("_hits") == 0).select("scam_id", "name", "addresses")
 
 
+def scam_exposure_by_sender(tx: DataFrame, scams: DataFrame) -> DataFrame:
+    """Senders who paid reported scam addresses: payments, exact value paid, and its share of
+    everything they sent.
+
+    Each transaction counts once however many reports list its receiver (the join is to the
+    distinct listed addresses). The sender totals come from one partial aggregation of all valid
+    transactions by sender, joined to the (much smaller) set of exposed senders.
+    """
+    listed = scams.select("address").where(F.col("address").isNotNull()).distinct()
+    valid = valid_transactions(tx)
+    p = match_partials(
+        valid, listed, fact_key="to_address", dim_key="address", fact_keys=["from_address"],
+        sums=["value"], bound_by=scams.select("address"),
+    )
+    exposed = combine_partials(p, ["from_address"], sums=["value"])
+    sent = valid.groupBy("from_address").agg(F.sum("value").alias("sent_value"))
+    joined = exposed.join(sent, "from_address")
+    return joined.select(
+        F.col("from_address").alias("sender"),
+        F.col("n").alias("scam_tx_count"),
+        F.col("value").alias("scam_value"),
+        "sent_value",
+        F.when(F.col("sent_value") != 0, amount_to_double("value") / amount_to_double("sent_value")).alias(
+            "scam_share"
+        ),
+    )
+
+
 # DuckDB statements of each result over the raw tables, used by the tests.
 
 _MATCHES = """(SELECT v.*, s.id, s.category, s.status, s.name,
@@ -211,3 +239,13 @@ SELECT v.hash, v.block_timestamp, v.to_address, v.value, s.id AS scam_id, s.cate
 FROM chain_tx v JOIN scam_reports s ON v.to_address = s.address
 WHERE v.block_timestamp IS NOT NULL
 """
+
+SCAM_EXPOSURE_BY_SENDER_SQL = """
+WITH v AS (SELECT * FROM chain_tx WHERE block_timestamp IS NOT NULL),
+e AS (SELECT from_address, count(*) AS n, sum(value) AS scam_value FROM v
+      WHERE to_address IN (SELECT address FROM scam_reports) GROUP BY from_address),
+t AS (SELECT from_address, sum(value) AS sent_value FROM v GROUP BY from_address)
+SELECT e.from_address AS sender, n AS scam_tx_count, scam_value, sent_value,
+       CASE WHEN sent_value <> 0 THEN CAST(CAST(scam_value AS VARCHAR) AS DOUBLE) / CAST(CAST(sent_value AS VARCHAR) AS DOUBLE) END AS scam_share
+FROM e JOIN t ON e.from_address = t.from_address
+"""
