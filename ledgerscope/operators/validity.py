@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.functions import month_label, month_start_of
+from ledgerscope.functions import month_start_of
 
 
 def valid_transactions(tx: DataFrame) -> DataFrame:
@@ -29,7 +29,3 @@ def valid_blocks(blocks: DataFrame) -> DataFrame:
         "month_start", month_start_of("timestamp")
     )
 
-
-def with_month_label(df: DataFrame, date_col: str = "month_start", name: str = "month") -> DataFrame:
-    """Replace a month-start date column with its 'YYYY-MM' label."""
-    return df.withColumn(name, month_label(date_col))

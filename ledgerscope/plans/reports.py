@@ -17,6 +17,7 @@ from ledgerscope.plans import miners as M
 from ledgerscope.plans import scams as S
 from ledgerscope.plans import shared as SH
 from ledgerscope.plans.contracts import ranked_top_contracts
+from ledgerscope.plans.monthly import monthly_activity
 from ledgerscope.session import checkpoint_dir
 from ledgerscope.sinks.results import (
     new_run_id,
@@ -44,7 +45,7 @@ def monthly_activity_report(
 ) -> DataFrame:
     """Monthly count and mean value; writes ``monthly_tx_count`` and ``monthly_avg_value``."""
     run_id = run_id or new_run_id()
-    result = SH.monthly_activity(SH.receiver_month_totals(tx)).persist(StorageLevel.MEMORY_AND_DISK)
+    result = monthly_activity(tx).persist(StorageLevel.MEMORY_AND_DISK)
     _write(result.select("month", "tx_count"), root, run_id, "monthly_tx_count", layout, "month", "tx_count")
     _write(result.select("month", "avg_value"), root, run_id, "monthly_avg_value", layout, "month", "avg_value")
     return result
