@@ -26,6 +26,23 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _checkpoint_placed(df: DataFrame, parts: int, column: str) -> DataFrame:
+    """Hash-partition ``df`` by ``column`` and checkpoint it, keeping that partitioning known.
+
+    The checkpoint is computed with adaptive execution off for this one step, because an
+    adaptive plan does not report its final partitioning to the checkpoint; later joins on
+    ``column`` then shuffle only their other side.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.repartition(parts, column).checkpoint(eager=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+
+
 def shortest_hops(edges: DataFrame, seeds: DataFrame, max_hops: int) -> DataFrame:
     """Breadth-first search from ``seeds`` (column ``node``) along directed ``edges`` (src, dst).
 
@@ -109,6 +126,7 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-6,
     max_iterations: int = 300,
+    hub_degree: int | None = None,
 ) -> DataFrame:
     """Weighted PageRank by power iteration, with dangling mass spread uniformly.
 
@@ -116,14 +134,31 @@ def pagerank(
     r(v) = (1 - d)/N + d * (sum_u r(u) w(u,v) / W(u) + S/N), where S is the rank held by vertices
     without out-links, and stops when no rank changes by more than ``tolerance`` relative to
     its value. Returns ``(node, rank)``; ranks sum to 1.
+
+    The edge list is placed once: edges of ordinary sources are hash-partitioned by source and
+    checkpointed, so each iteration shuffles only the per-vertex ranks to meet them. Hub sources
+    (out-degree above ``hub_degree``, by default edges / shuffle partitions) would put a large
+    share of the edges in one task; their edges are spread by destination instead and meet a
+    broadcast of the hubs' ranks. There are at most ``edges / hub_degree`` hubs, a bound that
+    holds by construction, so that broadcast is always small.
     """
+    spark = vertices.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n = vertices.select("node").distinct().count()
-    out_weight = weighted_edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    links = _checkpoint(
+    out_weight = weighted_edges.groupBy("src").agg(
+        F.sum("w").alias("out_w"), F.count(F.lit(1)).alias("degree")
+    )
+    edges = _checkpoint(
         weighted_edges.join(out_weight, "src").select(
-            "src", "dst", (F.col("w") / F.col("out_w")).alias("p")
+            "src", "dst", (F.col("w") / F.col("out_w")).alias("p"), "degree"
         )
     )
+    if hub_degree is None:
+        hub_degree = max(1000, edges.count() // parts)
+    is_hub = F.col("degree") > hub_degree
+    local_links = _checkpoint_placed(edges.where(~is_hub).select("src", "dst", "p"), parts, "src")
+    hub_links = _checkpoint(edges.where(is_hub).select("src", "dst", "p").repartition(parts, "dst"))
+    hubs = _checkpoint(edges.where(is_hub).select("src").distinct())
     senders = out_weight.select(F.col("src").alias("node"), F.lit(False).alias("dangling"))
     ranks = _checkpoint(
         vertices.select("node")
@@ -135,11 +170,14 @@ def pagerank(
     for _ in range(max_iterations):
         dangling_mass = ranks.where(F.col("dangling")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)))
         s = dangling_mass.scalar()
-        incoming = (
-            links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
+        source_ranks = ranks.select(F.col("node").alias("src"), "rank")
+        local = local_links.join(source_ranks, "src")
+        hub_ranks = F.broadcast(source_ranks.join(hubs, "src"))
+        spread = hub_links.join(hub_ranks, "src")
+        contributions = local.select("dst", (F.col("rank") * F.col("p")).alias("c")).unionByName(
+            spread.select("dst", (F.col("rank") * F.col("p")).alias("c"))
         )
+        incoming = contributions.groupBy("dst").agg(F.sum("c").alias("c"))
         new = ranks.join(incoming, F.col("node") == F.col("dst"), "left").select(
             "node",
             "dangling",

@@ -92,3 +92,23 @@ def test_rank_matches_power_iteration(spark):
     rel = max(abs(got[a] - r[index[a]]) / r[index[a]] for a in nodes)
     assert rel < 0.01
     assert abs(sum(got.values()) - 1.0) < 1e-9
+
+
+def test_rank_with_hub_split_matches_default(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerscope.operators.graph import pagerank
+    from ledgerscope.sources import read_transactions
+
+    tx = read_transactions(spark, str(data_dir() / "sf0.01")).where("block_timestamp IS NOT NULL")
+    edges = tx.where("to_address IS NOT NULL").groupBy(
+        F.col("from_address").alias("src"), F.col("to_address").alias("dst")
+    ).agg(F.count(F.lit(1)).cast("double").alias("w"))
+    nodes = tx.select(F.col("from_address").alias("node")).unionByName(
+        tx.where("to_address IS NOT NULL").select(F.col("to_address").alias("node"))
+    )
+    # A hub degree of 5 sends every busy sender through the broadcast hub path.
+    split = {r.node: r.rank for r in pagerank(edges, nodes, hub_degree=5).collect()}
+    plain = {r.address: r.rank for r in jobs.address_rank(spark, str(data_dir() / "sf0.01")).collect()}
+    assert set(split) == set(plain)
+    assert max(abs(split[a] - plain[a]) / plain[a] for a in plain) < 1e-4
