@@ -69,7 +69,9 @@ def shortest_hops(edges: DataFrame, seeds: DataFrame, max_hops: int) -> DataFram
     return out
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(
+    edges: DataFrame, vertices: DataFrame, max_rounds: int = 100, hub_degree: int | None = None
+) -> DataFrame:
     """Label every vertex with the smallest vertex of its connected component.
 
     Min-label propagation with pointer jumping: each round a vertex takes the smallest label
@@ -78,24 +80,40 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
     pointer jumping makes the number of rounds grow with the logarithm of the diameter instead
     of the diameter. ``edges`` has columns (a, b), read as undirected; ``vertices`` a column
     ``node``. Returns ``(node, label)``.
+
+    The symmetric edge list is placed once, hash-partitioned by the neighbour whose label it
+    carries, so a round shuffles only the labels. Edges of hub vertices (degree above
+    ``hub_degree``, by default edges / shuffle partitions; at most ``edges / hub_degree`` of
+    them, so their labels are always a small broadcast) are spread by the other end instead.
     """
+    spark = vertices.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pairs = edges.where(F.col("a") != F.col("b")).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     ).distinct()
-    sym = _checkpoint(
-        pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-            pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-        )
+    sym = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
+        pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     )
+    degree = sym.groupBy("dst").agg(F.count(F.lit(1)).alias("degree"))
+    sym = _checkpoint(sym.join(degree, "dst"))
+    if hub_degree is None:
+        hub_degree = max(1000, sym.count() // parts)
+    is_hub = F.col("degree") > hub_degree
+    local_links = _checkpoint_placed(sym.where(~is_hub).select("src", "dst"), parts, "dst")
+    hub_links = _checkpoint(sym.where(is_hub).select("src", "dst").repartition(parts, "src"))
+    hubs = _checkpoint(sym.where(is_hub).select("dst").distinct())
     labels = _checkpoint(
         vertices.select("node").distinct().withColumn("label", F.col("node"))
     )
     for _ in range(max_rounds):
-        neighbour_min = (
-            sym.join(labels.select(F.col("node").alias("dst"), "label"), "dst")
-            .groupBy("src")
-            .agg(F.min("label").alias("nlabel"))
+        neighbour_labels = labels.select(F.col("node").alias("dst"), "label")
+        hub_labels = F.broadcast(neighbour_labels.join(hubs, "dst"))
+        offered = (
+            local_links.join(neighbour_labels, "dst")
+            .select("src", "label")
+            .unionByName(hub_links.join(hub_labels, "dst").select("src", "label"))
         )
+        neighbour_min = offered.groupBy("src").agg(F.min("label").alias("nlabel"))
         stepped = labels.join(neighbour_min, F.col("node") == F.col("src"), "left").select(
             "node",
             F.col("label").alias("old"),

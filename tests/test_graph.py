@@ -112,3 +112,20 @@ def test_rank_with_hub_split_matches_default(spark):
     plain = {r.address: r.rank for r in jobs.address_rank(spark, str(data_dir() / "sf0.01")).collect()}
     assert set(split) == set(plain)
     assert max(abs(split[a] - plain[a]) / plain[a] for a in plain) < 1e-4
+
+
+def test_clusters_with_hub_split_match_default(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerscope.operators.graph import connected_components
+    from ledgerscope.sources import read_transactions
+
+    tx = read_transactions(spark, str(data_dir() / "odd")).where("block_timestamp IS NOT NULL")
+    edges = tx.where("to_address IS NOT NULL").select(F.col("from_address").alias("a"), F.col("to_address").alias("b"))
+    nodes = tx.select(F.col("from_address").alias("node")).unionByName(
+        tx.where("to_address IS NOT NULL").select(F.col("to_address").alias("node"))
+    )
+    # A hub degree of 3 sends every well-connected vertex through the broadcast hub path.
+    split = {r.node: r.label for r in connected_components(edges, nodes, hub_degree=3).collect()}
+    plain = {r.address: r.cluster for r in jobs.address_clusters(spark, str(data_dir() / "odd")).collect()}
+    assert split == plain
