@@ -43,19 +43,42 @@ def _checkpoint_placed(df: DataFrame, parts: int, column: str) -> DataFrame:
         spark.conf.set("spark.sql.adaptive.enabled", previous)
 
 
-def shortest_hops(edges: DataFrame, seeds: DataFrame, max_hops: int) -> DataFrame:
+def shortest_hops(
+    edges: DataFrame, seeds: DataFrame, max_hops: int, hub_degree: int | None = None
+) -> DataFrame:
     """Breadth-first search from ``seeds`` (column ``node``) along directed ``edges`` (src, dst).
 
     Returns ``(node, hop)`` for every node first reached after 1..``max_hops`` steps; seeds
     themselves are not returned.
+
+    Distinct links are placed once by source, so a hop shuffles only the frontier (or
+    broadcasts it when it is under the row bound). Links of hub sources (out-degree above
+    ``hub_degree``, by default links / shuffle partitions, so at most that many hubs) are
+    spread by destination and meet a broadcast of the hubs present in the frontier.
     """
-    links = _checkpoint(edges.select("src", "dst").distinct())
+    spark = seeds.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    distinct = edges.select("src", "dst").distinct()
+    degree = distinct.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
+    links = _checkpoint(distinct.join(degree, "src"))
+    if hub_degree is None:
+        hub_degree = max(1000, links.count() // parts)
+    is_hub = F.col("degree") > hub_degree
+    local_links = _checkpoint_placed(links.where(~is_hub).select("src", "dst"), parts, "src")
+    hub_links = _checkpoint(links.where(is_hub).select("src", "dst").repartition(parts, "dst"))
+    hubs = _checkpoint(links.where(is_hub).select(F.col("src").alias("node")).distinct())
     visited = _checkpoint(seeds.select("node").distinct().withColumn("hop", F.lit(0)))
     frontier = visited.select("node")
     found = []
     for hop in range(1, max_hops + 1):
-        step = maybe_broadcast(frontier).join(links, F.col("node") == F.col("src"))
-        reached = step.select(F.col("dst").alias("node")).distinct()
+        from_local = maybe_broadcast(frontier).join(local_links, F.col("node") == F.col("src"))
+        hub_frontier = F.broadcast(frontier.join(hubs, "node"))
+        from_hubs = hub_frontier.join(hub_links, F.col("node") == F.col("src"))
+        reached = (
+            from_local.select(F.col("dst").alias("node"))
+            .unionByName(from_hubs.select(F.col("dst").alias("node")))
+            .distinct()
+        )
         new = reached.join(visited.select("node"), "node", "left_anti").withColumn(
             "hop", F.lit(hop)
         )

@@ -129,3 +129,19 @@ def test_clusters_with_hub_split_match_default(spark):
     split = {r.node: r.label for r in connected_components(edges, nodes, hub_degree=3).collect()}
     plain = {r.address: r.cluster for r in jobs.address_clusters(spark, str(data_dir() / "odd")).collect()}
     assert split == plain
+
+
+def test_fund_tracing_with_hub_split_matches_default(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerscope.operators.graph import shortest_hops
+    from ledgerscope.sources import read_scams, read_transactions
+
+    root = str(data_dir() / "sf0.01")
+    tx = read_transactions(spark, root).where("block_timestamp IS NOT NULL AND value > 0 AND to_address IS NOT NULL")
+    edges = tx.select(F.col("from_address").alias("src"), F.col("to_address").alias("dst"))
+    seeds = read_scams(spark, root).select(F.col("address").alias("node"))
+    # A hub degree of 2 sends most senders through the broadcast hub path.
+    split = {(r.node, r.hop) for r in shortest_hops(edges, seeds, 3, hub_degree=2).collect()}
+    plain = {(r.address, r.hop) for r in jobs.scam_fund_tracing(spark, root).collect()}
+    assert split == plain
