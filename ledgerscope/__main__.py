@@ -33,6 +33,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="json", choices=["json", "parquet", "csv"])
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", help="Spark master, for example local[8]")
+    parser.add_argument(
+        "--size-partitions", action="store_true", help="set shuffle partitions from the stored bytes"
+    )
     args = parser.parse_args(argv)
 
     jobs_by_name = available()
@@ -44,9 +47,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs_by_name or not args.root:
         parser.error("give a known job name and a tables root (see 'list')")
 
-    from ledgerscope.session import build_session
+    from ledgerscope.session import build_session, size_shuffle_partitions
 
     spark = build_session(f"ledgerscope-{args.job}", args.master)
+    if args.size_partitions:
+        size_shuffle_partitions(spark, args.root)
     result = jobs_by_name[args.job](spark, args.root)
     if args.output:
         result.write.mode("errorifexists").format(args.format).save(args.output)

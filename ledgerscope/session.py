@@ -12,6 +12,7 @@ is an error, never a silent machine-local fallback.
 
 from __future__ import annotations
 
+import math
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -58,3 +59,27 @@ def output_root(spark: SparkSession) -> str:
     if configured:
         return configured
     return f"{checkpoint_dir(spark).rstrip('/')}/ledgerscope-results"
+
+
+def size_shuffle_partitions(
+    spark: SparkSession,
+    root: str,
+    bytes_per_partition: int = 128 * 1024 * 1024,
+    minimum: int = 8,
+    maximum: int = 200_000,
+) -> int:
+    """Set ``spark.sql.shuffle.partitions`` from the bytes stored under the tables root.
+
+    Compressed columnar bytes understate shuffled bytes, so the default target per partition is
+    conservative; adaptive execution then coalesces small partitions and splits skewed ones.
+    Scan tasks are capped at 256 MB and the adaptive target partition size at 256 MB, sizes an
+    executor sorts and aggregates without heavy spilling. Returns the partition count set.
+    """
+    from ledgerscope.sinks.storage import total_bytes
+
+    stored = total_bytes(spark, root)
+    parts = max(minimum, min(maximum, math.ceil(stored / bytes_per_partition)))
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(256 * 1024 * 1024))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(256 * 1024 * 1024))
+    return parts

@@ -144,3 +144,15 @@ def test_exact_sample_tiny_and_empty_strata(spark):
     assert got == Counter({"one": 1, "many": 3})
     empty = spark.createDataFrame([], "g string, i int")
     assert exact_stratified_sample(empty, ["g"], 0.01, seed=3).count() == 0
+
+
+def test_shuffle_partitions_sized_from_stored_bytes(spark):
+    from ledgerscope.session import size_shuffle_partitions
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        parts = size_shuffle_partitions(spark, str(data_dir() / "sf0.01"), bytes_per_partition=100_000)
+        assert parts > 8 and spark.conf.get("spark.sql.shuffle.partitions") == str(parts)
+        assert size_shuffle_partitions(spark, str(data_dir() / "sf0.01")) == 8
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
