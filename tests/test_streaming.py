@@ -8,6 +8,7 @@ from collections import Counter
 from pathlib import Path
 
 import pandas as pd
+import pytest
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -18,9 +19,9 @@ from tests.compare import assert_same_rows, rows_of
 from tests.conftest import data_dir
 
 
-def _land(table: str, order: str, folder: Path, parts: int) -> list[Path]:
+def _land(table: str, order: str, folder: Path, parts: int, tables: str = "sf0.01") -> list[Path]:
     """Split a table into ``parts`` files in ``order`` order (the test's own arrival replay)."""
-    t = pq.read_table(data_dir() / "sf0.01" / f"{table}.parquet")
+    t = pq.read_table(data_dir() / tables / f"{table}.parquet")
     df = t.to_pandas().sort_values(order, kind="stable")
     chunks = [df.iloc[i * len(df) // parts:(i + 1) * len(df) // parts] for i in range(parts)]
     files = []
@@ -48,13 +49,14 @@ def _run_twice(start, folder, files, *args):
     start(*args).awaitTermination()
 
 
-def test_stream_monthly_activity(spark, scratch_dir):
-    base = scratch_dir / "s_monthly"
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_stream_monthly_activity(spark, scratch_dir, tables):
+    base = scratch_dir / f"s_monthly_{tables}"
     land = base / "landing"
-    files = _land("chain_tx", "load_time", land, 6)
+    files = _land("chain_tx", "load_time", land, 6, tables)
     _run_twice(SJ.start_monthly_activity, land, files, spark, str(land), str(base / "out"), str(base / "ckpt"), 1)
     got = SJ.read_monthly_activity(spark, str(base / "out"))
-    want = jobs.monthly_activity_report(spark, str(data_dir() / "sf0.01"))
+    want = jobs.monthly_activity_report(spark, str(data_dir() / tables))
     assert_same_rows(got, [tuple(r) for r in want.collect()])
 
 
