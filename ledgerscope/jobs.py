@@ -24,6 +24,7 @@ from ledgerscope.plans import reports as R
 from ledgerscope.plans import scams as S
 from ledgerscope.plans import series as SE
 from ledgerscope.session import output_root
+from ledgerscope.sinks import versioned
 from ledgerscope.sinks.results import new_run_id, result_folder, write_pair_document
 from ledgerscope.sources import (
     configure_object_store,
@@ -281,8 +282,15 @@ def parse_scam_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every rejected raw export line with the first reason it fails."""
-    return L.quarantine_bad_lines(read_export_lines(spark, root))
+    """Every rejected raw export line with the first reason it fails, kept in its own table.
+
+    The rejected lines are written (partitioned by batch) under a fresh folder of the output
+    root for review, and returned as read back from that table.
+    """
+    bad = L.quarantine_bad_lines(read_export_lines(spark, root))
+    folder = f"{output_root(spark).rstrip('/')}/quarantine/{new_run_id()}-{uuid.uuid4().hex[:8]}"
+    versioned.write_partitioned_once(bad, folder, "batch_id")
+    return spark.read.schema(bad.schema).parquet(folder).select(*bad.columns)
 
 
 def merge_transaction_batch(spark: SparkSession, root: str) -> DataFrame:
