@@ -169,3 +169,104 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     """Every rejected line, with the first reason it fails, for review."""
     bad = classify_lines(lines).where(F.col("reason").isNotNull())
     return bad.select("line_id", "source", "batch_id", "line_no", "reason", "line")
+
+
+# DuckDB statements of each parser's result over ``export_lines``, used by the tests. Lists are
+# 1-based in DuckDB, so field i of a line is f[i + 1].
+
+_WS = "' \\t\\n\\r\\f\\v'"
+_INT_RE = r"\s*[+-]?[0-9]+\s*"
+_EXP_RE = r"\s*([+-]?)([0-9]*)(?:\.([0-9]*))?[eE]([+-]?[0-9]+)\s*"
+
+
+def _duck_int(x: str) -> str:
+    return f"(CASE WHEN regexp_full_match({x}, '{_INT_RE}') THEN TRY_CAST(trim({x}, {_WS}) AS BIGINT) END)"
+
+
+def _duck_amount(x: str) -> str:
+    whole = f"regexp_extract({x}, '^{_EXP_RE}$', 2)"
+    frac = f"regexp_extract({x}, '^{_EXP_RE}$', 3)"
+    exp = f"TRY_CAST(regexp_extract({x}, '^{_EXP_RE}$', 4) AS INTEGER)"
+    frac_digits = f"length(regexp_replace({frac}, '0+$', ''))"
+    whole_zeros = f"(length({whole}) - length(regexp_replace({whole}, '0+$', '')))"
+    is_whole = (
+        f"({frac_digits} <= {exp} OR ({frac_digits} = 0 AND "
+        f"({whole_zeros} >= -{exp} OR regexp_full_match({whole}, '0*'))))"
+    )
+    return (
+        f"(CASE WHEN regexp_full_match({x}, '{_INT_RE}') THEN TRY_CAST(trim({x}, {_WS}) AS DECIMAL(38,0)) "
+        f"WHEN regexp_full_match({x}, '{_EXP_RE}') AND length({whole}) + length({frac}) > 0 "
+        f"AND abs({exp}) <= 100 AND {is_whole} THEN TRY_CAST(trim({x}, {_WS}) AS DECIMAL(38,0)) END)"
+    )
+
+
+def _duck_reason() -> str:
+    bad_amount = f"({_duck_int('f[9]')} IS NULL OR {_duck_amount('f[8]')} IS NULL OR {_duck_amount('f[10]')} IS NULL)"
+    return (
+        "CASE WHEN source NOT IN ('transactions', 'blocks', 'contracts', 'scams') THEN 'unknown_source' "
+        "WHEN len(f) <> CASE source WHEN 'transactions' THEN 15 WHEN 'blocks' THEN 19 "
+        "WHEN 'contracts' THEN 6 ELSE 8 END THEN 'field_count' "
+        f"WHEN source = 'transactions' AND {_duck_int('f[12]')} IS NULL THEN 'bad_time' "
+        f"WHEN source = 'blocks' AND {_duck_int('f[13]')} IS NULL THEN 'bad_size' "
+        f"WHEN source = 'transactions' AND {bad_amount} THEN 'bad_amount' END"
+    )
+
+
+_DUCK_LINES = f"(SELECT *, string_split(line, ',') AS f FROM export_lines) l"
+_DUCK_CLASSIFIED = f"(SELECT *, {_duck_reason()} AS reason FROM {_DUCK_LINES}) c"
+
+
+def _duck_typed(kinds: str) -> str:
+    cols = []
+    for i, (name, kind) in enumerate(kinds):
+        x = f"f[{i + 1}]"
+        if kind == "s":
+            cols.append(f"NULLIF({x}, '') AS {name}")
+        elif kind == "i":
+            cols.append(f"{_duck_int(x)} AS {name}")
+        else:
+            cols.append(f"{_duck_amount(x)} AS {name}")
+    return ", ".join(cols)
+
+
+_TX_KINDS = [
+    ("hash", "s"), ("nonce", "i"), ("block_hash", "s"), ("block_number", "i"), ("transaction_index", "i"),
+    ("from_address", "s"), ("to_address", "s"), ("value", "a"), ("gas", "i"), ("gas_price", "a"),
+    ("input", "s"), ("block_timestamp", "i"), ("max_fee_per_gas", "i"), ("max_priority_fee_per_gas", "i"),
+    ("transaction_type", "i"),
+]
+_BLOCK_KINDS = [
+    ("number", "i"), ("hash", "s"), ("parent_hash", "s"), ("nonce", "s"), ("sha3_uncles", "s"),
+    ("logs_bloom", "s"), ("transactions_root", "s"), ("state_root", "s"), ("receipts_root", "s"),
+    ("miner", "s"), ("difficulty", "a"), ("total_difficulty", "a"), ("size", "i"), ("extra_data", "s"),
+    ("gas_limit", "i"), ("gas_used", "i"), ("timestamp", "i"), ("transaction_count", "i"),
+    ("base_fee_per_gas", "i"),
+]
+_SCAM_KINDS = [
+    ("id", "i"), ("name", "s"), ("url", "s"), ("coin", "s"), ("category", "s"), ("subcategory", "s"),
+    ("address", "s"), ("status", "s"),
+]
+
+PARSE_TRANSACTION_LINES_SQL = (
+    f"SELECT line_id, batch_id, {_duck_typed(_TX_KINDS)} FROM {_DUCK_CLASSIFIED} "
+    "WHERE source = 'transactions' AND reason IS NULL"
+)
+PARSE_BLOCK_LINES_SQL = (
+    f"SELECT line_id, batch_id, {_duck_typed(_BLOCK_KINDS)} FROM {_DUCK_CLASSIFIED} "
+    "WHERE source = 'blocks' AND reason IS NULL"
+)
+PARSE_SCAM_LINES_SQL = (
+    f"SELECT line_id, batch_id, {_duck_typed(_SCAM_KINDS)} FROM {_DUCK_CLASSIFIED} "
+    "WHERE source = 'scams' AND reason IS NULL"
+)
+PARSE_CONTRACT_LINES_SQL = (
+    "SELECT line_id, batch_id, f[1] AS address, f[2] AS bytecode, "
+    "CASE WHEN f[3] <> '' THEN [f[3]] END AS function_sighashes, "
+    "CASE f[4] WHEN 'true' THEN true WHEN 'false' THEN false END AS is_erc20, "
+    "CASE f[5] WHEN 'true' THEN true WHEN 'false' THEN false END AS is_erc721, "
+    f"{_duck_int('f[6]')} AS block_number "
+    f"FROM {_DUCK_CLASSIFIED} WHERE source = 'contracts' AND reason IS NULL"
+)
+QUARANTINE_BAD_LINES_SQL = (
+    f"SELECT line_id, source, batch_id, line_no, reason, line FROM {_DUCK_CLASSIFIED} WHERE reason IS NOT NULL"
+)

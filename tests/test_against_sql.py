@@ -14,6 +14,7 @@ from ledgerscope.plans import monthly as MO
 from ledgerscope.plans import reports as R
 from ledgerscope.plans import scams as S
 from ledgerscope.plans import series as SE
+from ledgerscope.sources import lines as LN
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 
@@ -73,6 +74,11 @@ CASES = [
     (jobs.miner_concentration, M.MINER_CONCENTRATION_SQL),
     (jobs.contract_call_share, MO.CONTRACT_CALL_SHARE_SQL),
     (jobs.scam_exposure_by_sender, S.SCAM_EXPOSURE_BY_SENDER_SQL),
+    (jobs.parse_transaction_lines, LN.PARSE_TRANSACTION_LINES_SQL),
+    (jobs.parse_block_lines, LN.PARSE_BLOCK_LINES_SQL),
+    (jobs.parse_contract_lines, LN.PARSE_CONTRACT_LINES_SQL),
+    (jobs.parse_scam_lines, LN.PARSE_SCAM_LINES_SQL),
+    (jobs.quarantine_bad_lines, LN.QUARANTINE_BAD_LINES_SQL),
 ]
 
 

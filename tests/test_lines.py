@@ -98,3 +98,23 @@ def test_table_lines(spark, tables):
     pdf = pd.read_parquet(data_dir() / tables / "export_lines.parquet")
     items = list(zip(pdf.line_id, zip(pdf.source, pdf.line)))
     _check(spark, df, items)
+
+
+def test_duckdb_statements_on_odd_lines(spark):
+    import duckdb
+
+    from tests.compare import assert_same_rows
+
+    df = _lines_frame(spark, ODD_LINES)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.register("lines_df", df.toPandas())
+    con.execute("CREATE TABLE export_lines AS SELECT * FROM lines_df")
+    for sql, fn in (
+        (L.PARSE_TRANSACTION_LINES_SQL, L.parse_transaction_lines),
+        (L.PARSE_BLOCK_LINES_SQL, L.parse_block_lines),
+        (L.PARSE_CONTRACT_LINES_SQL, L.parse_contract_lines),
+        (L.PARSE_SCAM_LINES_SQL, L.parse_scam_lines),
+        (L.QUARANTINE_BAD_LINES_SQL, L.quarantine_bad_lines),
+    ):
+        assert_same_rows(fn(df), con.execute(sql).fetchall())
