@@ -158,3 +158,33 @@ SELECT * EXCLUDE (rn) FROM (
   FROM chain_tx) t
 WHERE rn = 1
 """
+
+
+def _merge_sql(source: str, table: str, keys: list[str], extra_filter: str, with_load_time: bool) -> str:
+    from ledgerscope.sources import lines as LN
+
+    parsed = {
+        "transactions": LN.PARSE_TRANSACTION_LINES_SQL,
+        "blocks": LN.PARSE_BLOCK_LINES_SQL,
+        "contracts": LN.PARSE_CONTRACT_LINES_SQL,
+        "scams": LN.PARSE_SCAM_LINES_SQL,
+    }[source]
+    columns = [c for c in schemas.TABLES[table].fieldNames() if c != "load_time"]
+    key_ok = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    key_tuple = ", ".join(keys)
+    load = ", arrived_at AS load_time" if with_load_time else ""
+    return f"""
+WITH p AS (SELECT q.*, e.arrived_at FROM ({parsed}) q JOIN export_lines e USING (line_id)
+           WHERE {key_ok}{extra_filter}),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key_tuple} ORDER BY arrived_at DESC, line_id DESC) AS rn
+                     FROM p) t WHERE rn = 1)
+SELECT s.* FROM {table} s WHERE NOT EXISTS (SELECT 1 FROM w WHERE {' AND '.join(f'w.{k} = s.{k}' for k in keys)})
+UNION ALL
+SELECT {', '.join(columns)}{load} FROM w
+"""
+
+
+MERGE_TRANSACTION_BATCH_SQL = _merge_sql("transactions", "chain_tx", ["hash"], "", True)
+MERGE_BLOCK_BATCH_SQL = _merge_sql("blocks", "chain_blocks", ["number"], "", True)
+MERGE_CONTRACT_BATCH_SQL = _merge_sql("contracts", "chain_contracts", ["address"], " AND block_number IS NOT NULL", False)
+MERGE_SCAM_BATCH_SQL = _merge_sql("scams", "scam_reports", ["id", "address"], "", False)

@@ -79,6 +79,10 @@ CASES = [
     (jobs.parse_contract_lines, LN.PARSE_CONTRACT_LINES_SQL),
     (jobs.parse_scam_lines, LN.PARSE_SCAM_LINES_SQL),
     (jobs.quarantine_bad_lines, LN.QUARANTINE_BAD_LINES_SQL),
+    (jobs.merge_transaction_batch, I.MERGE_TRANSACTION_BATCH_SQL),
+    (jobs.merge_block_batch, I.MERGE_BLOCK_BATCH_SQL),
+    (jobs.merge_contract_batch, I.MERGE_CONTRACT_BATCH_SQL),
+    (jobs.merge_scam_batch, I.MERGE_SCAM_BATCH_SQL),
 ]
 
 
