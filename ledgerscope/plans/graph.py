@@ -51,3 +51,33 @@ def address_rank(tx: DataFrame, damping: float = 0.85) -> DataFrame:
     )
     ranks = G.pagerank(weighted, _vertices(tx), damping=damping)
     return ranks.select(F.col("node").alias("address"), "rank")
+
+
+# DuckDB statements of the exact results over the raw tables, used by the tests (recursive
+# queries that enumerate reachable pairs: fine for test tables, not a plan for large graphs).
+
+SCAM_FUND_TRACING_SQL = """
+WITH RECURSIVE edges AS (
+  SELECT DISTINCT from_address AS s, to_address AS d FROM chain_tx
+  WHERE block_timestamp IS NOT NULL AND value > 0 AND to_address IS NOT NULL),
+seeds AS (SELECT DISTINCT address AS n FROM scam_reports WHERE address IS NOT NULL),
+r(n, h) AS (
+  SELECT n, 0 FROM seeds
+  UNION
+  SELECT e.d, r.h + 1 FROM r JOIN edges e ON r.n = e.s WHERE r.h < 3)
+SELECT n AS address, CAST(min(h) AS INTEGER) AS hop FROM r GROUP BY n HAVING min(h) > 0
+"""
+
+ADDRESS_CLUSTERS_SQL = """
+WITH RECURSIVE v AS (
+  SELECT * FROM chain_tx WHERE block_timestamp IS NOT NULL),
+e AS (
+  SELECT from_address AS a, to_address AS b FROM v WHERE to_address IS NOT NULL
+  UNION SELECT to_address, from_address FROM v WHERE to_address IS NOT NULL),
+nodes AS (SELECT from_address AS n FROM v UNION SELECT to_address FROM v WHERE to_address IS NOT NULL),
+r(n, m) AS (
+  SELECT n, n FROM nodes
+  UNION
+  SELECT e.b, r.m FROM r JOIN e ON r.n = e.a)
+SELECT n AS address, min(m) AS cluster FROM r GROUP BY n
+"""

@@ -7,6 +7,7 @@ import pytest
 from ledgerscope import jobs
 from ledgerscope.plans import addresses as A
 from ledgerscope.plans import contracts as C
+from ledgerscope.plans import graph as GR
 from ledgerscope.plans import ingest as I
 from ledgerscope.plans import miners as M
 from ledgerscope.plans import models as MD
@@ -83,6 +84,8 @@ CASES = [
     (jobs.merge_block_batch, I.MERGE_BLOCK_BATCH_SQL),
     (jobs.merge_contract_batch, I.MERGE_CONTRACT_BATCH_SQL),
     (jobs.merge_scam_batch, I.MERGE_SCAM_BATCH_SQL),
+    (jobs.scam_fund_tracing, GR.SCAM_FUND_TRACING_SQL),
+    (jobs.address_clusters, GR.ADDRESS_CLUSTERS_SQL),
 ]
 
 
