@@ -26,6 +26,13 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _placement(spark, rows: int, rows_per_part: int = 200_000) -> int:
+    """Partitions for an edge list of ``rows`` rows: about ``rows_per_part`` each, at most the
+    session's shuffle partitions (so small graphs do not run hundreds of near-empty tasks)."""
+    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(2, min(limit, -(-rows // rows_per_part)))
+
+
 def _checkpoint_placed(df: DataFrame, parts: int, column: str) -> DataFrame:
     """Hash-partition ``df`` by ``column`` and checkpoint it, keeping that partitioning known.
 
@@ -57,28 +64,29 @@ def shortest_hops(
     spread by destination and meet a broadcast of the hubs present in the frontier.
     """
     spark = seeds.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = edges.select("src", "dst").distinct()
     degree = distinct.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
     links = _checkpoint(distinct.join(degree, "src"))
+    total = links.count()
+    parts = _placement(spark, total)
     if hub_degree is None:
-        hub_degree = max(1000, links.count() // parts)
+        hub_degree = max(1000, total // parts)
     is_hub = F.col("degree") > hub_degree
     local_links = _checkpoint_placed(links.where(~is_hub).select("src", "dst"), parts, "src")
     hub_links = _checkpoint(links.where(is_hub).select("src", "dst").repartition(parts, "dst"))
     hubs = _checkpoint(links.where(is_hub).select(F.col("src").alias("node")).distinct())
+    has_hubs = hubs.limit(1).count() > 0
     visited = _checkpoint(seeds.select("node").distinct().withColumn("hop", F.lit(0)))
     frontier = visited.select("node")
     found = []
     for hop in range(1, max_hops + 1):
         from_local = maybe_broadcast(frontier).join(local_links, F.col("node") == F.col("src"))
-        hub_frontier = F.broadcast(frontier.join(hubs, "node"))
-        from_hubs = hub_frontier.join(hub_links, F.col("node") == F.col("src"))
-        reached = (
-            from_local.select(F.col("dst").alias("node"))
-            .unionByName(from_hubs.select(F.col("dst").alias("node")))
-            .distinct()
-        )
+        reached = from_local.select(F.col("dst").alias("node"))
+        if has_hubs:
+            hub_frontier = F.broadcast(frontier.join(hubs, "node"))
+            from_hubs = hub_frontier.join(hub_links, F.col("node") == F.col("src"))
+            reached = reached.unionByName(from_hubs.select(F.col("dst").alias("node")))
+        reached = reached.distinct()
         new = reached.join(visited.select("node"), "node", "left_anti").withColumn(
             "hop", F.lit(hop)
         )
@@ -110,7 +118,6 @@ def connected_components(
     them, so their labels are always a small broadcast) are spread by the other end instead.
     """
     spark = vertices.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pairs = edges.where(F.col("a") != F.col("b")).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     ).distinct()
@@ -119,23 +126,24 @@ def connected_components(
     )
     degree = sym.groupBy("dst").agg(F.count(F.lit(1)).alias("degree"))
     sym = _checkpoint(sym.join(degree, "dst"))
+    total = sym.count()
+    parts = _placement(spark, total)
     if hub_degree is None:
-        hub_degree = max(1000, sym.count() // parts)
+        hub_degree = max(1000, total // parts)
     is_hub = F.col("degree") > hub_degree
     local_links = _checkpoint_placed(sym.where(~is_hub).select("src", "dst"), parts, "dst")
     hub_links = _checkpoint(sym.where(is_hub).select("src", "dst").repartition(parts, "src"))
     hubs = _checkpoint(sym.where(is_hub).select("dst").distinct())
+    has_hubs = hubs.limit(1).count() > 0
     labels = _checkpoint(
         vertices.select("node").distinct().withColumn("label", F.col("node"))
     )
     for _ in range(max_rounds):
         neighbour_labels = labels.select(F.col("node").alias("dst"), "label")
-        hub_labels = F.broadcast(neighbour_labels.join(hubs, "dst"))
-        offered = (
-            local_links.join(neighbour_labels, "dst")
-            .select("src", "label")
-            .unionByName(hub_links.join(hub_labels, "dst").select("src", "label"))
-        )
+        offered = local_links.join(neighbour_labels, "dst").select("src", "label")
+        if has_hubs:
+            hub_labels = F.broadcast(neighbour_labels.join(hubs, "dst"))
+            offered = offered.unionByName(hub_links.join(hub_labels, "dst").select("src", "label"))
         neighbour_min = offered.groupBy("src").agg(F.min("label").alias("nlabel"))
         stepped = labels.join(neighbour_min, F.col("node") == F.col("src"), "left").select(
             "node",
@@ -178,13 +186,12 @@ def pagerank(
 
     The edge list is placed once: edges of ordinary sources are hash-partitioned by source and
     checkpointed, so each iteration shuffles only the per-vertex ranks to meet them. Hub sources
-    (out-degree above ``hub_degree``, by default edges / shuffle partitions) would put a large
+    (out-degree above ``hub_degree``, by default edges / placement partitions) would put a large
     share of the edges in one task; their edges are spread by destination instead and meet a
     broadcast of the hubs' ranks. There are at most ``edges / hub_degree`` hubs, a bound that
     holds by construction, so that broadcast is always small.
     """
     spark = vertices.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n = vertices.select("node").distinct().count()
     out_weight = weighted_edges.groupBy("src").agg(
         F.sum("w").alias("out_w"), F.count(F.lit(1)).alias("degree")
@@ -194,12 +201,15 @@ def pagerank(
             "src", "dst", (F.col("w") / F.col("out_w")).alias("p"), "degree"
         )
     )
+    total = edges.count()
+    parts = _placement(spark, total)
     if hub_degree is None:
-        hub_degree = max(1000, edges.count() // parts)
+        hub_degree = max(1000, total // parts)
     is_hub = F.col("degree") > hub_degree
     local_links = _checkpoint_placed(edges.where(~is_hub).select("src", "dst", "p"), parts, "src")
     hub_links = _checkpoint(edges.where(is_hub).select("src", "dst", "p").repartition(parts, "dst"))
     hubs = _checkpoint(edges.where(is_hub).select("src").distinct())
+    has_hubs = hubs.limit(1).count() > 0
     senders = out_weight.select(F.col("src").alias("node"), F.lit(False).alias("dangling"))
     ranks = _checkpoint(
         vertices.select("node")
@@ -213,11 +223,13 @@ def pagerank(
         s = dangling_mass.scalar()
         source_ranks = ranks.select(F.col("node").alias("src"), "rank")
         local = local_links.join(source_ranks, "src")
-        hub_ranks = F.broadcast(source_ranks.join(hubs, "src"))
-        spread = hub_links.join(hub_ranks, "src")
-        contributions = local.select("dst", (F.col("rank") * F.col("p")).alias("c")).unionByName(
-            spread.select("dst", (F.col("rank") * F.col("p")).alias("c"))
-        )
+        contributions = local.select("dst", (F.col("rank") * F.col("p")).alias("c"))
+        if has_hubs:
+            hub_ranks = F.broadcast(source_ranks.join(hubs, "src"))
+            spread = hub_links.join(hub_ranks, "src")
+            contributions = contributions.unionByName(
+                spread.select("dst", (F.col("rank") * F.col("p")).alias("c"))
+            )
         incoming = contributions.groupBy("dst").agg(F.sum("c").alias("c"))
         new = ranks.join(incoming, F.col("node") == F.col("dst"), "left").select(
             "node",
