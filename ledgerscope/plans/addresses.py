@@ -39,41 +39,34 @@ def top_senders(tx: DataFrame, k: int = 10) -> DataFrame:
 def address_activity(tx: DataFrame) -> DataFrame:
     """Per address: sent and received counts and exact values, first and last activity.
 
-    Each valid row is unfolded into a 'sent' side and, when it has a receiver, a 'received'
-    side (a transfer to oneself counts on both), then one aggregation by address folds both;
-    hot addresses are reduced map-side by the partial aggregation.
+    One partial aggregation by sender and one by receiver (hot addresses collapse map-side in
+    each), then a full outer join of the two per-address results, which are already partitioned
+    by address; a transfer to oneself counts on both sides. Counts and values are 0 for the side
+    an address never took.
     """
-    v = _valid(tx).select("from_address", "to_address", "value", "block_timestamp")
-    zero = F.lit(0).cast("decimal(38,0)")
-    sides = F.explode(
-        F.array(
-            F.struct(
-                F.col("from_address").alias("address"),
-                F.lit(1).alias("sent"),
-                F.col("value").alias("sent_value"),
-                F.lit(0).alias("received"),
-                zero.alias("received_value"),
-            ),
-            F.when(
-                F.col("to_address").isNotNull(),
-                F.struct(
-                    F.col("to_address").alias("address"),
-                    F.lit(0).alias("sent"),
-                    zero.alias("sent_value"),
-                    F.lit(1).alias("received"),
-                    F.col("value").alias("received_value"),
-                ),
-            ),
-        )
+    v = _valid(tx)
+    sent = v.groupBy(F.col("from_address").alias("address")).agg(
+        F.count(F.lit(1)).alias("sent_count"),
+        F.sum("value").alias("sent_value"),
+        F.min("block_timestamp").alias("_first_sent"),
+        F.max("block_timestamp").alias("_last_sent"),
     )
-    unfolded = v.select(sides.alias("s"), "block_timestamp").where(F.col("s").isNotNull())
-    return unfolded.groupBy(F.col("s.address").alias("address")).agg(
-        F.sum("s.sent").cast("long").alias("sent_count"),
-        F.sum("s.sent_value").alias("sent_value"),
-        F.sum("s.received").cast("long").alias("received_count"),
-        F.sum("s.received_value").alias("received_value"),
-        F.min("block_timestamp").alias("first_seen"),
-        F.max("block_timestamp").alias("last_seen"),
+    received = v.where(F.col("to_address").isNotNull()).groupBy(F.col("to_address").alias("address")).agg(
+        F.count(F.lit(1)).alias("received_count"),
+        F.sum("value").alias("received_value"),
+        F.min("block_timestamp").alias("_first_received"),
+        F.max("block_timestamp").alias("_last_received"),
+    )
+    both = sent.join(received, "address", "full")
+    zero = F.lit(0).cast("decimal(38,0)")
+    return both.select(
+        "address",
+        F.coalesce("sent_count", F.lit(0).cast("long")).alias("sent_count"),
+        F.coalesce("sent_value", zero).alias("sent_value"),
+        F.coalesce("received_count", F.lit(0).cast("long")).alias("received_count"),
+        F.coalesce("received_value", zero).alias("received_value"),
+        F.least("_first_sent", "_first_received").alias("first_seen"),
+        F.greatest("_last_sent", "_last_received").alias("last_seen"),
     )
 
 
