@@ -13,28 +13,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.functions import amount_to_double, month_label, month_start_of
+from ledgerscope.operators import joins
 from ledgerscope.operators.joins import combine_partials, match_partials, maybe_broadcast
 from ledgerscope.operators.topk import top_k, top_k_per_group
 from ledgerscope.operators.validity import valid_transactions
 
 
-def _receiver_totals(tx: DataFrame) -> DataFrame:
-    """Exact value and count received per non-null receiver (partial aggregation map-side)."""
-    v = tx.where(F.col("block_timestamp").isNotNull() & F.col("to_address").isNotNull())
-    return v.groupBy("to_address").agg(
+def contract_value_totals(tx: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Exact value and count received by every contract row that was paid at least once.
+
+    Under the broadcast bound the contract addresses filter the transactions map-side first (a
+    broadcast semi join), so only payments to contracts are aggregated and shuffled. Beyond it,
+    receivers are reduced to one total each (partial aggregation collapses hot receivers) before
+    a shuffle join with the contract rows. Either way each contract row gets its address's total,
+    so an address listed twice yields two rows.
+    """
+    rows = contracts.select(F.col("address").alias("_c")).where(F.col("_c").isNotNull())
+    paid = tx.where(F.col("block_timestamp").isNotNull() & F.col("to_address").isNotNull())
+    if joins.is_bounded(rows, joins.DEFAULT_BROADCAST_ROWS):
+        rows = F.broadcast(rows)
+        paid = paid.join(rows, F.col("to_address") == F.col("_c"), "left_semi")
+    totals = paid.groupBy("to_address").agg(
         F.sum("value").alias("total"), F.count(F.lit(1)).alias("tx_count")
     )
-
-
-def _contract_rows(contracts: DataFrame) -> DataFrame:
-    return maybe_broadcast(contracts.select("address").where(F.col("address").isNotNull()))
-
-
-def contract_value_totals(tx: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Exact value and count received by every contract row that was paid at least once."""
-    totals = _receiver_totals(tx)
-    joined = totals.join(_contract_rows(contracts), F.col("to_address") == F.col("address"))
-    return joined.select("address", F.col("total").alias("total_value"), "tx_count")
+    joined = totals.join(rows, F.col("to_address") == F.col("_c"))
+    return joined.select(F.col("_c").alias("address"), F.col("total").alias("total_value"), "tx_count")
 
 
 def top_contracts(tx: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
