@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.stored import numbered, stored
-from ledgerscope.llm.words import NOT_LETTERS, hash_words
+from ledgerscope.llm.words import NOT_LETTERS, hash_words, shingles
 
 _BLOCK = 64
 
@@ -152,7 +152,10 @@ def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words, bounds = hash_words(batch["text"], NOT_LETTERS)
         lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(words.view(np.int64), pa.int64()))
-        yield pa.record_batch([batch["id"], batch["toxic"], lists], ["id", "toxic", "words"])
+        # Near copies mostly share their smallest run of three words, and others hardly ever do.
+        runs = [shingles(words[a:b], 3) for a, b in zip(bounds, bounds[1:])]
+        content = pa.array([r[:1].view(np.int64)[0] if len(r) else 0 for r in runs], pa.int64())
+        yield pa.record_batch([batch["id"], batch["toxic"], lists, content], ["id", "toxic", "words", "content"])
 
 
 def learn_toxicity(
@@ -169,16 +172,16 @@ def learn_toxicity(
     """The scorer's memory, from at most ``max_examples`` labelled texts.
 
     Of the rows of ``labels`` with a label and an id for which ``learn_from`` holds, those with the
-    smallest hash of the id are taken; equal texts count once. Terms are words whose share among
-    toxic and clean examples differs beyond chance, the ``max_terms`` clearest ones at most.
+    smallest hash of the id are taken; copies of a text count once. Terms are words that mostly toxic
+    examples have, and beyond chance: the ``max_terms`` clearest ones at most.
     Without examples of both kinds there are no terms and every text gets the share of toxic ones.
     """
     usable = labels.where(F.col(label_column).isin(0, 1) & F.col(id_column).isNotNull() & learn_from)
     chosen = usable.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic"))
     chosen = chosen.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(max_examples)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    texts = texts.join(F.broadcast(stored(chosen)), "id").mapInArrow(_words_of, "id long, toxic int, words array<long>")
-    examples = stored(texts.groupBy(F.xxhash64("words").alias("content")).agg(F.min_by(F.struct("id", "toxic", "words"), "id").alias("e")).select("e.*"))
+    texts = texts.join(F.broadcast(stored(chosen)), "id").mapInArrow(_words_of, "id long, toxic int, words array<long>, content long")
+    examples = stored(texts.groupBy("content", "toxic").agg(F.min_by(F.struct("id", "words"), "id").alias("e")).select("e.id", "toxic", "e.words"))
 
     n = {r["toxic"]: r["n"] for r in examples.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     bad, good = n.get(1, 0), n.get(0, 0)
@@ -187,7 +190,7 @@ def learn_toxicity(
     share = (F.col("b") + F.col("g")) / F.lit(max(1, bad + good))
     spread = F.sqrt(share * (1 - share) * (1 / max(1, bad) + 1 / max(1, good)))
     clear = F.abs(F.col("b") / max(1, bad) - F.col("g") / max(1, good)) / F.nullif(spread, F.lit(0.0))
-    terms = terms.withColumn("clear", clear).where("clear > 6 AND b + g >= 5").orderBy(F.desc("clear"), "word").limit(max_terms)
+    terms = terms.withColumn("clear", clear).where("clear > 6 AND b >= 5 AND b > g").orderBy(F.desc("clear"), "word").limit(max_terms)
     words = [r["word"] for r in terms.select("word").collect()] if bad and good else []
     known = F.filter("words", lambda w: w.isin(words)) if len(words) < 50 else F.array_intersect("words", F.lit(words))
     few = examples.select("id", "toxic", known.alias("words")).orderBy("id").toArrow()
