@@ -8,13 +8,27 @@ from pyspark.sql import functions as F
 from ledgerscope.session import checkpoint_dir
 
 
+#: Spark's setting to delete a query's shuffle files when the query ends.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once to the session's shared checkpoint folder and read from there.
 
-    Later steps then neither repeat the work nor depend on the executors that did it.
+    Later steps then neither repeat the work nor depend on the executors that did it, so the
+    shuffle files that led to the result are deleted at once.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    before = spark.conf.get(_CLEAN_UP, None)
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)  # a new plan takes up the setting
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEAN_UP)
+        else:
+            spark.conf.set(_CLEAN_UP, before)
 
 
 def numbered(df: DataFrame, column: str = "row_no") -> DataFrame:
