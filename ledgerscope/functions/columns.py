@@ -117,7 +117,7 @@ def whole_amount_value(text: Column | str) -> Column:
     )
     has_digits = (F.length(whole) + F.length(frac)) > 0
     exponent_form = F.when(
-        t.rlike(EXPONENT_TEXT) & has_digits & is_whole & (F.abs(exp) <= 100),
+        t.rlike(EXPONENT_TEXT) & has_digits & is_whole,
         trimmed.try_cast(AMOUNT),
     )
     return F.coalesce(integer, exponent_form)

@@ -202,6 +202,16 @@ def scam_category_totals(spark: SparkSession, root: str) -> DataFrame:
     return S.scam_category_totals(read_transactions(spark, root), read_scams(spark, root))
 
 
+def scam_category_normalised(spark: SparkSession, root: str) -> DataFrame:
+    """Scam totals per category as spelled, next to those of the tidied category."""
+    return S.scam_category_normalised(read_transactions(spark, root), read_scams(spark, root))
+
+
+def exchange_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly value into and out of the busiest addresses."""
+    return A.exchange_flows(read_transactions(spark, root), read_contracts(spark, root))
+
+
 def scam_status_totals(spark: SparkSession, root: str) -> DataFrame:
     """Exact value, count and reports paid per report status."""
     return S.scam_status_totals(read_transactions(spark, root), read_scams(spark, root))
@@ -335,8 +345,6 @@ def dedupe_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 def load_ledger_tables(spark: SparkSession, root: str) -> DataFrame:
     """Rows read and rows usable per ledger table under one storage root."""
-    if root.startswith("s3a://"):
-        configure_object_store(spark)
     return I.ledger_table_counts(load_dataset(spark, root))
 
 

@@ -27,10 +27,14 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 
 
 def _placement(spark, rows: int, rows_per_part: int = 200_000) -> int:
-    """Partitions for an edge list of ``rows`` rows: about ``rows_per_part`` each, at most the
-    session's shuffle partitions (so small graphs do not run hundreds of near-empty tasks)."""
-    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(2, min(limit, -(-rows // rows_per_part)))
+    """Partitions for an edge list of ``rows`` rows: about ``rows_per_part`` each."""
+    return max(2, -(-rows // rows_per_part))
+
+
+def _hubs(edges: DataFrame, column: str, hub_degree: int) -> DataFrame:
+    """Vertices with more than ``hub_degree`` edges: at most edges / hub_degree, so few by design."""
+    degree = edges.groupBy(column).agg(F.count(F.lit(1)).alias("degree"))
+    return _checkpoint(degree.where(F.col("degree") > hub_degree).select(column))
 
 
 def _checkpoint_placed(df: DataFrame, parts: int, column: str) -> DataFrame:
@@ -64,17 +68,15 @@ def shortest_hops(
     spread by destination and meet a broadcast of the hubs present in the frontier.
     """
     spark = seeds.sparkSession
-    distinct = edges.select("src", "dst").distinct()
-    degree = distinct.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
-    links = _checkpoint(distinct.join(degree, "src"))
+    links = _checkpoint(edges.select("src", "dst").distinct())
     total = links.count()
     parts = _placement(spark, total)
     if hub_degree is None:
         hub_degree = max(1000, total // parts)
-    is_hub = F.col("degree") > hub_degree
-    local_links = _checkpoint_placed(links.where(~is_hub).select("src", "dst"), parts, "src")
-    hub_links = _checkpoint(links.where(is_hub).select("src", "dst").repartition(parts, "dst"))
-    hubs = _checkpoint(links.where(is_hub).select(F.col("src").alias("node")).distinct())
+    hubs = _hubs(links, "src", hub_degree)
+    local_links = _checkpoint_placed(links.join(F.broadcast(hubs), "src", "left_anti"), parts, "src")
+    hub_links = _checkpoint(links.join(F.broadcast(hubs), "src", "left_semi").repartition(parts, "dst"))
+    hubs = hubs.withColumnRenamed("src", "node")
     has_hubs = hubs.limit(1).count() > 0
     visited = _checkpoint(seeds.select("node").distinct().withColumn("hop", F.lit(0)))
     frontier = visited.select("node")
@@ -124,16 +126,14 @@ def connected_components(
     sym = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     )
-    degree = sym.groupBy("dst").agg(F.count(F.lit(1)).alias("degree"))
-    sym = _checkpoint(sym.join(degree, "dst"))
+    sym = _checkpoint(sym)
     total = sym.count()
     parts = _placement(spark, total)
     if hub_degree is None:
         hub_degree = max(1000, total // parts)
-    is_hub = F.col("degree") > hub_degree
-    local_links = _checkpoint_placed(sym.where(~is_hub).select("src", "dst"), parts, "dst")
-    hub_links = _checkpoint(sym.where(is_hub).select("src", "dst").repartition(parts, "src"))
-    hubs = _checkpoint(sym.where(is_hub).select("dst").distinct())
+    hubs = _hubs(sym, "dst", hub_degree)
+    local_links = _checkpoint_placed(sym.join(F.broadcast(hubs), "dst", "left_anti"), parts, "dst")
+    hub_links = _checkpoint(sym.join(F.broadcast(hubs), "dst", "left_semi").repartition(parts, "src"))
     has_hubs = hubs.limit(1).count() > 0
     labels = _checkpoint(
         vertices.select("node").distinct().withColumn("label", F.col("node"))
@@ -193,53 +193,48 @@ def pagerank(
     """
     spark = vertices.sparkSession
     n = vertices.select("node").distinct().count()
-    out_weight = weighted_edges.groupBy("src").agg(
-        F.sum("w").alias("out_w"), F.count(F.lit(1)).alias("degree")
-    )
-    edges = _checkpoint(
-        weighted_edges.join(out_weight, "src").select(
-            "src", "dst", (F.col("w") / F.col("out_w")).alias("p"), "degree"
-        )
-    )
+    edges = _checkpoint(weighted_edges.select("src", "dst", "w"))
+    out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     total = edges.count()
     parts = _placement(spark, total)
     if hub_degree is None:
         hub_degree = max(1000, total // parts)
-    is_hub = F.col("degree") > hub_degree
-    local_links = _checkpoint_placed(edges.where(~is_hub).select("src", "dst", "p"), parts, "src")
-    hub_links = _checkpoint(edges.where(is_hub).select("src", "dst", "p").repartition(parts, "dst"))
-    hubs = _checkpoint(edges.where(is_hub).select("src").distinct())
+    hubs = _hubs(edges, "src", hub_degree)
+    local_links = _checkpoint_placed(edges.join(F.broadcast(hubs), "src", "left_anti"), parts, "src")
+    hub_links = _checkpoint(edges.join(F.broadcast(hubs), "src", "left_semi").repartition(parts, "dst"))
     has_hubs = hubs.limit(1).count() > 0
-    senders = out_weight.select(F.col("src").alias("node"), F.lit(False).alias("dangling"))
+    # Ranks are divided by the out-weight on the vertex side, so edges never meet that table.
+    senders = out_weight.select(F.col("src").alias("node"), "out_w")
     ranks = _checkpoint(
         vertices.select("node")
         .distinct()
         .join(senders, "node", "left")
-        .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"), F.lit(1.0 / n).alias("rank"))
+        .select("node", "out_w", F.lit(1.0 / n).alias("rank"))
     )
     base = (1.0 - damping) / n
     for _ in range(max_iterations):
-        dangling_mass = ranks.where(F.col("dangling")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)))
+        dangling_mass = ranks.where(F.col("out_w").isNull()).agg(F.coalesce(F.sum("rank"), F.lit(0.0)))
         s = dangling_mass.scalar()
-        source_ranks = ranks.select(F.col("node").alias("src"), "rank")
+        share = (F.col("rank") / F.col("out_w")).alias("share")
+        source_ranks = ranks.where(F.col("out_w").isNotNull()).select(F.col("node").alias("src"), share)
         local = local_links.join(source_ranks, "src")
-        contributions = local.select("dst", (F.col("rank") * F.col("p")).alias("c"))
+        contributions = local.select("dst", (F.col("share") * F.col("w")).alias("c"))
         if has_hubs:
             hub_ranks = F.broadcast(source_ranks.join(hubs, "src"))
             spread = hub_links.join(hub_ranks, "src")
             contributions = contributions.unionByName(
-                spread.select("dst", (F.col("rank") * F.col("p")).alias("c"))
+                spread.select("dst", (F.col("share") * F.col("w")).alias("c"))
             )
         incoming = contributions.groupBy("dst").agg(F.sum("c").alias("c"))
         new = ranks.join(incoming, F.col("node") == F.col("dst"), "left").select(
             "node",
-            "dangling",
+            "out_w",
             (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + s / F.lit(n))).alias("rank"),
             F.col("rank").alias("old"),
         )
         new = _checkpoint(new)
         delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).first()[0]
-        ranks = new.select("node", "dangling", "rank")
+        ranks = new.select("node", "out_w", "rank")
         if delta is None or delta < tolerance:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks did not converge in {max_iterations} iterations")

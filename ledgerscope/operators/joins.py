@@ -1,8 +1,7 @@
 """Joining a large fact table to a dimension without trusting the dimension to be small.
 
-Broadcasting is only safe for a side whose size is known. :func:`is_bounded` proves a row bound
-cheaply (``limit(n + 1).count()`` stops reading as soon as the bound is exceeded), and the
-dimension is projected to the few narrow columns a query needs before the check, so the bound on
+Broadcasting is only safe for a side whose size is known. :func:`is_bounded` counts the rows, which
+moves one number per task, and the dimension is projected to the few narrow columns a query needs before the check, so the bound on
 rows is also a bound on bytes.
 
 :func:`match_partials` joins facts to a dimension on an address and returns one partial row per
@@ -29,8 +28,8 @@ DEFAULT_BROADCAST_ROWS = 250_000
 
 
 def is_bounded(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows (one count per task is shuffled)."""
+    return df.count() <= max_rows
 
 
 def maybe_broadcast(
@@ -38,9 +37,8 @@ def maybe_broadcast(
 ) -> DataFrame:
     """``df`` with a broadcast hint when it provably has at most ``max_rows`` rows.
 
-    ``bound_by`` is a frame with at least as many rows as ``df`` that is cheap to count up to the
-    bound (for example the raw projection of a table whose distinct keys ``df`` holds): the check
-    then stops reading early instead of running an aggregation that the query runs again.
+    ``bound_by`` is a frame with at least as many rows as ``df`` that is cheap to count (for example the raw projection of a table whose distinct keys ``df`` holds): the check
+    then needs no columns instead of running an aggregation that the query runs again.
     Beyond the bound the hint is left off and Spark plans a shuffle join (or converts it to a
     broadcast at run time from measured sizes when adaptive execution allows).
     """

@@ -35,21 +35,25 @@ def upsert(
     updates: DataFrame,
     keys: Sequence[str],
     newest_first: Sequence[str],
+    nullable: Sequence[str] = (),
 ) -> DataFrame:
     """Replace every stored row whose key appears in ``updates`` by the winning update.
 
     The winner per key is the update that is largest on ``newest_first`` (for example arrival
     time, then line id). Stored rows without an update are kept unchanged, repeats included;
-    updates with a null key cannot be matched and are left out. ``updates`` must already carry
+    updates with a null key cannot be matched and are left out, except in ``nullable`` keys, where
+    null is a value that matches null. ``updates`` must already carry
     the stored table's columns (plus the ordering columns).
     """
     has_key = F.lit(True)
-    for k in keys:
+    for k in set(keys).difference(nullable):
         has_key = has_key & F.col(k).isNotNull()
     keyed = updates.where(has_key)
     winners = first_per_key(keyed, keys, [_negated(keyed, c) for c in newest_first])
     winner_keys = maybe_broadcast(winners.select(*keys).distinct(), bound_by=keyed.select(*keys))
-    kept = stored.join(winner_keys, list(keys), "left_anti").select(*stored.columns)
+    renamed = winner_keys.toDF(*[f"_new_{k}" for k in keys])
+    same = [stored[k].eqNullSafe(renamed[f"_new_{k}"]) for k in keys]
+    kept = stored.join(renamed, same, "left_anti").select(*stored.columns)
     return kept.unionByName(winners.select(*stored.columns))
 
 

@@ -1,7 +1,7 @@
 """Exact-size stratified sampling without replacement, with bounded groups.
 
 For a stratum of n rows the sample holds exactly k = max(1, round(fraction * n)) rows, drawn
-uniformly: every row gets a uniform key u, and the k smallest keys win. Finding the k smallest
+uniformly: every row gets a uniform key u from a seeded hash of its values, and the k smallest keys win. Finding the k smallest
 never sorts a whole stratum in one task:
 
 1. Rows with u below a per-stratum threshold p (a few standard deviations above k/n) form a
@@ -36,7 +36,9 @@ def exact_stratified_sample(
 ) -> DataFrame:
     """Exactly ``max(1, round(fraction * n))`` uniformly drawn rows of each stratum."""
     strata = list(strata)
-    keyed = df.withColumn("_u", F.rand(seed))
+    # The key depends on the row alone, so the sample is the same however the input is split.
+    drawn = F.pmod(F.xxhash64(F.lit(seed), *df.columns), F.lit(1 << 52))
+    keyed = df.withColumn("_u", drawn / F.lit(float(1 << 52)))
     checkpoint_dir(df.sparkSession)
     # One row per stratum, materialised once: the loop below and the joins read it repeatedly.
     sizes = (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,7 +76,6 @@ def heavy_hitter_receivers(
     tx: DataFrame,
     min_share: float = 0.01,
     tracked: int = 10_000,
-    candidates: int = 200,
     fan_in: int = 256,
 ) -> DataFrame:
     """Receivers taking at least ``min_share`` of valid transactions, found with a sketch.
@@ -97,6 +98,8 @@ def heavy_hitter_receivers(
     merged = per_group.agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("n")
     )
+    # No more receivers than this can reach the share; the margin covers the sketch's error.
+    candidates = min(tracked, math.ceil(2 / min_share))
     items = merged.select(
         "n", F.explode(F.expr(f"approx_top_k_estimate(sketch, {candidates})")).alias("t")
     ).where(F.col("t.item").isNotNull())
@@ -106,6 +109,38 @@ def heavy_hitter_receivers(
     ).where(F.col("est_share") >= cut)
 
 
+def exchange_flows(tx: DataFrame, contracts: DataFrame, min_percent: int = 1) -> DataFrame:
+    """Monthly value and count into and out of the addresses that receive most transactions.
+
+    An address is busy when it receives at least ``min_percent`` of all valid rows, so there are at
+    most ``100 / min_percent`` of them and the flows are found by a map-side join.
+    """
+    v = valid_transactions(tx).select("from_address", "to_address", "value", "month_start")
+    received = v.groupBy(F.col("to_address").alias("address")).agg(F.count(F.lit(1)).alias("n"))
+    busy = received.where(F.col("address").isNotNull() & (F.col("n") * 100 >= min_percent * v.count()))
+    busy = F.broadcast(busy.select("address"))
+
+    def side(column: str, name: str) -> DataFrame:
+        rows = v.withColumnRenamed(column, "address").join(busy, "address")
+        return rows.groupBy("address", "month_start").agg(
+            F.sum("value").alias(f"{name}_value"), F.count(F.lit(1)).alias(f"{name}_count")
+        )
+
+    known = contracts.select("address").join(busy, "address").distinct().withColumn("is_contract", F.lit(True))
+    flows = side("to_address", "in").join(side("from_address", "out"), ["address", "month_start"], "full")
+    flows = flows.join(F.broadcast(known), "address", "left")
+    value, count = F.lit(0).cast("decimal(38,0)"), F.lit(0).cast("long")
+    return flows.select(
+        "address",
+        month_label("month_start").alias("month"),
+        F.coalesce("in_value", value).cast("decimal(38,0)").alias("in_value"),
+        F.coalesce("in_count", count).alias("in_count"),
+        F.coalesce("out_value", value).cast("decimal(38,0)").alias("out_value"),
+        F.coalesce("out_count", count).alias("out_count"),
+        F.coalesce("is_contract", F.lit(False)).alias("is_contract"),
+    )
+
+
 def _per_month_sketch_groups(v: DataFrame, fan_in: int) -> list:
     """Grouping of the first sketch level: (month, one of ``fan_in`` groups of map tasks).
 
@@ -209,3 +244,15 @@ f AS (SELECT address, min(month) AS month FROM s GROUP BY address),
 m AS (SELECT month, count(*) AS new_addresses FROM f GROUP BY month)
 SELECT month, new_addresses, sum(new_addresses) OVER (ORDER BY month) AS total_addresses FROM m
 """
+
+EXCHANGE_FLOWS_SQL = """
+WITH v AS (SELECT *, strftime(DATE '1970-01-01' + CAST(floor(block_timestamp / 86400) AS INTEGER), '%Y-%m') AS month
+           FROM chain_tx WHERE block_timestamp IS NOT NULL),
+b AS (SELECT to_address AS address FROM v WHERE to_address IS NOT NULL
+      GROUP BY to_address HAVING count(*) * 100 >= (SELECT count(*) FROM v)),
+s AS (SELECT to_address AS address, month, value AS iv, 1 AS ic, CAST(0 AS DECIMAL(38,0)) AS ov, 0 AS oc FROM v
+      UNION ALL SELECT from_address, month, CAST(0 AS DECIMAL(38,0)), 0, value, 1 FROM v)
+SELECT address, month, sum(iv) AS in_value, sum(ic) AS in_count, sum(ov) AS out_value, sum(oc) AS out_count,
+       address IN (SELECT address FROM chain_contracts) AS is_contract
+FROM s WHERE address IN (SELECT address FROM b) GROUP BY address, month
+"""

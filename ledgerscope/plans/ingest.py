@@ -48,9 +48,9 @@ def merge_contract_batch(stored: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def merge_scam_batch(stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """Upsert the valid scam lines (with an id) into the report table by (id, address)."""
+    """Upsert the valid scam lines (with an id) into the report table by (id, address); an empty address is one."""
     parsed = L.parse_scam_lines(lines, carry=["arrived_at"]).where(F.col("id").isNotNull())
-    return upsert(stored, parsed, ["id", "address"], ARRIVAL_ORDER)
+    return upsert(stored, parsed, ["id", "address"], ARRIVAL_ORDER, nullable=["address"])
 
 
 def dedupe_transactions(tx: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def dedupe_transactions(tx: DataFrame) -> DataFrame:
     columns in table order ascending with nulls first.
 
     Most hashes occur once, so the copies per hash are counted first on the narrow ``hash``
-    column and joined back with a shuffled hash join (no sort of the wide rows); rows of a
+    column and joined back; rows of a
     single-copy hash pass through, and only hashes with copies go through the ordered choice.
     """
     others = [c for c in schemas.TRANSACTIONS.fieldNames() if c not in ("hash", "load_time", "block_number")]
@@ -66,7 +66,7 @@ def dedupe_transactions(tx: DataFrame) -> DataFrame:
     keyed = tx.where(F.col("hash").isNotNull())
     copies = keyed.groupBy("hash").agg(F.count(F.lit(1)).alias("_copies"))
     # Both branches join the same way, so the shuffle of the wide rows is done once and reused.
-    tagged = keyed.join(copies.hint("shuffle_hash"), "hash")
+    tagged = keyed.join(copies, "hash")
     single = tagged.where(F.col("_copies") == 1).select(*tx.columns)
     repeated = tagged.where(F.col("_copies") > 1).select(*tx.columns)
     # Rows without a hash form one group of their own (row groups without nulls are skipped).
@@ -95,16 +95,17 @@ def apply_batch(
 ) -> str:
     """Merge one batch of export lines of ``source`` into its versioned table.
 
-    Writes the batch's rejected lines under ``quarantine_root`` (partitioned by batch id, so a
+    Writes the batch's rejected lines under ``quarantine_root`` (partitioned by source and batch id, so a
     rerun rewrites the same partitions), then commits the merged table as a new version of
     ``<table_root>/<table>``; before the first version the stored table is read from
     ``initial`` (a Parquet path), if given. Returns the committed version's path. A failure at
-    any point leaves the current version untouched, so the job can simply be run again.
+    any point leaves the current version untouched, so the job can simply be run again. A table
+    takes one writer at a time: of two merges at once, the later commit would drop the other's.
     """
     table, merge = MERGES[source]
     batch = lines.where(F.col("source") == source)
     bad = L.quarantine_bad_lines(batch)
-    versioned.write_partitioned_once(bad, quarantine_root, "batch_id")
+    versioned.write_partitioned_once(bad, quarantine_root, "source", "batch_id")
     target = f"{table_root.rstrip('/')}/{table}"
     stored = versioned.read_current(spark, target, schemas.TABLES[table], initial)
     merged = merge(stored, batch)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerscope.session import checkpoint_dir
 from ledgerscope.functions import amount_to_double, month_label
 from ledgerscope.operators.sampling import exact_stratified_sample
 from ledgerscope.operators.validity import valid_transactions
@@ -46,9 +47,14 @@ def monthly_tx_forecast(tx: DataFrame, horizon: int = 6, window: int = 12) -> Da
 
     Fits ln(count) = a + b * month by least squares over the last ``window`` months that have
     data, and extrapolates; the 95% band is the usual prediction interval of that regression
-    mapped back through exp. Returns month, forecast, lower, upper, fitted_months.
+    mapped back through exp. A last month without transactions in its last three days is only
+    part of a month: it is left out of the fit and forecast like those after it. Returns month, forecast, lower, upper, fitted_months.
     """
-    counts = valid_transactions(tx).groupBy("month_start").agg(F.count(F.lit(1)).alias("n"))
+    valid = valid_transactions(tx).withColumn("_day", F.floor(F.col("block_timestamp") / 86400))
+    counts = valid.groupBy("month_start").agg(F.count(F.lit(1)).alias("n"), F.max("_day").alias("_last"))
+    last_day = F.unix_date(F.last_day(F.to_date("month_start")))
+    newest = counts.agg(F.max("month_start")).scalar()
+    counts = counts.where((F.col("month_start") < newest) | (F.col("_last") >= last_day - 2))
     pts = counts.select("month_start", _month_index("month_start").alias("x"), F.log(F.col("n").cast("double")).alias("y"))
     last = pts.agg(F.max("x")).scalar()
     recent = pts.where(F.col("x") > last - F.lit(window))
@@ -164,6 +170,8 @@ def scam_address_scores(
         F.col("_s").isNotNull().cast("double").alias("label"),
         ((F.abs(F.xxhash64("address", F.lit(seed))) % 10000) < holdout * 10000).alias("holdout"),
     ).na.fill(0.0, subset=FEATURES)
+    checkpoint_dir(tx.sparkSession)
+    data = data.checkpoint()  # the fit reads the features many times
     positives = F.avg("label")
     share = data.where(~F.col("holdout")).agg(positives.alias("p")).first()["p"]
     weighted = data.withColumn(

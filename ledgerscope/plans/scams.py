@@ -9,7 +9,7 @@ receiver before the shuffle join, so a hot receiver never lands whole in one tas
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions import amount_to_double, month_label
@@ -82,6 +82,20 @@ def scam_category_totals(tx: DataFrame, scams: DataFrame) -> DataFrame:
     )
 
 
+def scam_category_normalised(tx: DataFrame, scams: DataFrame) -> DataFrame:
+    """Totals per category as stored, next to those of its group: trimmed, lower case, one spelling.
+
+    There are as few rows as hand-typed categories, so the sums over groups run on a tiny table.
+    """
+    totals = scam_category_totals(tx, scams)
+    tidy = F.lower(F.regexp_replace("category", r"^\s+|\s+$", ""))
+    grouped = totals.withColumn("category_group", F.when(tidy == "scam", "scamming").otherwise(tidy))
+    group = Window.partitionBy("category_group")
+    return grouped.withColumn("group_value", F.sum("total_value").over(group).cast("decimal(38,0)")).withColumn(
+        "group_count", F.sum("tx_count").over(group)
+    )
+
+
 def scam_status_totals(tx: DataFrame, scams: DataFrame) -> DataFrame:
     """Exact value, count and distinct reports of matches per report status."""
     p = _scam_matches(tx, scams, dim_cols=["status", "id"], sums=["value"])
@@ -249,3 +263,13 @@ SELECT e.from_address AS sender, n AS scam_tx_count, scam_value, sent_value,
        CASE WHEN sent_value <> 0 THEN CAST(CAST(scam_value AS VARCHAR) AS DOUBLE) / CAST(CAST(sent_value AS VARCHAR) AS DOUBLE) END AS scam_share
 FROM e JOIN t ON e.from_address = t.from_address
 """
+
+SCAM_CATEGORY_NORMALISED_SQL = """
+WITH t AS (SELECT category, sum(value) AS total_value, count(*) AS tx_count
+           FROM chain_tx JOIN scam_reports ON to_address = address
+           WHERE block_timestamp IS NOT NULL GROUP BY category),
+g AS (SELECT *, CASE WHEN lower(trim(category, E' \\t\\n\\r')) = 'scam' THEN 'scamming'
+                     ELSE lower(trim(category, E' \\t\\n\\r')) END AS category_group FROM t)
+SELECT *, sum(total_value) OVER (PARTITION BY category_group) AS group_value,
+       sum(tx_count) OVER (PARTITION BY category_group) AS group_count FROM g
+"""

@@ -1,8 +1,8 @@
 """Per-run result folders and the positional pair-document layout.
 
 ``write_results`` saves each named result as JSON Lines with named columns under
-``<root>/<run id>/<name>``. The default run id is the UTC start time ``yyyyMMddTHHmmssZ`` (no
-colons, so the path works in Hadoop globs). A result whose folder is already committed is kept
+``<root>/<run id>/<name>``. The default run id is the UTC start time ``yyyyMMddTHHmmssZ`` with a
+random part (no colons, so the path works in Hadoop globs). A result whose folder is already committed is kept
 as it is, so rerunning a stopped run with the same id completes only what is missing and never
 touches another run's folders. No row cap is applied.
 """
@@ -10,6 +10,7 @@ touches another run's folders. No row cap is applied.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from ledgerscope.sinks import storage
 
 
 def new_run_id() -> str:
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+    """UTC start time and a random part, so that runs started together never share folders."""
+    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
 
 
 def result_folder(root: str, run_id: str, name: str) -> str:

@@ -57,8 +57,8 @@ def commit_version(df: DataFrame, table_root: str) -> str:
     return path
 
 
-def write_partitioned_once(df: DataFrame, root: str, partition_col: str) -> None:
-    """Write ``df`` partitioned by ``partition_col``, replacing only the partitions it holds.
+def write_partitioned_once(df: DataFrame, root: str, *partition_cols: str) -> None:
+    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
 
     Rewriting the same partition values (for example a batch id on rerun) replaces those
     partitions and leaves every other partition as it was.
@@ -66,6 +66,6 @@ def write_partitioned_once(df: DataFrame, root: str, partition_col: str) -> None
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(*partition_cols)
         .parquet(root)
     )

@@ -31,6 +31,8 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     if fmt not in FORMATS:
         raise ValueError(f"unsupported format {fmt!r}; expected one of {FORMATS}")
     schema = schemas.TABLES[name]
+    if root.startswith("s3a://"):
+        configure_object_store(spark)
     return spark.read.schema(schema).format(fmt).load(table_path(root, name, fmt))
 
 
@@ -65,18 +67,25 @@ def load_dataset(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[s
 def configure_object_store(
     spark: SparkSession,
     endpoint: str | None = None,
-    path_style_access: bool = True,
-    encryption: bool = True,
+    path_style_access: bool | None = None,
+    encryption: bool | None = None,
 ) -> None:
     """Point the S3A connector at an S3-compatible store.
 
     ``endpoint`` defaults to the ``AWS_ENDPOINT_URL`` environment variable. Credentials are
-    left to the connector's default provider chain. Transport encryption (TLS) stays on unless
-    the caller passes ``encryption=False``.
+    left to the connector's default provider chain. Path-style access and transport encryption
+    (TLS) are on by default. A setting that the session already has stays, unless an argument
+    asks for another.
     """
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    endpoint = endpoint or os.environ.get("AWS_ENDPOINT_URL")
-    if endpoint:
-        conf.set("fs.s3a.endpoint", endpoint)
-    conf.set("fs.s3a.path.style.access", "true" if path_style_access else "false")
-    conf.set("fs.s3a.connection.ssl.enabled", "true" if encryption else "false")
+    stated_endpoint, endpoint = endpoint, os.environ.get("AWS_ENDPOINT_URL")
+    settings = {
+        "fs.s3a.endpoint": (stated_endpoint, endpoint),
+        "fs.s3a.path.style.access": (path_style_access, "true"),
+        "fs.s3a.connection.ssl.enabled": (encryption, "true"),
+    }
+    for key, (asked, default) in settings.items():
+        if asked is not None:
+            conf.set(key, str(asked).lower() if isinstance(asked, bool) else asked)
+        elif default and all(s.endswith("-default.xml") for s in conf.getPropertySources(key) or ()):
+            conf.set(key, default)

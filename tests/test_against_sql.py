@@ -79,6 +79,8 @@ CASES = [
     (jobs.parse_block_lines, LN.PARSE_BLOCK_LINES_SQL),
     (jobs.parse_contract_lines, LN.PARSE_CONTRACT_LINES_SQL),
     (jobs.parse_scam_lines, LN.PARSE_SCAM_LINES_SQL),
+    (jobs.scam_category_normalised, S.SCAM_CATEGORY_NORMALISED_SQL),
+    (jobs.exchange_flows, A.EXCHANGE_FLOWS_SQL),
     (jobs.quarantine_bad_lines, LN.QUARANTINE_BAD_LINES_SQL),
     (jobs.merge_transaction_batch, I.MERGE_TRANSACTION_BATCH_SQL),
     (jobs.merge_block_batch, I.MERGE_BLOCK_BATCH_SQL),

@@ -36,12 +36,13 @@ def test_gas_price_trend_matches_polyfit(spark):
 
 def test_forecast_matches_loglinear_fit(spark):
     tx = _valid_months()
-    counts = tx.groupby("month").size().sort_index()
+    # The table ends on 27 January 2019, so that month is only part-filled.
+    counts = tx.groupby("month").size().sort_index()[:-1]
     idx = np.array([(int(m[:4]) - 2015) * 12 + int(m[5:]) - 8 for m in counts.index])
     keep = idx > idx.max() - 12
     b, a = np.polyfit(idx[keep], np.log(counts.values[keep]), 1)
     rows = jobs.monthly_tx_forecast(spark, str(data_dir() / "sf0.01")).orderBy("month").collect()
-    assert [r.month for r in rows] == ["2019-02", "2019-03", "2019-04", "2019-05", "2019-06", "2019-07"]
+    assert [r.month for r in rows] == ["2019-01", "2019-02", "2019-03", "2019-04", "2019-05", "2019-06"]
     for h, r in enumerate(rows, start=1):
         assert math.isclose(r.forecast, math.exp(a + b * (idx.max() + h)), rel_tol=1e-9)
         assert r.lower <= r.forecast <= r.upper
@@ -105,3 +106,28 @@ def test_classifier_held_out_accuracy(spark):
     held = scores.where("holdout")
     assert held.where("listed").count() > 0
     assert holdout_auc(scores) > 0.65
+
+
+def test_forecast_leaves_out_a_part_filled_last_month(spark):
+    from ledgerscope.plans.models import monthly_tx_forecast
+    from ledgerscope.sources import read_transactions
+
+    whole = read_transactions(spark, str(data_dir() / "sf0.01"))
+    until_october = whole.where("block_timestamp < unix_timestamp(timestamp'2018-11-01 00:00:00 UTC')")
+    into_november = whole.where("block_timestamp < unix_timestamp(timestamp'2018-11-10 00:00:00 UTC')")
+    first, second = (sorted(map(tuple, monthly_tx_forecast(tx).collect())) for tx in (until_october, into_november))
+    assert first[0][0] == "2018-11"
+    assert [r[0] for r in first] == [r[0] for r in second]
+    assert all(math.isclose(a[1], b[1], rel_tol=1e-9) for a, b in zip(first, second))
+
+
+def test_sample_does_not_depend_on_file_splits(spark):
+    root = str(data_dir() / "sf0.01")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    drawn = []
+    for size in ("64k", "128m"):
+        spark.conf.set(key, size)
+        drawn.append(sorted(map(tuple, jobs.sample_transactions(spark, root).collect())))
+    spark.conf.set(key, before)
+    assert drawn[0] == drawn[1]

@@ -156,3 +156,18 @@ def test_shuffle_partitions_sized_from_stored_bytes(spark):
         assert size_shuffle_partitions(spark, str(data_dir() / "sf0.01")) == 8
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_object_store_settings_of_the_session_stay(spark):
+    from ledgerscope.sources.tables import configure_object_store
+
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    names = ["fs.s3a.connection.ssl.enabled", "fs.s3a.path.style.access"]
+    before = {name: conf.get(name) for name in names}
+    conf.set(names[0], "false")
+    configure_object_store(spark)
+    assert conf.get(names[0]) == "false" and conf.get(names[1]) == "true"
+    configure_object_store(spark, encryption=True, path_style_access=False)
+    assert conf.get(names[0]) == "true" and conf.get(names[1]) == "false"
+    for name, value in before.items():
+        conf.set(name, value) if value is not None else conf.unset(name)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from ledgerscope import jobs
 from ledgerscope.plans import reports as R
@@ -39,9 +40,7 @@ def test_run_folders_read_back_and_resume(spark, scratch_dir):
 
 
 def test_default_run_id_is_utc_and_colon_free():
-    rid = W.new_run_id()
-    assert ":" not in rid and rid.endswith("Z")
-    dt.datetime.strptime(rid, "%Y%m%dT%H%M%SZ")
+    assert re.fullmatch(r"\d{8}T\d{6}Z-[0-9a-f]{8}", W.new_run_id())
 
 
 def test_pair_document_round_trip(spark, scratch_dir):
@@ -92,3 +91,8 @@ def test_positional_layout(spark, scratch_dir):
     assert all(isinstance(a, str) and b[1] == "contract" for a, b in top)
     scams = json.loads(spark.read.text(os.path.join(out, "r1", "monthly_scam_value"), wholetext=True).first()[0])
     assert all(len(v) == 3 and isinstance(v[2], int) for _, v in scams)
+
+
+def test_runs_started_together_keep_their_own_results(spark):
+    ids = {W.new_run_id() for _ in range(50)}
+    assert len(ids) == 50
