@@ -31,7 +31,7 @@ from ledgerscope.llm.words import chain, hash_words
 #: Words of history that count as much as the shorter history they back off to.
 WEIGHT_OF_PAIRS, WEIGHT_OF_TRIPLES = 6.0, 2.0
 
-_BLOCK_BITS = 12  # 4096 adjacent rows
+_BLOCK_BITS = 11  # 2048 adjacent rows
 _START, _END = np.uint64(0x51A7), np.uint64(0xE0D)
 _GRAMS_END = 3 << 62  # one quarter of the hashes for each length of n-gram, the last one is free
 
