@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from ledgerscope.llm import exact_dedup, html_text, language_model, mixing, near_vectors, packing, pii, shingle_join, toxicity, warc
 from ledgerscope.session import output_root
 
-#: Levels of the source tree from the root down.
+#: Levels of the source tree from the root down, as SQL expressions.
 SOURCE_TREE = {
-    "domain": F.when(F.length("text") >= 1500, "long-form").otherwise("short-form"),
-    "language": F.col("lang"),
-    "source": F.col("source"),
+    "domain": "CASE WHEN length(text) >= 1500 THEN 'long-form' ELSE 'short-form' END",
+    "language": "lang",
+    "source": "source",
 }
 
 TOXIC_FROM = 0.7

@@ -67,7 +67,7 @@ def leaf_budgets(
 
 def mix_sources(
     docs: DataFrame,
-    levels: Mapping[str, Column],
+    levels: Mapping[str, Column | str],
     budget_share: float = 1.0,
     weights: Mapping[tuple[str, ...], float] | None = None,
     flatten: float = 0.7,
@@ -78,7 +78,8 @@ def mix_sources(
 ) -> DataFrame:
     """How often each row of ``docs`` (a stored table) belongs in the mixture.
 
-    ``levels`` names the tree's levels from the root down and how to read them from a row. The
+    ``levels`` names the tree's levels from the root down and how to read them from a row (a column
+    or an SQL expression). The
     budget is ``budget_share`` of all tokens (words). ``weights`` maps paths such as
     ``("web", "en")`` to weights among siblings; a node without one weighs its tokens to the
     power ``flatten``, which lifts small sources. No document occurs more than ``max_epochs``
@@ -89,7 +90,8 @@ def mix_sources(
     first unfinished place in the order. Repeated rows and ids count each time.
     """
     names = list(levels)
-    branches = [F.coalesce(c.cast("string"), F.lit("unknown")).alias(name) for name, c in levels.items()]
+    read = {name: F.expr(c) if isinstance(c, str) else c for name, c in levels.items()}
+    branches = [F.coalesce(c.cast("string"), F.lit("unknown")).alias(name) for name, c in read.items()]
     n_tokens = F.coalesce(F.regexp_count(text_column, F.lit(r"\S+")), F.lit(0)).cast("long").alias("n_tokens")
     rows = stored(numbered(docs.select(F.col(id_column).alias("id"), *branches, n_tokens)))
     leaves = stored(rows.groupBy(*names).agg(F.sum("n_tokens").alias("tokens"), F.count(F.lit(1)).alias("rows")))
@@ -115,7 +117,7 @@ def mix_sources(
     )
 
 
-def mixed_documents(docs: DataFrame, levels: Mapping[str, Column], **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, levels: Mapping[str, Column | str], **options) -> DataFrame:
     """The mixture itself: the rows of ``docs``, each as often as :func:`mix_sources` says."""
     copies = mix_sources(docs, levels, **options).where("copies > 0")
     copies = copies.select(F.col("row_no").alias("_mixed_row"), F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
