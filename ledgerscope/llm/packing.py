@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ledgerscope.llm.stored import numbered, stored
 
 #: Distinct chunks of text whose ids a worker remembers.
-CACHED_CHUNKS = 1_000_000
+CACHED_CHUNKS = 300_000
 
 _MARKS = b".,;:!?%$#*&|)"
 

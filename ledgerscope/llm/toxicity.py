@@ -11,6 +11,7 @@ right among the examples themselves, each left out in turn, makes it a probabili
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.stored import numbered, stored
-from ledgerscope.llm.words import NOT_LETTERS, hash_words, shingles
+from ledgerscope.llm.words import NOT_LETTERS, hash_words, shingles, text_slices
 
 _BLOCK = 64
 
@@ -149,7 +150,7 @@ class Memory:
 
 
 def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in chain.from_iterable(map(text_slices, batches)):
         words, bounds = hash_words(batch["text"], NOT_LETTERS)
         lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(words.view(np.int64), pa.int64()))
         # Near copies mostly share their smallest run of three words, and others hardly ever do.
@@ -210,7 +211,7 @@ def score_toxicity(
     shared = docs.sparkSession.sparkContext.broadcast(memory)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(text_slices, batches)):
             scored = shared.value.score_texts(batch["text"])
             score, ids, cosines = zip(*scored) if scored else ((), (), ())
             yield pa.record_batch(
@@ -227,7 +228,7 @@ def without_toxic(docs: DataFrame, memory: Memory, limit: float = 0.7, text_colu
     shared = docs.sparkSession.sparkContext.broadcast(memory)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(text_slices(b, text_column) for b in batches):
             scored = shared.value.score_texts(batch[text_column])
             yield batch.filter(pa.array([score < limit for score, _, _ in scored], pa.bool_()))
 

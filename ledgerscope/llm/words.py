@@ -9,6 +9,8 @@ get equal hashes wherever they stand; different words collide with a chance of a
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -79,6 +81,16 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return whole[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts that hold a few megabytes of text each, or one text that is longer."""
+    bounds = text_bytes(batch[column])[1]
+    at = 0
+    while at < len(batch):
+        to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + _SLICE_BYTES, "right")) - 1)
+        yield batch.slice(at, to - at)
+        at = to
+
+
 def _hash_slice(data: np.ndarray, starts: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of adjacent texts and the byte place of each word."""
     solid = ~gaps[data]
