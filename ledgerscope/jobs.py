@@ -460,6 +460,11 @@ def new_addresses_monthly(spark: SparkSession, root: str) -> DataFrame:
     return A.new_addresses_monthly(read_transactions(spark, root))
 
 
+def address_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of first activity: how many of its addresses are active in each later month."""
+    return A.address_retention(read_transactions(spark, root))
+
+
 def miner_concentration(spark: SparkSession, root: str) -> DataFrame:
     """Per month: miners, top-1 and top-5 shares of block bytes, and the Herfindahl index."""
     return M.miner_concentration(read_blocks(spark, root))

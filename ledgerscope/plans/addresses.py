@@ -210,6 +210,30 @@ def new_addresses_monthly(tx: DataFrame) -> DataFrame:
     )
 
 
+def address_retention(tx: DataFrame) -> DataFrame:
+    """How many addresses of each month's newcomers are active in each later UTC month.
+
+    Rows are first reduced to one per address and month, so an address has a few dozen at most when
+    its first month, its cohort, is looked up. ``share`` is relative to the size of the cohort.
+    """
+    v = valid_transactions(tx)
+    sides = v.select(F.col("from_address").alias("address"), "month_start").unionByName(
+        v.select(F.col("to_address").alias("address"), "month_start")
+    )
+    active = sides.where(F.col("address").isNotNull()).distinct()
+    cohorts = active.withColumn("cohort", F.min("month_start").over(Window.partitionBy("address")))
+    counts = cohorts.groupBy("cohort", "month_start").agg(F.count(F.lit(1)).alias("active"))
+    newcomers = F.max(F.when(F.col("month_start") == F.col("cohort"), F.col("active"))).over(Window.partitionBy("cohort"))
+    months = (F.year("month_start") - F.year("cohort")) * 12 + F.month("month_start") - F.month("cohort")
+    return counts.select(
+        month_label("cohort").alias("cohort"),
+        month_label("month_start").alias("month"),
+        months.alias("months_since"),
+        "active",
+        (F.col("active") / newcomers).alias("share"),
+    )
+
+
 # DuckDB statements of each result over the raw tables, used by the tests.
 
 TOP_RECEIVERS_SQL = """
@@ -245,6 +269,17 @@ m AS (SELECT month, count(*) AS new_addresses FROM f GROUP BY month)
 SELECT month, new_addresses, sum(new_addresses) OVER (ORDER BY month) AS total_addresses FROM m
 """
 
+ADDRESS_RETENTION_SQL = """
+WITH v AS (SELECT *, date_trunc('month', DATE '1970-01-01' + CAST(floor(block_timestamp / 86400) AS INTEGER)) AS month
+           FROM chain_tx WHERE block_timestamp IS NOT NULL),
+a AS (SELECT from_address AS address, month FROM v UNION SELECT to_address, month FROM v WHERE to_address IS NOT NULL),
+f AS (SELECT address, min(month) AS cohort FROM a GROUP BY address),
+s AS (SELECT cohort, count(*) AS newcomers FROM f GROUP BY cohort)
+SELECT strftime(cohort, '%Y-%m') AS cohort, strftime(month, '%Y-%m') AS month,
+       CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, count(*) AS active, count(*) / any_value(newcomers) AS share
+FROM a JOIN f USING (address) JOIN s USING (cohort) GROUP BY cohort, month
+"""
+
 EXCHANGE_FLOWS_SQL = """
 WITH v AS (SELECT *, strftime(DATE '1970-01-01' + CAST(floor(block_timestamp / 86400) AS INTEGER), '%Y-%m') AS month
            FROM chain_tx WHERE block_timestamp IS NOT NULL),

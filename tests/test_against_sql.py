@@ -72,6 +72,7 @@ CASES = [
     (jobs.read_pair_results, SE.READ_PAIR_RESULTS_SQL),
     (jobs.monthly_series, SE.MONTHLY_SERIES_SQL),
     (jobs.new_addresses_monthly, A.NEW_ADDRESSES_MONTHLY_SQL),
+    (jobs.address_retention, A.ADDRESS_RETENTION_SQL),
     (jobs.miner_concentration, M.MINER_CONCENTRATION_SQL),
     (jobs.contract_call_share, MO.CONTRACT_CALL_SHARE_SQL),
     (jobs.scam_exposure_by_sender, S.SCAM_EXPOSURE_BY_SENDER_SQL),
