@@ -17,7 +17,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.stored import numbered, stored
+from ledgerscope.llm.stored import numbered, shuffle_parts, stored
+from ledgerscope.operators.joins import maybe_broadcast
 
 #: Documents of a leaf that are put in order together.
 _SLOT_ROWS = 1000
@@ -105,8 +106,11 @@ def mix_sources(
 
     # The order of the last epoch: slots of about a thousand documents, then places in a slot.
     drawn = F.pmod(F.xxhash64(F.lit(seed), "epochs", "row_no"), F.lit(1 << 40))
-    placed = rows.join(plan, names).withColumn("draw", drawn)
+    placed = rows.join(maybe_broadcast(plan), names).withColumn("draw", drawn)
     placed = placed.withColumn("slot", F.floor(F.col("draw") * F.col("slots") / F.lit(1 << 40)).cast("long"))
+    # Dealt anew by slot: what follows would otherwise take over the deal by leaf, and one leaf may hold
+    # a third of all rows. It also lets adaptive execution split such a leaf in the join before.
+    placed = placed.repartition(shuffle_parts(docs), *names, "slot")
     slots = placed.groupBy(*names, "slot").agg(F.sum("n_tokens").alias("in_slot"))
     earlier = Window.partitionBy(*names).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     slots = slots.withColumn("before", F.coalesce(F.sum("in_slot").over(earlier), F.lit(0)))
