@@ -36,6 +36,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument(
         "--size-partitions", action="store_true", help="set shuffle partitions from the stored bytes"
     )
+    parser.add_argument("--output-root", help="folder under which report jobs write their runs")
+    parser.add_argument("--run-id", help="name of the run's folder; the same id resumes a stopped run")
     args = parser.parse_args(argv)
 
     jobs_by_name = available()
@@ -47,9 +49,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs_by_name or not args.root:
         parser.error("give a known job name and a tables root (see 'list')")
 
-    from ledgerscope.session import build_session, size_shuffle_partitions
+    from ledgerscope.session import OUTPUT_ROOT_KEY, RUN_ID_KEY, build_session, size_shuffle_partitions
 
     spark = build_session(f"ledgerscope-{args.job}", args.master)
+    for key, value in ((OUTPUT_ROOT_KEY, args.output_root), (RUN_ID_KEY, args.run_id)):
+        if value:
+            spark.conf.set(key, value)
     if args.size_partitions:
         size_shuffle_partitions(spark, args.root)
     result = jobs_by_name[args.job](spark, args.root)

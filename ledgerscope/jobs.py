@@ -15,6 +15,7 @@ from ledgerscope import schemas
 
 from ledgerscope.plans import addresses as A
 from ledgerscope.plans import contracts as C
+from ledgerscope.plans import fees as FE
 from ledgerscope.plans import graph as GR
 from ledgerscope.plans import ingest as I
 from ledgerscope.plans import miners as M
@@ -23,15 +24,16 @@ from ledgerscope.plans import monthly as MO
 from ledgerscope.plans import reports as R
 from ledgerscope.plans import scams as S
 from ledgerscope.plans import series as SE
-from ledgerscope.session import output_root
+from ledgerscope.session import output_root, run_id
 from ledgerscope.sinks import versioned
-from ledgerscope.sinks.results import new_run_id, result_folder, write_pair_document
+from ledgerscope.sinks.results import new_run_id, read_result, result_folder, write_pair_document, write_result
 from ledgerscope.sources import (
     configure_object_store,
     load_dataset,
     read_blocks,
     read_contracts,
     read_export_lines,
+    read_receipts,
     read_scams,
     read_transactions,
     table_path,
@@ -354,37 +356,37 @@ def write_run_results(spark: SparkSession, root: str) -> DataFrame:
     """Computes the eight core analyses and writes each into its own folder of one run."""
     t = load_dataset(spark, root)
     return R.write_run_results(
-        t["chain_tx"], t["chain_blocks"], t["chain_contracts"], t["scam_reports"], output_root(spark)
+        t["chain_tx"], t["chain_blocks"], t["chain_contracts"], t["scam_reports"], output_root(spark), run_id(spark)
     )
 
 
 def monthly_activity_report(spark: SparkSession, root: str) -> DataFrame:
     """Monthly count and mean value, written as two results of one run."""
-    return R.monthly_activity_report(read_transactions(spark, root), output_root(spark))
+    return R.monthly_activity_report(read_transactions(spark, root), output_root(spark), run_id(spark))
 
 
 def top_contracts_report(spark: SparkSession, root: str) -> DataFrame:
     """Ranked top ten contract rows by value received, written for the run."""
     return R.top_contracts_report(
-        read_transactions(spark, root), read_contracts(spark, root), output_root(spark)
+        read_transactions(spark, root), read_contracts(spark, root), output_root(spark), run_id(spark)
     )
 
 
 def top_miners_report(spark: SparkSession, root: str) -> DataFrame:
     """Ranked top ten miners by block bytes, written for the run."""
-    return R.top_miners_report(read_blocks(spark, root), output_root(spark))
+    return R.top_miners_report(read_blocks(spark, root), output_root(spark), run_id(spark))
 
 
 def gas_trends_report(spark: SparkSession, root: str) -> DataFrame:
     """Monthly gas price sums and contract gas sums, written as two results."""
     return R.gas_trends_report(
-        read_transactions(spark, root), read_contracts(spark, root), output_root(spark)
+        read_transactions(spark, root), read_contracts(spark, root), output_root(spark), run_id(spark)
     )
 
 
 def scam_flows_report(spark: SparkSession, root: str) -> DataFrame:
     """Scam value per category and month, written with the per-report totals."""
-    return R.scam_flows_report(read_transactions(spark, root), read_scams(spark, root), output_root(spark))
+    return R.scam_flows_report(read_transactions(spark, root), read_scams(spark, root), output_root(spark), run_id(spark))
 
 
 def encode_result_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -395,20 +397,19 @@ def encode_result_pairs(spark: SparkSession, root: str) -> DataFrame:
 def read_pair_results(spark: SparkSession, root: str) -> DataFrame:
     """Save monthly counts as one pair document, then read the document back as rows."""
     tx = read_transactions(spark, root)
-    run_id = new_run_id()
-    folder = result_folder(output_root(spark), run_id, "monthly_tx_count_pairs")
+    folder = result_folder(output_root(spark), new_run_id(), "monthly_tx_count_pairs")
     write_pair_document(MO.monthly_tx_count(tx), "month", "tx_count", folder)
     return SE.month_pairs(spark, folder)
 
 
 def monthly_series(spark: SparkSession, root: str) -> DataFrame:
     """Run the monthly activity report in the pair layout, then reload both documents."""
-    out, run_id = output_root(spark), new_run_id()
-    R.monthly_activity_report(read_transactions(spark, root), out, run_id, layout="pairs")
+    out, run = output_root(spark), new_run_id()
+    R.monthly_activity_report(read_transactions(spark, root), out, run, layout="pairs")
     return SE.monthly_series(
         spark,
-        result_folder(out, run_id, "monthly_tx_count"),
-        result_folder(out, run_id, "monthly_avg_value"),
+        result_folder(out, run, "monthly_tx_count"),
+        result_folder(out, run, "monthly_avg_value"),
     )
 
 
@@ -478,3 +479,42 @@ def contract_call_share(spark: SparkSession, root: str) -> DataFrame:
 def scam_exposure_by_sender(spark: SparkSession, root: str) -> DataFrame:
     """Senders who paid reported scam addresses, with the value paid and its share of all they sent."""
     return S.scam_exposure_by_sender(read_transactions(spark, root), read_scams(spark, root))
+
+
+# Fees and money flows ------------------------------------------------------------------------
+
+def transaction_facts(spark: SparkSession, root: str) -> DataFrame:
+    """One row per transaction with miner, kind of receiver, outcome and fee, stored by month."""
+    facts = FE.transaction_facts(
+        read_transactions(spark, root), read_receipts(spark, root), read_blocks(spark, root),
+        read_contracts(spark, root), read_scams(spark, root),
+    )
+    return FE.write_by_month(facts, result_folder(output_root(spark), new_run_id(), "transaction_facts"))
+
+
+def fee_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: fees paid, gas used of gas allowed, and what failed transactions wasted."""
+    return _written(FE.fee_report(read_transactions(spark, root), read_receipts(spark, root)), "fee_report")
+
+
+def miner_fee_income(spark: SparkSession, root: str) -> DataFrame:
+    """Miners ranked by the transaction fees they earned."""
+    return FE.miner_fee_income(
+        read_transactions(spark, root), read_receipts(spark, root), read_blocks(spark, root)
+    )
+
+
+def scam_cashout_report(spark: SparkSession, root: str) -> DataFrame:
+    """Where each scam report's addresses sent their money, and how widely used each destination is."""
+    return _written(S.scam_cashout_report(read_transactions(spark, root), read_scams(spark, root)), "scam_cashout_report")
+
+
+def export_text_run(spark: SparkSession, root: str) -> DataFrame:
+    """All eight core analyses straight from raw export lines, written as one run."""
+    return R.export_text_run(read_export_lines(spark, root), output_root(spark), run_id(spark))
+
+
+def _written(result: DataFrame, name: str) -> DataFrame:
+    """``result`` as written into a new run's folder."""
+    spark = result.sparkSession
+    return read_result(spark, write_result(result, output_root(spark), new_run_id(), name), result)

@@ -9,7 +9,7 @@ keyed series, which only suits results bounded by design (one row per month).
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.functions import positional_json
@@ -21,12 +21,20 @@ from ledgerscope.plans.monthly import monthly_activity
 from ledgerscope.session import checkpoint_dir
 from ledgerscope.sinks.results import (
     new_run_id,
+    read_result,
     result_folder,
     write_pair_document,
     write_result,
     write_results,
 )
 from ledgerscope.sinks import storage
+from ledgerscope.sinks.versioned import write_partitioned_once
+from ledgerscope.sources.lines import quarantine_bad_lines
+from ledgerscope.sources.raw import typed_table
+
+
+#: Columns that hold the main figure of a core result.
+MEASURES = ("avg_value", "total_value", "total_size", "total_gas_price", "total_gas", "scaled_value")
 
 
 def _write(df: DataFrame, root: str, run_id: str, name: str, layout: str, key=None, number=None):
@@ -136,9 +144,18 @@ def write_run_results(
     totals, the miners result from the blocks. Returns one row per result with the number of
     records written (read back from storage).
     """
+    results = _core_results(tx, blocks, contracts, scams)
+    shapes = positional_shapes() if layout == "positional" else None
+    _, written = write_results(results, root, run_id, layout, shapes)
+    spark = tx.sparkSession
+    return spark.createDataFrame(written, "result_name string, rows bigint")
+
+
+def _core_results(tx: DataFrame, blocks: DataFrame, contracts: DataFrame, scams: DataFrame) -> dict[str, DataFrame]:
+    """The eight core analyses by name; the transactions are read once."""
     totals = _shared_totals(tx)
     matches = SH.scam_matches(totals, scams)
-    results = {
+    return {
         "monthly_tx_count": SH.monthly_tx_count(totals),
         "monthly_avg_value": SH.monthly_avg_value(totals),
         "top_contracts": SH.top_contracts(totals, contracts),
@@ -148,10 +165,38 @@ def write_run_results(
         "monthly_scam_value": SH.monthly_scam_value(matches),
         "scam_totals": SH.scam_totals(matches),
     }
-    shapes = positional_shapes() if layout == "positional" else None
-    _, written = write_results(results, root, run_id, layout, shapes)
-    spark = tx.sparkSession
-    return spark.createDataFrame(written, "result_name string, rows bigint")
+
+
+def export_text_run(lines: DataFrame, root: str, run_id: str | None = None) -> DataFrame:
+    """The eight core analyses over raw export lines, with no tables loaded before.
+
+    Writes each result and the rejected lines (``rejected_lines``, with reasons) under
+    ``<root>/<run id>``. Returns all results in one long table: ``month`` and ``item`` (address, miner,
+    category or report id) say what a row is about; ``measure`` and ``tx_count`` are its figures.
+    """
+    run_id = run_id or new_run_id()
+    rejected = result_folder(root, run_id, "rejected_lines")
+    write_partitioned_once(quarantine_bad_lines(lines), rejected, "source", "batch_id")
+    tables = [typed_table(lines, source) for source in ("transactions", "blocks", "contracts", "scams")]
+    results = _core_results(*tables)
+    write_results(results, root, run_id)
+    out = None
+    for name, result in results.items():
+        stored = read_result(lines.sparkSession, result_folder(root, run_id, name), result)
+        part = stored.select(
+            F.lit(name).alias("result_name"),
+            _first_of(stored, ("month",), "string").alias("month"),
+            _first_of(stored, ("address", "miner", "category", "scam_id"), "string").alias("item"),
+            _first_of(stored, MEASURES, "double").alias("measure"),
+            _first_of(stored, ("tx_count",), "bigint").alias("tx_count"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def _first_of(df: DataFrame, names: tuple[str, ...], kind: str) -> Column:
+    """The first column of ``names`` that ``df`` has, or null."""
+    return next((F.col(n) for n in names if n in df.columns), F.lit(None)).cast(kind)
 
 
 # DuckDB statements of each result over the raw tables, used by the tests.

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions import amount_to_double, month_label
-from ledgerscope.operators.joins import combine_partials, match_partials
+from ledgerscope.operators.joins import combine_partials, match_partials, maybe_broadcast
 from ledgerscope.operators.topk import top_k
 from ledgerscope.operators.validity import valid_transactions
+from ledgerscope.session import checkpoint_dir
 
 SCALE = 1e20  # scam values are reported in units of 10^20 wei (100 coins)
 
@@ -190,6 +191,37 @@ def scam_exposure_by_sender(tx: DataFrame, scams: DataFrame) -> DataFrame:
     )
 
 
+def scam_cashout_report(tx: DataFrame, scams: DataFrame) -> DataFrame:
+    """Per report: where its addresses sent their money, and how many senders each destination has.
+
+    A destination that many unrelated addresses pay is likely an exchange, which could freeze the
+    money. Transfers between addresses of one report aren't payouts.
+    """
+    sent = tx.where(F.col("block_timestamp").isNotNull() & F.col("to_address").isNotNull())
+    listed = scams.select(F.col("id").alias("scam_id"), "address").where(F.col("address").isNotNull()).distinct()
+    partials = match_partials(
+        sent.where(F.col("value") > 0), listed, "from_address", "address", fact_keys=["to_address"],
+        dim_cols=["scam_id"], sums=["value"], maxs=["block_timestamp"], bound_by=scams.select("id"),
+    )
+    payouts = combine_partials(partials, ["scam_id", "to_address"], sums=["value"], maxs=["block_timestamp"])
+    checkpoint_dir(tx.sparkSession)
+    own = listed.withColumnRenamed("address", "to_address")
+    payouts = payouts.join(own, ["scam_id", "to_address"], "left_anti").checkpoint(eager=True)
+    destinations = maybe_broadcast(payouts.select("to_address").distinct(), bound_by=payouts)
+    senders = sent.join(destinations, "to_address", "left_semi").groupBy("to_address")
+    senders = senders.agg(F.count_distinct("from_address").alias("all_senders"))
+    totals = payouts.groupBy("scam_id").agg(F.sum("value").cast("double").alias("paid_out"))
+    return payouts.join(totals, "scam_id").join(senders, "to_address").select(
+        "scam_id",
+        "to_address",
+        F.col("n").alias("payouts"),
+        F.col("value").cast("decimal(38,0)").alias("total_value"),
+        (F.col("value").cast("double") / F.col("paid_out")).alias("value_share"),
+        F.col("max_block_timestamp").alias("last_payout"),
+        "all_senders",
+    )
+
+
 # DuckDB statements of each result over the raw tables, used by the tests.
 
 _MATCHES = """(SELECT v.*, s.id, s.category, s.status, s.name,
@@ -273,3 +305,16 @@ g AS (SELECT *, CASE WHEN lower(trim(category, E' \\t\\n\\r')) = 'scam' THEN 'sc
 SELECT *, sum(total_value) OVER (PARTITION BY category_group) AS group_value,
        sum(tx_count) OVER (PARTITION BY category_group) AS group_count FROM g
 """
+
+SCAM_CASHOUT_REPORT_SQL = """
+WITH v AS (SELECT * FROM chain_tx WHERE block_timestamp IS NOT NULL AND to_address IS NOT NULL),
+l AS (SELECT DISTINCT id, address FROM scam_reports WHERE address IS NOT NULL),
+p AS (SELECT l.id, v.to_address, count(*) AS n, sum(v.value) AS total, max(v.block_timestamp) AS last
+      FROM v JOIN l ON v.from_address = l.address
+      WHERE v.value > 0 AND (l.id, v.to_address) NOT IN (SELECT (id, address) FROM l) GROUP BY l.id, v.to_address),
+s AS (SELECT to_address, count(DISTINCT from_address) AS senders FROM v GROUP BY to_address)
+SELECT id, to_address, n, total,
+       CAST(CAST(total AS VARCHAR) AS DOUBLE) / CAST(CAST(sum(total) OVER (PARTITION BY id) AS VARCHAR) AS DOUBLE),
+       last, senders
+FROM p JOIN s USING (to_address)
+"""

@@ -57,6 +57,17 @@ BLOCKS = T.StructType(
     ]
 )
 
+RECEIPTS = T.StructType(
+    [
+        T.StructField("transaction_hash", T.StringType()),
+        T.StructField("block_number", T.LongType()),
+        T.StructField("transaction_index", T.LongType()),
+        T.StructField("gas_used", T.LongType()),
+        T.StructField("status", T.LongType()),
+        T.StructField("load_time", T.TimestampType()),
+    ]
+)
+
 CONTRACTS = T.StructType(
     [
         T.StructField("address", T.StringType()),
@@ -95,6 +106,7 @@ EXPORT_LINES = T.StructType(
 # Table name in storage -> schema.
 TABLES = {
     "chain_tx": TRANSACTIONS,
+    "chain_receipts": RECEIPTS,
     "chain_blocks": BLOCKS,
     "chain_contracts": CONTRACTS,
     "scam_reports": SCAMS,

@@ -18,6 +18,7 @@ import tempfile
 from pyspark.sql import SparkSession
 
 OUTPUT_ROOT_KEY = "ledgerscope.output.root"
+RUN_ID_KEY = "ledgerscope.run.id"
 
 
 def build_session(app_name: str = "ledgerscope", master: str | None = None) -> SparkSession:
@@ -61,6 +62,11 @@ def output_root(spark: SparkSession) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/ledgerscope-results"
 
 
+def run_id(spark: SparkSession) -> str | None:
+    """The run id that report jobs write under, if the session names one; else each takes a new one."""
+    return spark.conf.get(RUN_ID_KEY, None)
+
+
 def size_shuffle_partitions(
     spark: SparkSession,
     root: str,

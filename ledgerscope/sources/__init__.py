@@ -7,6 +7,7 @@ from ledgerscope.sources.tables import (
     read_blocks,
     read_contracts,
     read_export_lines,
+    read_receipts,
     read_scams,
     read_table,
     read_transactions,
@@ -20,6 +21,7 @@ __all__ = [
     "read_contracts",
     "read_export_lines",
     "read_pair_results",
+    "read_receipts",
     "read_scams",
     "read_table",
     "read_transactions",

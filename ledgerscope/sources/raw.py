@@ -26,8 +26,12 @@ def read_raw_table(spark: SparkSession, path: str, source: str, batch_id: int =
 
     ``load_time`` (transactions, blocks) is the time the file was read.
     """
+    return typed_table(L.read_raw_lines(spark, path, source, batch_id), source)
+
+
+def typed_table(lines: DataFrame, source: str) -> DataFrame:
+    """Valid export lines of ``source`` with the columns of the table they belong to."""
     parse, table = PARSERS[source]
-    lines = L.read_raw_lines(spark, path, source, batch_id)
     parsed = parse(lines, carry=["arrived_at"])
     out = []
     for f in schemas.TABLES[table].fields:

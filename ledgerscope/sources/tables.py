@@ -40,6 +40,10 @@ def read_transactions(spark: SparkSession, root: str, fmt: str = "parquet") -> D
     return read_table(spark, root, "chain_tx", fmt)
 
 
+def read_receipts(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return read_table(spark, root, "chain_receipts", fmt)
+
+
 def read_blocks(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     return read_table(spark, root, "chain_blocks", fmt)
 

@@ -14,7 +14,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-TABLES = ("chain_tx", "chain_blocks", "chain_contracts", "scam_reports", "export_lines")
+TABLES = ("chain_tx", "chain_receipts", "chain_blocks", "chain_contracts", "scam_reports", "export_lines")
 
 
 def data_dir() -> Path:

@@ -7,6 +7,7 @@ import pytest
 from ledgerscope import jobs
 from ledgerscope.plans import addresses as A
 from ledgerscope.plans import contracts as C
+from ledgerscope.plans import fees as FE
 from ledgerscope.plans import graph as GR
 from ledgerscope.plans import ingest as I
 from ledgerscope.plans import miners as M
@@ -82,6 +83,10 @@ CASES = [
     (jobs.parse_scam_lines, LN.PARSE_SCAM_LINES_SQL),
     (jobs.scam_category_normalised, S.SCAM_CATEGORY_NORMALISED_SQL),
     (jobs.exchange_flows, A.EXCHANGE_FLOWS_SQL),
+    (jobs.transaction_facts, FE.TRANSACTION_FACTS_SQL),
+    (jobs.fee_report, FE.FEE_REPORT_SQL),
+    (jobs.miner_fee_income, FE.MINER_FEE_INCOME_SQL),
+    (jobs.scam_cashout_report, S.SCAM_CASHOUT_REPORT_SQL),
     (jobs.quarantine_bad_lines, LN.QUARANTINE_BAD_LINES_SQL),
     (jobs.merge_transaction_batch, I.MERGE_TRANSACTION_BATCH_SQL),
     (jobs.merge_block_batch, I.MERGE_BLOCK_BATCH_SQL),
