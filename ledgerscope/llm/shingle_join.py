@@ -23,15 +23,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.links import Groups, linked_groups
 from ledgerscope.llm.stored import numbered, shuffle_parts, stored
-from ledgerscope.llm.words import hash_words, scramble, shingles
+from ledgerscope.llm.words import hash_words, scramble, shingles, text_slices
 
 #: Incidences that a partition gathers before it hands them on.
-CHUNK = 6_000_000
+CHUNK = 3_000_000
+
+#: Incidences that a range of shingles holds on average; one task works on one range.
+RANGE = 2_000_000
 
 
 def _signature(grams: np.ndarray) -> int:
@@ -41,9 +45,10 @@ def _signature(grams: np.ndarray) -> int:
 
 
 def _text_sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
-    words, bounds = hash_words(batch["text"])
-    for begin, end in zip(bounds, bounds[1:]):
-        yield shingles(words[begin:end], size)
+    for part in text_slices(batch):
+        words, bounds = hash_words(part["text"])
+        for begin, end in zip(bounds, bounds[1:]):
+            yield shingles(words[begin:end], size)
 
 
 def _pack(sorted_values: np.ndarray) -> bytes:
@@ -52,7 +57,7 @@ def _pack(sorted_values: np.ndarray) -> bytes:
     return np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes()
 
 
-def _unpack(data: bytes) -> np.ndarray:
+def _unpack(data: bytes | pa.Buffer) -> np.ndarray:
     planes = np.frombuffer(data, np.uint8).reshape(8, -1)
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
 
@@ -62,12 +67,15 @@ def _incidences(size: int, buckets: int):
     edges = (np.arange(1, buckets, dtype=np.float64) * (2.0**64 / buckets)).astype(np.uint64)
 
     def emit(sets: list[np.ndarray], signatures: list[int]) -> pa.RecordBatch:
+        lengths = [len(s) for s in sets]
         grams = np.concatenate(sets)
-        rows = np.repeat(np.arange(len(sets), dtype=np.uint16), [len(s) for s in sets])
+        sets.clear()
+        rows = np.repeat(np.arange(len(lengths), dtype=np.uint16), lengths)
         order = np.argsort(grams, kind="stable")
         grams, rows = grams[order], rows[order]
+        del order
         cuts = [0, *np.searchsorted(grams, edges).tolist(), len(grams)]
-        names, sizes = np.array(signatures, np.int64), np.array([len(s) for s in sets], np.int32)
+        names, sizes = np.array(signatures, np.int64), np.array(lengths, np.int32)
         out = []
         for bucket, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if a < b:
@@ -98,14 +106,17 @@ def _incidences(size: int, buckets: int):
 
 def _shared_columns(table: pa.Table) -> pa.Table:
     """The columns of one range of shingles that at least two different sets have, by set."""
-    grams, names, sizes = [], [], []
-    for row in table.select(["grams", "places", "names", "sizes"]).to_pylist():
-        places = np.frombuffer(row["places"], np.uint16)
-        grams.append(_unpack(row["grams"]))
-        names.append(np.frombuffer(row["names"], np.int64)[places])
-        sizes.append(np.frombuffer(row["sizes"], np.int32)[places])
-    gram, name, n = np.concatenate(grams), np.concatenate(names), np.concatenate(sizes)
-    del grams, names, sizes
+    names = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table["names"]])
+    sizes = np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in table["sizes"]])
+    held = pc.sum(pc.binary_length(table["places"])).as_py() // 2
+    gram, place = np.empty(held, np.uint64), np.empty(held, np.int32)
+    at = sets = 0
+    for packed, places, used in zip(table["grams"], table["places"], table["names"]):
+        here = np.frombuffer(places.as_buffer(), np.uint16)
+        gram[at : at + len(here)] = _unpack(packed.as_buffer())
+        place[at : at + len(here)] = here
+        place[at : at + len(here)] += sets
+        at, sets = at + len(here), sets + len(used.as_buffer()) // 8
     order = np.argsort(gram, kind="stable")
     gram = gram[order]
     shared = np.zeros(len(gram), bool)
@@ -113,7 +124,8 @@ def _shared_columns(table: pa.Table) -> pa.Table:
     shared[1:] |= same
     shared[:-1] |= same
     order = order[shared]
-    gram, name, n = gram[shared], name[order], n[order]
+    gram, place = gram[shared], place[order]
+    name, n = names[place], sizes[place]
     order = np.lexsort((name, gram))
     gram, name, n = gram[order], name[order], n[order]
     # The same set may come from several partitions: it is one row of the matrix.
@@ -278,7 +290,7 @@ def near_duplicate_groups(
     rows = numbered(docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")))
     sets = stored(rows.mapInArrow(_set_names(size), "row_no long, id long, n_shingles long, name long"))
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = max(parts, -(-total // 4_000_000))
+    buckets = max(parts, -(-total // RANGE))
 
     packed = rows.select("text").mapInArrow(
         _incidences(size, buckets), "bucket int, grams binary, places binary, names binary, sizes binary"

@@ -16,7 +16,7 @@ import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 2**64)
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 19
 
 #: Bytes that end a word: ASCII white space, or everything in ASCII but letters.
 WHITE_SPACE = np.zeros(256, bool)
@@ -82,7 +82,7 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """``batch`` in parts that hold a few megabytes of text each, or one text that is longer."""
+    """``batch`` in parts that hold half a megabyte of text each, or one text that is longer."""
     bounds = text_bytes(batch[column])[1]
     at = 0
     while at < len(batch):
@@ -115,7 +115,7 @@ def hash_words(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of all texts in order, and the n + 1 places where each text's begin.
 
-    Whole texts are hashed in slices of a few megabytes, so that working memory follows the
+    Whole texts are hashed in slices of half a megabyte, so that working memory follows the
     longest text, not the batch. ``gaps`` tells which bytes end a word.
     """
     data, bounds = text_bytes(texts)
