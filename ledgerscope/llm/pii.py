@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 #: What each kind of value looks like in a text.
 FORMATS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "phone": r"(?<![\w+])\+?[0-9]{0,3} ?\([0-9]{3}\) ?[0-9]{3}[ -][0-9]{4}(?!\w)",
+    "phone": r"(?<![\w+])\+?[0-9]{0,3} ?\([0-9]{3}\) ?[0-9]{3}[ -][0-9]{4}(?!\w)"
+    r"|(?<![\w+])\+[1-9](?:[ .-]?(?:\(0\) ?)?[0-9]){7,14}(?!\w|[.-][0-9])"
+    r"|(?<![\w+]|[0-9][.-])(?:1[ .-])?(?:[0-9]{3}-[0-9]{3}-|[0-9]{3}\.[0-9]{3}\.|[0-9]{3} [0-9]{3}[ -])[0-9]{4}(?!\w|[.-][0-9]| [0-9]{3})",
     "date": r"(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})(?![\w/-]|\.[0-9])",
     "ip": r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\w|\.[0-9])",
     "national": r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
@@ -23,6 +25,8 @@ FORMATS = {
 }
 _ANY = "|".join(FORMATS.values())
 _ROUNDS = 8
+#: The part of a telephone number that stays: the country code, or its first digit where no mark ends it.
+_COUNTRY = r"^(?:\+?[0-9]{0,3} ?(?=\([0-9]{3}\))|\+[1-9][0-9]{0,2}(?: ?\(0\)|(?=[ .-]))|\+[1-9]|1(?=[ .-]))"
 
 
 def _shift(half: Column, other: Column, key: Column, step: Column) -> Column:
@@ -132,9 +136,10 @@ def pseudonym(value: Column, key: Column) -> Column:
     at = F.locate("@", value)
     octets = F.split(value, r"\.")
     area = F.substring(value, 1, 3)
+    country = F.regexp_extract(value, _COUNTRY, 0)
     return (
         F.when(is_a["email"], F.concat(permuted_text(F.substring(value, F.lit(1), at - 1), key), F.substring(value, at, F.length(value))))
-        .when(is_a["phone"], F.concat(F.substring_index(value, "(", 1), permuted_text(F.concat(F.lit("("), F.substring_index(value, "(", -1)), key)))
+        .when(is_a["phone"], F.concat(country, permuted_text(F.substring(value, F.length(country) + 1, F.length(value)), key)))
         .when(is_a["date"], F.coalesce(_date(value, key), value))
         .when(is_a["ip"], F.when(F.forall(octets, lambda x: x.cast("int") < 256), _ip(value, key)).otherwise(value))
         .when(is_a["national"], F.when(~area.isin("000", "666") & ~area.startswith("9"), permuted_text(value, key)).otherwise(value))
@@ -146,7 +151,8 @@ def pseudonym(value: Column, key: Column) -> Column:
 def with_pseudonyms(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:
     """``docs`` with the personal values in its texts replaced, and ``n_replaced``, their number.
 
-    Covers e-mail names, telephone numbers, IPv4 addresses, card numbers with right check digit,
+    Covers e-mail names, telephone numbers (international ones with + and 8 to 15 digits, and those of
+    3, 3 and 4 digits), IPv4 addresses, card numbers with right check digit,
     national numbers of the form 123-45-6789 and calendar dates from 1900 to 2099. ``key`` is a
     secret; the same key gives the same pseudonyms. A pseudonym may by chance equal its value,
     as in any permutation.
