@@ -1,11 +1,11 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
-A bounded sample of labelled texts is the memory of the scorer. The words that tell its toxic and
-clean texts apart are the terms; examples and texts are TF-IDF vectors over them. The examples lie
-in blocks, and an inverted index holds for each term the largest weight in each block. A search
-visits blocks in the order of the best cosine they could hold and ends when no other block can
-reach the k best found, so it is exact. The neighbours vote by cosine; how often a given vote was
-right among the examples themselves, each left out in turn, makes it a probability.
+A bounded sample of labelled texts is the memory of the scorer. Examples and texts are TF-IDF vectors
+over all their words; a word that toxic examples have more often than clean ones, beyond chance,
+weighs more by the logarithm of how much more often. The examples lie in blocks, and an inverted index holds
+for each word the largest weight in each block. A search leaves out the blocks that can't reach the
+k best of the most promising ones, so it is exact. The neighbours vote by cosine; how often a given
+vote was right among the examples themselves, each left out in turn, makes it a probability.
 """
 
 from __future__ import annotations
@@ -21,7 +21,13 @@ from pyspark.sql import functions as F
 from ledgerscope.llm.stored import numbered, stored
 from ledgerscope.llm.words import NOT_LETTERS, hash_words, shingles, text_slices
 
-_BLOCK = 64
+_BLOCK = 256
+
+
+def _ranges(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers from each begin up to its end, one range after another."""
+    sizes = ends - begins
+    return np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 class BlockMaxIndex:
@@ -29,41 +35,50 @@ class BlockMaxIndex:
 
     def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int) -> None:
         order = np.lexsort((rows, terms))
-        self.rows, self.weights = rows[order], weights[order]
+        self.rows, self.weights = rows[order].astype(np.int32), weights[order]
+        self.n_rows = int(rows.max()) + 1 if len(rows) else 0
         self.starts = np.searchsorted(terms[order], np.arange(n_terms + 1))
         pairs = terms[order].astype(np.int64) << 32 | self.rows // _BLOCK
         firsts = np.flatnonzero(np.r_[True, pairs[1:] != pairs[:-1]]) if len(pairs) else np.zeros(0, int)
-        self.block_of = (pairs[firsts] & 0xFFFFFFFF).astype(np.int64)
+        self.block_of = (pairs[firsts] & 0xFFFFFFFF).astype(np.int32)
         self.block_max = np.maximum.reduceat(self.weights, firsts) if len(firsts) else np.zeros(0)
-        self.block_from = np.r_[firsts, len(pairs)]
+        self.block_from = np.r_[firsts, len(pairs)].astype(np.int32 if len(pairs) < 1 << 31 else np.int64)
         self.block_starts = np.searchsorted(pairs[firsts] >> 32, np.arange(n_terms + 1))
 
+    def vectors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each row's terms begin, the terms of all rows and their weights."""
+        order = np.argsort(self.rows, kind="stable")
+        terms = np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
+        return np.searchsorted(self.rows[order], np.arange(self.n_rows + 1)), terms[order], self.weights[order]
+
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Rows and cosines of the ``k`` nearest, ties by row number; ``skip`` is left out."""
-        spans = [np.arange(self.block_starts[t], self.block_starts[t + 1]) for t in terms]
-        entries = np.concatenate(spans)
-        query = np.repeat(weights, [len(s) for s in spans])
-        blocks, place = np.unique(self.block_of[entries], return_inverse=True)
-        bounds = np.bincount(place, query * self.block_max[entries])
-        best_first = np.argsort(-bounds, kind="stable")
-        rank = np.empty(len(blocks), np.int64)
-        rank[best_first] = np.arange(len(blocks))
-        found, scores = np.zeros(0, np.int64), np.zeros(0)
-        at, step = 0, 8
-        while at < len(blocks):
-            if len(scores) >= k and bounds[best_first[at]] < scores[k - 1] - 1e-12:
-                break
-            here = np.flatnonzero((rank[place] >= at) & (rank[place] < at + step))
-            begins, ends = self.block_from[entries[here]], self.block_from[entries[here] + 1]
-            posts = np.concatenate([np.arange(a, b) for a, b in zip(begins, ends)])
-            parts = self.weights[posts] * np.repeat(query[here], ends - begins)
-            rows, where = np.unique(self.rows[posts], return_inverse=True)
-            cosines = np.bincount(where, parts)
-            cosines = cosines[rows != skip]
-            found, scores = np.r_[found, rows[rows != skip]], np.r_[scores, cosines]
-            order = np.lexsort((found, -np.round(scores, 12)))[:k]
-            found, scores = found[order], scores[order]
-            at, step = at + step, step * 2
+        begins, ends = self.block_starts[terms], self.block_starts[terms + 1]
+        entries, query = _ranges(begins, ends), np.repeat(weights, ends - begins)
+        blocks = self.block_of[entries]
+        bounds = np.bincount(blocks, query * self.block_max[entries])
+
+        def best(wanted: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+            if wanted is None:
+                a, b, q = self.starts[terms], self.starts[terms + 1], weights
+            else:
+                here = np.flatnonzero(wanted[blocks])
+                a, b, q = self.block_from[entries[here]], self.block_from[entries[here] + 1], query[here]
+            posts = _ranges(a, b)
+            cosines = np.bincount(self.rows[posts], self.weights[posts] * np.repeat(q, b - a), self.n_rows)
+            if skip >= 0:
+                cosines[skip] = 0
+            least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
+            found = np.flatnonzero((cosines >= least - 1e-11) & (cosines > 0))
+            found = found[np.lexsort((found, -np.round(cosines[found], 12)))[:k]]
+            return found, cosines[found]
+
+        first = np.zeros(len(bounds), bool)
+        first[np.argsort(-bounds, kind="stable")[:8]] = True
+        found, scores = best(first)
+        rest = bounds >= scores[-1] - 1e-11 if len(scores) >= k else bounds > 0
+        if (rest & ~first).any():
+            found, scores = best(rest | first if rest.mean() < 0.3 else None)
         return found, scores
 
 
@@ -92,61 +107,71 @@ def rising_steps(votes: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 class Memory:
-    """Labelled examples over the chosen terms, ready to score other texts."""
+    """Labelled examples as vectors over all their words, ready to score other texts.
 
-    def __init__(self, ids: np.ndarray, toxic: np.ndarray, texts: list[np.ndarray], terms: np.ndarray, k: int) -> None:
+    ``words`` holds the words of all examples, end to end, and ``bounds`` where each one's begin.
+    """
+
+    def __init__(self, ids: np.ndarray, toxic: np.ndarray, words: np.ndarray, bounds: np.ndarray, k: int) -> None:
         self.ids, self.toxic, self.k = ids, toxic.astype(float), k
-        self.terms = np.sort(terms)
-        held = [self.counts(t) for t in texts]
-        df = np.bincount(np.concatenate([np.zeros(0, int), *[t for t, _ in held]]), minlength=len(terms))
-        self.idf = np.log((1 + len(ids)) / (1 + df)) + 1
-        vectors = [self.vector(t, n) for t, n in held]
-        rows = np.repeat(np.arange(len(ids)), [len(t) for t, _ in vectors])
-        joined = lambda i, kind: np.concatenate([np.zeros(0, kind), *[v[i] for v in vectors]])
-        self.index = BlockMaxIndex(rows, joined(0, np.int64), joined(1, float), len(terms))
-        bare = np.array([not len(t) for t, _ in vectors], bool)
-        self.without_terms = (self.toxic[bare].sum() + 0.5) / (bare.sum() + 1) if len(ids) else 0.0
-        self.seen: dict[bytes, tuple[float, np.ndarray, np.ndarray]] = {}
-        votes = np.array([self.vote(*v, skip=i)[0] for i, v in enumerate(vectors) if len(v[0])])
-        self.steps = rising_steps(votes, self.toxic[~bare]) if len(votes) else (np.zeros(1), np.zeros(1))
-
-    def counts(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(self.terms):
-            return np.zeros(0, int), np.zeros(0, int)
-        place = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
-        return np.unique(place[self.terms[place] == words], return_counts=True)
-
-    def vector(self, terms: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        weights = (1 + np.log(n)) * self.idf[terms]
-        return terms, weights / np.sqrt((weights**2).sum()) if len(terms) else weights
+        n, bad = len(ids), self.toxic.sum()
+        good = n - bad
+        if not bad or not good:
+            words, bounds = words[:0], np.zeros(n + 1, np.int64)
+        self.terms, place = np.unique(words, return_inverse=True)
+        pairs, counts = np.unique(np.repeat(np.arange(n), np.diff(bounds)) * len(self.terms) + place, return_counts=True)
+        rows, terms = np.divmod(pairs, max(1, len(self.terms)))
+        df = np.bincount(terms, minlength=len(self.terms))
+        b = np.bincount(terms, self.toxic[rows], len(self.terms))
+        share = df / max(1, n)
+        spread = np.sqrt(share * (1 - share) * (1 / max(1, bad) + 1 / max(1, good)))
+        clear = (b / max(1, bad) - (df - b) / max(1, good)) / np.maximum(spread, 1e-9)
+        odds = np.log((b + 0.5) / (bad + 1) * (good + 1) / (df - b + 0.5))
+        self.weight_of_new = np.log(1 + n) + 1
+        self.weight_of = (np.log((1 + n) / (1 + df)) + 1) * np.where((clear > 3) & (b >= 5), 1 + odds, 1)
+        weights = (1 + np.log(counts)) * self.weight_of[terms]
+        weights /= np.sqrt(np.bincount(rows, weights**2, n))[rows]
+        self.index = BlockMaxIndex(rows, terms, weights, len(self.terms))
+        self.examples = None
+        bare = np.diff(bounds) == 0
+        self.without_terms = (self.toxic[bare].sum() + bad / max(1, n)) / (bare.sum() + 1)
+        self.steps = np.zeros(1), np.zeros(1)
 
     def vote(self, terms: np.ndarray, weights: np.ndarray, skip: int = -1) -> tuple[float, np.ndarray, np.ndarray]:
         rows, cosines = self.index.nearest(terms, weights, self.k, skip)
         total = cosines.sum()
         return (float((cosines * self.toxic[rows]).sum() / total) if total > 0 else 0.0), rows, cosines
 
-    def score(self, terms: np.ndarray, n: np.ndarray) -> tuple[float, list[int], list[float]]:
-        """Probability that a text with these terms is toxic, with the nearest examples as evidence."""
-        if not len(terms):
+    def vote_without(self, i: int) -> float | None:
+        """The vote of the other examples on example ``i``; none when it has no words."""
+        if self.examples is None:
+            self.examples = self.index.vectors()
+        starts, terms, weights = self.examples
+        here = slice(*starts[i : i + 2]) if i < self.index.n_rows else slice(0, 0)
+        return self.vote(terms[here], weights[here], skip=i)[0] if len(terms[here]) else None
+
+    def calibrate(self, votes: dict[int, float]) -> None:
+        """Learn from the votes on the examples how probable a vote makes it that a text is toxic."""
+        if votes:
+            self.steps = rising_steps(np.array(list(votes.values())), self.toxic[list(votes)])
+
+    def score(self, words: np.ndarray) -> tuple[float, list[int], list[float]]:
+        """Probability that a text of these words is toxic, with the nearest examples as evidence."""
+        words, n = np.unique(words, return_counts=True)
+        place = np.minimum(np.searchsorted(self.terms, words), max(0, len(self.terms) - 1))
+        known = self.terms[place] == words if len(self.terms) else np.zeros(len(words), bool)
+        if not known.any():
             return self.without_terms, [], []
-        key = terms.tobytes() + n.tobytes()
-        if key not in self.seen:
-            if len(self.seen) > 100_000:
-                self.seen.clear()
-            vote, rows, cosines = self.vote(*self.vector(terms, n))
-            level = self.steps[1][max(0, np.searchsorted(self.steps[0], vote, "right") - 1)]
-            self.seen[key] = float(level), self.ids[rows[:3]].tolist(), cosines[:3].tolist()
-        return self.seen[key]
+        weights = (1 + np.log(n)) * np.where(known, self.weight_of[place], self.weight_of_new)
+        weights /= np.sqrt((weights**2).sum())
+        vote, rows, cosines = self.vote(place[known], weights[known])
+        level = self.steps[1][max(0, np.searchsorted(self.steps[0], vote, "right") - 1)]
+        return float(level), self.ids[rows[:3]].tolist(), cosines[:3].tolist()
 
     def score_texts(self, texts: pa.Array) -> list[tuple[float, list[int], list[float]]]:
         """:meth:`score` of every text of a column."""
         words, bounds = hash_words(texts, NOT_LETTERS)
-        place, hits = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        if len(self.terms) and len(words):
-            place = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
-            hits = np.flatnonzero(self.terms[place] == words)
-        cuts = np.searchsorted(hits, bounds)
-        return [self.score(*np.unique(place[hits[a:b]], return_counts=True)) for a, b in zip(cuts, cuts[1:])]
+        return [self.score(words[a:b]) for a, b in zip(bounds, bounds[1:])]
 
 
 def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +189,6 @@ def learn_toxicity(
     labels: DataFrame,
     learn_from: Column,
     max_examples: int = 20_000,
-    max_terms: int = 2_000,
     neighbours: int = 15,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -173,9 +197,8 @@ def learn_toxicity(
     """The scorer's memory, from at most ``max_examples`` labelled texts.
 
     Of the rows of ``labels`` with a label and an id for which ``learn_from`` holds, those with the
-    smallest hash of the id are taken; copies of a text count once. Terms are words that mostly toxic
-    examples have, and beyond chance: the ``max_terms`` clearest ones at most.
-    Without examples of both kinds there are no terms and every text gets the share of toxic ones.
+    smallest hash of the id are taken; copies of a text count once. The words of the
+    examples are held in memory. Without examples of both kinds every text gets the share of toxic ones.
     """
     usable = labels.where(F.col(label_column).isin(0, 1) & F.col(id_column).isNotNull() & learn_from)
     chosen = usable.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic"))
@@ -184,19 +207,22 @@ def learn_toxicity(
     texts = texts.join(F.broadcast(stored(chosen)), "id").mapInArrow(_words_of, "id long, toxic int, words array<long>, content long")
     examples = stored(texts.groupBy("content", "toxic").agg(F.min_by(F.struct("id", "words"), "id").alias("e")).select("e.id", "toxic", "e.words"))
 
-    n = {r["toxic"]: r["n"] for r in examples.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
-    bad, good = n.get(1, 0), n.get(0, 0)
-    terms = examples.select("toxic", F.explode(F.array_distinct("words")).alias("word"))
-    terms = terms.groupBy("word").agg(F.sum("toxic").alias("b"), F.sum(1 - F.col("toxic")).alias("g"))
-    share = (F.col("b") + F.col("g")) / F.lit(max(1, bad + good))
-    spread = F.sqrt(share * (1 - share) * (1 / max(1, bad) + 1 / max(1, good)))
-    clear = F.abs(F.col("b") / max(1, bad) - F.col("g") / max(1, good)) / F.nullif(spread, F.lit(0.0))
-    terms = terms.withColumn("clear", clear).where("clear > 6 AND b >= 5 AND b > g").orderBy(F.desc("clear"), "word").limit(max_terms)
-    words = [r["word"] for r in terms.select("word").collect()] if bad and good else []
-    known = F.filter("words", lambda w: w.isin(words)) if len(words) < 50 else F.array_intersect("words", F.lit(words))
-    few = examples.select("id", "toxic", known.alias("words")).orderBy("id").toArrow()
-    found = [np.array(w, np.int64).view(np.uint64) for w in few["words"].to_pylist()]
-    return Memory(few["id"].to_numpy(), few["toxic"].to_numpy(), found, np.array(words, np.int64).view(np.uint64), neighbours)
+    few = examples.orderBy("id").toArrow()
+    lists = few["words"].combine_chunks()
+    words = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+    bounds = np.r_[0, np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))].astype(np.int64)
+    memory = Memory(few["id"].to_numpy(), few["toxic"].to_numpy(), words, bounds, neighbours)
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(memory)
+
+    def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([batch["id"], pa.array([shared.value.vote_without(i) for i in batch["id"].to_pylist()], pa.float64())], ["id", "vote"])
+
+    found = spark.range(len(few)).mapInArrow(votes, "id long, vote double").where("vote IS NOT NULL").toArrow()
+    memory.calibrate(dict(sorted(zip(found["id"].to_pylist(), found["vote"].to_pylist()))))
+    shared.destroy()
+    return memory
 
 
 def score_toxicity(
@@ -205,7 +231,7 @@ def score_toxicity(
     """The toxicity of every row of ``docs``, from its whole text alone.
 
     Returns ``row_no``, ``id``, ``score`` (0 to 1), ``evidence`` (ids of the nearest examples) and
-    ``cosines``. A null, empty or blank text, or one without any term, gets the share of toxic ones
+    ``cosines``. A null, empty or blank text, or one without any word of the examples, gets the share of toxic ones
     among such examples, without evidence. Repeated rows get equal scores.
     """
     shared = docs.sparkSession.sparkContext.broadcast(memory)
