@@ -32,7 +32,7 @@ _TOKEN = re.compile(
     r"|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.S | re.I,
 )
-_ATTRIBUTE = re.compile(r"\b(class|id|role|style|hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
+_ATTRIBUTE = re.compile(r"(?<![\w-])(class|id|role|style|hidden)\b(?!-)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
 
 #: Elements that are part of the text around them; all others start and end blocks.
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
@@ -48,6 +48,8 @@ ASIDE_WORDS = set(
 )
 _HEADER_WORDS = {"header", "masthead"}
 _MAIN = {"article", "main"}
+#: Elements around the whole text, whose classes tell of the page's layout.
+_WHOLE = {"html", "body", *_MAIN}
 
 #: Pages that must agree on a text before it counts as template.
 _TEMPLATE_PAGES = 5
@@ -59,7 +61,7 @@ def _label(name: str, attributes: str) -> str:
     for key, a, b, c in _ATTRIBUTE.findall(attributes) if attributes.strip() else ():
         value = (a or b or c).lower()
         if key.lower() == "hidden" or key.lower() == "style" and re.search(r"display\s*:\s*none", value):
-            words["hidden"] = None
+            words["!hidden"] = None
         elif key.lower() != "style":
             words.update(dict.fromkeys(re.findall(r"[a-z]+", value)))
     return " ".join(words)
@@ -243,7 +245,7 @@ def _merge_wrappers(table: pa.Table) -> pa.Table:
 
 def _is_aside(label: str) -> bool:
     name, *words = label.split(" ")
-    return name in ASIDE_ELEMENTS or "hidden" in words or not ASIDE_WORDS.isdisjoint(words)
+    return name in ASIDE_ELEMENTS or "!hidden" in words or name not in _WHOLE and not ASIDE_WORDS.isdisjoint(words)
 
 
 def _is_header(label: str) -> bool:
