@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.llm import exact_dedup, html_text, language_model, mixing, near_vectors, packing, pii, shingle_join, toxicity, warc
+from ledgerscope.llm import exact_dedup, html_text, language_model, mixing, near_vectors, packing, pii, shingle_join, toxicity, vector_codes, warc
 from ledgerscope.session import output_root
 
 #: Levels of the source tree from the root down, as SQL expressions.
@@ -108,3 +108,9 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents in training sequences of 2048 tokens."""
     packed = packing.pack_documents(table(spark, root, "documents"), tokenizer_file())
     return packed.drop("row_no").withColumnRenamed("id", "doc_id")
+
+
+def compressed_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 16-byte code of every embedding, with its error and a digest of the codebooks."""
+    coded, books = vector_codes.compress_vectors(table(spark, root, "embeddings"))
+    return coded.withColumnRenamed("id", "vec_id").withColumn("codebooks_sha256", F.lit(books.sha256()))
