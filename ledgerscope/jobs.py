@@ -15,6 +15,7 @@ from ledgerscope import schemas
 
 from ledgerscope.plans import addresses as A
 from ledgerscope.plans import contracts as C
+from ledgerscope.plans import families as FA
 from ledgerscope.plans import fees as FE
 from ledgerscope.plans import graph as GR
 from ledgerscope.plans import ingest as I
@@ -145,6 +146,11 @@ def contract_deployments_monthly(spark: SparkSession, root: str) -> DataFrame:
     return C.contract_deployments_monthly(read_contracts(spark, root), read_blocks(spark, root))
 
 
+def contract_families(spark: SparkSession, root: str) -> DataFrame:
+    """Contracts grouped by nearly equal functions: copies and variants of a template."""
+    return FA.contract_families(read_contracts(spark, root))
+
+
 # Miners and blocks ------------------------------------------------------------------------
 
 def top_miners(spark: SparkSession, root: str) -> DataFrame:
