@@ -2,6 +2,7 @@
 
     python -m ledgerscope list
     python -m ledgerscope monthly_tx_count /data/ledger --show 50
+    python -m ledgerscope export_text_run /data/export --input-format csv --output-root /data/runs
     python -m ledgerscope top_contracts s3a://bucket/ledger --output s3a://bucket/out/top --format parquet
 
 Submit it to a cluster the usual way, for example
@@ -15,6 +16,7 @@ import inspect
 import sys
 
 from ledgerscope import jobs
+from ledgerscope.sources.tables import FORMATS
 
 
 def available() -> dict:
@@ -37,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
         "--size-partitions", action="store_true", help="set shuffle partitions from the stored bytes"
     )
     parser.add_argument("--output-root", help="folder under which report jobs write their runs")
+    parser.add_argument("--input-format", choices=FORMATS, help="csv reads raw text exports, <root>/<table>.csv")
     parser.add_argument("--run-id", help="name of the run's folder; the same id resumes a stopped run")
     args = parser.parse_args(argv)
 
@@ -49,10 +52,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs_by_name or not args.root:
         parser.error("give a known job name and a tables root (see 'list')")
 
-    from ledgerscope.session import OUTPUT_ROOT_KEY, RUN_ID_KEY, build_session, size_shuffle_partitions
+    from ledgerscope.session import INPUT_FORMAT_KEY, OUTPUT_ROOT_KEY, RUN_ID_KEY, build_session, size_shuffle_partitions
 
     spark = build_session(f"ledgerscope-{args.job}", args.master)
-    for key, value in ((OUTPUT_ROOT_KEY, args.output_root), (RUN_ID_KEY, args.run_id)):
+    for key, value in (
+        (OUTPUT_ROOT_KEY, args.output_root), (RUN_ID_KEY, args.run_id), (INPUT_FORMAT_KEY, args.input_format)
+    ):
         if value:
             spark.conf.set(key, value)
     if args.size_partitions:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerscope import schemas
 
 from ledgerscope.plans import addresses as A
+from ledgerscope.plans import audit as AU
 from ledgerscope.plans import contracts as C
 from ledgerscope.plans import families as FA
 from ledgerscope.plans import fees as FE
@@ -22,9 +23,11 @@ from ledgerscope.plans import ingest as I
 from ledgerscope.plans import miners as M
 from ledgerscope.plans import models as MD
 from ledgerscope.plans import monthly as MO
+from ledgerscope.plans import refresh as RF
 from ledgerscope.plans import reports as R
 from ledgerscope.plans import scams as S
 from ledgerscope.plans import series as SE
+from ledgerscope.plans import wallets as W
 from ledgerscope.session import output_root, run_id
 from ledgerscope.sinks import versioned
 from ledgerscope.sinks.results import new_run_id, read_result, result_folder, write_pair_document, write_result
@@ -151,6 +154,11 @@ def contract_families(spark: SparkSession, root: str) -> DataFrame:
     return FA.contract_families(read_contracts(spark, root))
 
 
+def contract_activity_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """The day on which each contract's use changed most."""
+    return C.contract_activity_shifts(read_transactions(spark, root), read_contracts(spark, root))
+
+
 # Miners and blocks ------------------------------------------------------------------------
 
 def top_miners(spark: SparkSession, root: str) -> DataFrame:
@@ -277,6 +285,11 @@ def gas_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return A.gas_price_quantiles(read_transactions(spark, root))
 
 
+def pass_through_wallets(spark: SparkSession, root: str) -> DataFrame:
+    """Wallets whose money leaves within a day of arriving, and how much of it."""
+    return W.pass_through_wallets(read_transactions(spark, root))
+
+
 # Ingest of export lines -------------------------------------------------------------------
 
 def parse_transaction_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -356,8 +369,26 @@ def load_ledger_tables(spark: SparkSession, root: str) -> DataFrame:
     return I.ledger_table_counts(load_dataset(spark, root))
 
 
+def ledger_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How many rows break each rule between the ledger tables; the rows are kept for review."""
+    tables = load_dataset(spark, root) | {"chain_receipts": read_receipts(spark, root)}
+    return AU.ledger_audit(tables, result_folder(output_root(spark), new_run_id(), "ledger_audit"))
+
+
+def monthly_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Store the monthly activity, then bring it up to date with the new export lines."""
+    tx, folder = read_transactions(spark, root), result_folder(output_root(spark), new_run_id(), "monthly_activity")
+    RF.write_monthly_activity(tx, folder)
+    return RF.refresh_monthly_activity(tx, read_export_lines(spark, root), folder, f"{folder}_quarantine")
+
+
 # Reports and saved results ----------------------------------------------------------------
 
+def _own_folder(spark: SparkSession, job: str) -> str:
+    """The job's folder within the session's run, so that jobs of one run keep their results apart."""
+    return f"{run_id(spark) or new_run_id()}/{job}"
+
+
 def write_run_results(spark: SparkSession, root: str) -> DataFrame:
     """Computes the eight core analyses and writes each into its own folder of one run."""
     t = load_dataset(spark, root)
@@ -368,31 +399,31 @@ def write_run_results(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_activity_report(spark: SparkSession, root: str) -> DataFrame:
     """Monthly count and mean value, written as two results of one run."""
-    return R.monthly_activity_report(read_transactions(spark, root), output_root(spark), run_id(spark))
+    return R.monthly_activity_report(read_transactions(spark, root), output_root(spark), _own_folder(spark, "monthly_activity_report"))
 
 
 def top_contracts_report(spark: SparkSession, root: str) -> DataFrame:
     """Ranked top ten contract rows by value received, written for the run."""
     return R.top_contracts_report(
-        read_transactions(spark, root), read_contracts(spark, root), output_root(spark), run_id(spark)
+        read_transactions(spark, root), read_contracts(spark, root), output_root(spark), _own_folder(spark, "top_contracts_report")
     )
 
 
 def top_miners_report(spark: SparkSession, root: str) -> DataFrame:
     """Ranked top ten miners by block bytes, written for the run."""
-    return R.top_miners_report(read_blocks(spark, root), output_root(spark), run_id(spark))
+    return R.top_miners_report(read_blocks(spark, root), output_root(spark), _own_folder(spark, "top_miners_report"))
 
 
 def gas_trends_report(spark: SparkSession, root: str) -> DataFrame:
     """Monthly gas price sums and contract gas sums, written as two results."""
     return R.gas_trends_report(
-        read_transactions(spark, root), read_contracts(spark, root), output_root(spark), run_id(spark)
+        read_transactions(spark, root), read_contracts(spark, root), output_root(spark), _own_folder(spark, "gas_trends_report")
     )
 
 
 def scam_flows_report(spark: SparkSession, root: str) -> DataFrame:
     """Scam value per category and month, written with the per-report totals."""
-    return R.scam_flows_report(read_transactions(spark, root), read_scams(spark, root), output_root(spark), run_id(spark))
+    return R.scam_flows_report(read_transactions(spark, root), read_scams(spark, root), output_root(spark), _own_folder(spark, "scam_flows_report"))
 
 
 def encode_result_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -436,6 +467,16 @@ def address_rank(spark: SparkSession, root: str) -> DataFrame:
     return GR.address_rank(read_transactions(spark, root))
 
 
+def core_wallets(spark: SparkSession, root: str) -> DataFrame:
+    """How deep each address sits in the densely linked centre of the transfer graph."""
+    return GR.core_wallets(read_transactions(spark, root))
+
+
+def circular_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of addresses among which money can return to its sender within a month."""
+    return GR.circular_transfers(read_transactions(spark, root))
+
+
 # Models and sampling ----------------------------------------------------------------------
 
 def gas_price_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -453,6 +494,11 @@ def sample_transactions(spark: SparkSession, root: str) -> DataFrame:
     return MD.sample_transactions(read_transactions(spark, root))
 
 
+def wallet_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses in six groups of similar behaviour."""
+    return MD.wallet_segments(read_transactions(spark, root))
+
+
 def scam_address_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Likelihood score of being a scam address for every receiving address."""
     return MD.scam_address_scores(
@@ -517,7 +563,7 @@ def scam_cashout_report(spark: SparkSession, root: str) -> DataFrame:
 
 def export_text_run(spark: SparkSession, root: str) -> DataFrame:
     """All eight core analyses straight from raw export lines, written as one run."""
-    return R.export_text_run(read_export_lines(spark, root), output_root(spark), run_id(spark))
+    return R.export_text_run(read_export_lines(spark, root), output_root(spark), _own_folder(spark, "export_text_run"))
 
 
 def _written(result: DataFrame, name: str) -> DataFrame:

@@ -26,7 +26,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _placement(spark, rows: int, rows_per_part: int = 200_000) -> int:
+def _placement(spark, rows: int, rows_per_part: int = 4_000_000) -> int:
     """Partitions for an edge list of ``rows`` rows: about ``rows_per_part`` each."""
     return max(2, -(-rows // rows_per_part))
 
@@ -54,6 +54,35 @@ def _checkpoint_placed(df: DataFrame, parts: int, column: str) -> DataFrame:
         spark.conf.set("spark.sql.adaptive.enabled", previous)
 
 
+class PlacedLinks:
+    """Directed links (src, dst) stored so that values of ``src`` reach ``dst`` again and again.
+
+    Links are placed once by source, so a round shuffles only the values. Links of hubs (more than
+    ``hub_degree`` of them; by default at most one hub per partition) are spread by destination and
+    meet a broadcast of the hubs' values.
+    """
+
+    def __init__(self, links: DataFrame, hub_degree: int | None = None) -> None:
+        links = _checkpoint(links.select("src", "dst").distinct())
+        self.count = links.count()
+        parts = _placement(links.sparkSession, self.count)
+        hubs = _hubs(links, "src", hub_degree or max(1000, self.count // parts))
+        self._hubs = hubs if not hubs.isEmpty() else None
+        if self._hubs is None:
+            self._local = _checkpoint_placed(links, parts, "src")
+        else:
+            self._local = _checkpoint_placed(links.join(F.broadcast(hubs), "src", "left_anti"), parts, "src")
+            self._spread = _checkpoint(links.join(F.broadcast(hubs), "src", "left_semi").repartition(parts, "dst"))
+
+    def carry(self, values: DataFrame) -> DataFrame:
+        """``values`` (column ``node`` and others) as they arrive: ``dst`` and the other columns, per link."""
+        values = values.withColumnRenamed("node", "src")
+        out = self._local.join(values, "src").drop("src")
+        if self._hubs is not None:
+            out = out.unionByName(self._spread.join(F.broadcast(values.join(self._hubs, "src")), "src").drop("src"))
+        return out
+
+
 def shortest_hops(
     edges: DataFrame, seeds: DataFrame, max_hops: int, hub_degree: int | None = None
 ) -> DataFrame:

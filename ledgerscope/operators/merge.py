@@ -30,6 +30,15 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     return best.select(*[F.col(f"_best.{c}").alias(c) for c in cols])
 
 
+def latest_per_key(
+    updates: DataFrame, keys: Sequence[str], newest_first: Sequence[str], nullable: Sequence[str] = ()
+) -> DataFrame:
+    """The update that is largest on ``newest_first`` for each key; null keys count only if ``nullable``."""
+    for k in set(keys).difference(nullable):
+        updates = updates.where(F.col(k).isNotNull())
+    return first_per_key(updates, keys, [_negated(updates, c) for c in newest_first])
+
+
 def upsert(
     stored: DataFrame,
     updates: DataFrame,
@@ -45,12 +54,8 @@ def upsert(
     null is a value that matches null. ``updates`` must already carry
     the stored table's columns (plus the ordering columns).
     """
-    has_key = F.lit(True)
-    for k in set(keys).difference(nullable):
-        has_key = has_key & F.col(k).isNotNull()
-    keyed = updates.where(has_key)
-    winners = first_per_key(keyed, keys, [_negated(keyed, c) for c in newest_first])
-    winner_keys = maybe_broadcast(winners.select(*keys).distinct(), bound_by=keyed.select(*keys))
+    winners = latest_per_key(updates, keys, newest_first, nullable)
+    winner_keys = maybe_broadcast(winners.select(*keys).distinct(), bound_by=updates.select(*keys))
     renamed = winner_keys.toDF(*[f"_new_{k}" for k in keys])
     same = [stored[k].eqNullSafe(renamed[f"_new_{k}"]) for k in keys]
     kept = stored.join(renamed, same, "left_anti").select(*stored.columns)

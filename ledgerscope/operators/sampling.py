@@ -1,7 +1,8 @@
 """Exact-size stratified sampling without replacement, with bounded groups.
 
 For a stratum of n rows the sample holds exactly k = max(1, round(fraction * n)) rows, drawn
-uniformly: every row gets a uniform key u from a seeded hash of its values, and the k smallest keys win. Finding the k smallest
+uniformly: every row gets a uniform key u from a seeded hash of its values and its number
+among equal rows, and the k smallest keys win. Finding the k smallest
 never sorts a whole stratum in one task:
 
 1. Rows with u below a per-stratum threshold p (a few standard deviations above k/n) form a
@@ -26,6 +27,22 @@ from ledgerscope.operators.joins import maybe_broadcast
 from ledgerscope.session import checkpoint_dir
 
 
+def _with_copy_number(df: DataFrame) -> DataFrame:
+    """``df`` with ``_copy``, which numbers equal rows from 1; different rows all have 1.
+
+    Rows that occur more than once are found by a hash of their values. Only those are counted and
+    then spread out again.
+    """
+    value = F.xxhash64(*df.columns).alias("_value")
+    repeated = df.groupBy(value).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_value").checkpoint()
+    repeated = maybe_broadcast(repeated)
+    hashed = df.select("*", value)
+    single = hashed.join(repeated, "_value", "left_anti").select(*df.columns, F.lit(1).alias("_copy"))
+    counted = hashed.join(repeated, "_value", "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).cast("int").alias("n"))
+    copies = counted.select(*df.columns, F.explode(F.sequence(F.lit(1), F.col("n"))).alias("_copy"))
+    return single.unionByName(copies)
+
+
 def exact_stratified_sample(
     df: DataFrame,
     strata: Sequence[str],
@@ -36,10 +53,11 @@ def exact_stratified_sample(
 ) -> DataFrame:
     """Exactly ``max(1, round(fraction * n))`` uniformly drawn rows of each stratum."""
     strata = list(strata)
-    # The key depends on the row alone, so the sample is the same however the input is split.
-    drawn = F.pmod(F.xxhash64(F.lit(seed), *df.columns), F.lit(1 << 52))
-    keyed = df.withColumn("_u", drawn / F.lit(float(1 << 52)))
     checkpoint_dir(df.sparkSession)
+    # The key depends on the row alone, so the sample is the same however the input is split.
+    numbered = _with_copy_number(df)
+    drawn = F.pmod(F.xxhash64(F.lit(seed), *numbered.columns), F.lit(1 << 52))
+    keyed = numbered.withColumn("_u", drawn / F.lit(float(1 << 52)))
     # One row per stratum, materialised once: the loop below and the joins read it repeatedly.
     sizes = (
         df.groupBy(*strata)
@@ -71,9 +89,8 @@ def exact_stratified_sample(
             .withColumn("_before", F.col("_cum") - F.col("_c"))
             .checkpoint(eager=True)
         )
-        short = cum.groupBy(*strata).agg(F.max("_cum").alias("_total"), F.first("_k").alias("_k")).where(
-            F.col("_total") < F.col("_k")
-        )
+        drawn_rows = cum.groupBy(*strata).agg(F.max("_cum").alias("_total"))
+        short = sizes.join(drawn_rows, strata, "left").where(F.coalesce("_total", F.lit(0)) < F.col("_k"))
         if short.limit(1).count() == 0:
             break
         margin *= 2

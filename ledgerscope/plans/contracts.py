@@ -9,7 +9,7 @@ address set instead. Facts are always reduced before they meet the contract tabl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions import amount_to_double, month_label, month_start_of
@@ -189,6 +189,42 @@ def contract_deployments_monthly(contracts: DataFrame, blocks: DataFrame) -> Dat
     return m.select(month_label("month_start").alias("month"), "contracts", "erc20", "erc721")
 
 
+def contract_activity_shifts(tx: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Per contract: the day on which its use changed most, with mean calls a day before and after.
+
+    From the day of its first call to the last day of the table, a contract's running number of calls
+    is compared with an even spread of all its calls. The day with the largest difference parts two
+    periods of different use. Between two days with calls the difference can only be largest at
+    either end, so days without calls need no rows of their own.
+    """
+    calls = valid_transactions(tx).groupBy("to_address", F.floor(F.col("block_timestamp") / 86400).alias("day")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    listed = contracts.select(F.col("address").alias("to_address"))
+    calls = calls.join(maybe_broadcast(listed.distinct(), bound_by=listed), "to_address", "left_semi")
+    last = valid_transactions(tx).agg(F.max(F.floor(F.col("block_timestamp") / 86400))).scalar()
+    own = Window.partitionBy("to_address")
+    so_far = own.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    calls = calls.select(
+        "to_address", "day", "n", F.min("day").over(own).alias("first"), F.sum("n").over(own).alias("total"),
+        F.sum("n").over(so_far).alias("upto"),
+    ).withColumn("days", last - F.col("first") + 1)
+    ends = F.array(
+        F.struct((F.col("day") - F.col("first")).alias("at"), (F.col("upto") - F.col("n")).alias("before")),
+        F.struct((F.col("day") - F.col("first") + 1).alias("at"), F.col("upto").alias("before")),
+    )
+    points = calls.select("to_address", "first", "total", "days", F.inline(ends)).where("at > 0 AND at < days")
+    shift = F.abs(F.col("before") * F.col("days") - F.col("total") * F.col("at"))
+    largest = F.max(F.struct(shift.alias("shift"), (-F.col("at")).alias("earliest"), "at", "before", "first", "total", "days"))
+    best = points.groupBy("to_address").agg(largest.alias("b")).select("to_address", "b.*")
+    return best.select(
+        F.col("to_address").alias("address"),
+        F.date_from_unix_date((F.col("first") + F.col("at")).cast("int")).alias("shift_day"),
+        (F.col("before") / F.col("at")).alias("calls_before"),
+        ((F.col("total") - F.col("before")) / (F.col("days") - F.col("at"))).alias("calls_after"),
+    )
+
+
 # DuckDB statements of each result over the raw tables, used by the tests.
 
 _VALID_TX = """(SELECT *, strftime(DATE '1970-01-01' + CAST(floor(block_timestamp / 86400) AS INTEGER), '%Y-%m') AS month
@@ -250,3 +286,17 @@ SELECT strftime(DATE '1970-01-01' + CAST(floor(b.timestamp / 86400) AS INTEGER),
        count(DISTINCT c.address) FILTER (WHERE c.is_erc721) AS erc721
 FROM c JOIN b ON c.block_number = b.number GROUP BY 1
 """
+
+CONTRACT_ACTIVITY_SHIFTS_SQL = """
+WITH c AS (SELECT to_address AS address, CAST(floor(block_timestamp / 86400) AS BIGINT) AS day FROM chain_tx
+           WHERE block_timestamp IS NOT NULL AND to_address IN (SELECT address FROM chain_contracts)),
+e AS (SELECT max(CAST(floor(block_timestamp / 86400) AS BIGINT)) AS last FROM chain_tx),
+t AS (SELECT address, min(day) AS first, count(*) AS total, any_value(last) - min(day) + 1 AS days FROM c, e GROUP BY address),
+d AS (SELECT address, first, total, days, unnest(range(1, days)) AS pos FROM t),
+s AS (SELECT d.address, d.first, d.total, d.days, d.pos, count(*) AS before
+      FROM d JOIN c ON c.address = d.address AND c.day < d.first + d.pos GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY address ORDER BY abs(before * days - total * pos) DESC, pos) AS rn FROM s)
+SELECT address, DATE '1970-01-01' + CAST(first + pos AS INTEGER) AS shift_day, before / pos AS calls_before,
+       (total - before) / (days - pos) AS calls_after
+FROM r WHERE rn = 1
+"""

@@ -1,11 +1,16 @@
-"""Analyses of the transfer graph: fund tracing, address clusters, address importance."""
+"""Analyses of the transfer graph: fund tracing, clusters, importance, cores and rings of addresses."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerscope.functions import month_label, month_start_of
 from ledgerscope.operators import graph as G
+from ledgerscope.operators.density import circular_groups, core_numbers
+from ledgerscope.operators.joins import maybe_broadcast
+from ledgerscope.plans.ingest import dedupe_transactions
+from ledgerscope.session import checkpoint_dir
 
 
 def _valid(tx: DataFrame) -> DataFrame:
@@ -53,6 +58,46 @@ def address_rank(tx: DataFrame, damping: float = 0.85) -> DataFrame:
     return ranks.select(F.col("node").alias("address"), "rank")
 
 
+def core_wallets(tx: DataFrame) -> DataFrame:
+    """Per address: how many others it traded with, and how deep it sits in the centre of the graph."""
+    v = _valid(tx).where(F.col("to_address").isNotNull())
+    edges = v.select(F.col("from_address").alias("a"), F.col("to_address").alias("b"))
+    return core_numbers(edges, _vertices(tx)).withColumnRenamed("node", "address")
+
+
+def circular_transfers(tx: DataFrame) -> DataFrame:
+    """Per month: addresses among which money can return to its sender, and what they moved inside.
+
+    A transaction counts once, in the placement that deduplication keeps, if it moves value between
+    two addresses. Transfers between the same two addresses are added up before the search.
+    """
+    checkpoint_dir(tx.sparkSession)
+    moved = _valid(dedupe_transactions(tx)).where("value > 0 AND to_address IS NOT NULL AND from_address <> to_address")
+    month = month_label(month_start_of("block_timestamp")).alias("month")
+    flows = moved.groupBy(month, "from_address", "to_address").agg(F.sum("value").alias("value")).checkpoint()
+    named = flows.select(
+        F.concat("month", "from_address").alias("src"), F.concat("month", "to_address").alias("dst"), "value"
+    )
+    rings = circular_groups(named).checkpoint()
+    members = maybe_broadcast(rings)
+    start, end = (members.select(F.col("node").alias(c), F.col("ring").alias(f"{c}_ring")) for c in ("src", "dst"))
+    inside = named.join(start, "src").join(end, "dst").where("src_ring = dst_ring")
+    nothing = F.lit(0).cast("decimal(38,0)")
+    sides = inside.select(F.col("src").alias("node"), F.col("value").alias("sent"), nothing.alias("received")).unionByName(
+        inside.select(F.col("dst").alias("node"), nothing.alias("sent"), F.col("value").alias("received"))
+    )
+    sums = sides.groupBy("node").agg(F.sum("sent").alias("sent_inside"), F.sum("received").alias("received_inside"))
+    sizes = rings.groupBy("ring").agg(F.count(F.lit(1)).alias("ring_size"))
+    return rings.join(sizes, "ring").join(sums, "node").select(
+        F.substring("node", 1, 7).alias("month"),
+        F.expr("substring(node, 8)").alias("address"),
+        F.expr("substring(ring, 8)").alias("ring"),
+        "ring_size",
+        "sent_inside",
+        "received_inside",
+    )
+
+
 # DuckDB statements of the exact results over the raw tables, used by the tests (recursive
 # queries that enumerate reachable pairs: fine for test tables, not a plan for large graphs).
 

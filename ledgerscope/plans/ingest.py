@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope import schemas
-from ledgerscope.operators.merge import first_per_key, upsert
+from ledgerscope.operators.merge import first_per_key, latest_per_key, upsert
+from ledgerscope.operators.joins import maybe_broadcast
+from ledgerscope.session import checkpoint_dir
 from ledgerscope.sinks import versioned
 from ledgerscope.sources import lines as L
 
@@ -27,10 +29,16 @@ def merge_transaction_batch(stored: DataFrame, lines: DataFrame) -> DataFrame:
     Per hash the latest-arrived line wins (then the largest line id); its ``load_time`` is its
     arrival time. All stored rows with that hash are replaced.
     """
-    parsed = L.parse_transaction_lines(lines, carry=["arrived_at"]).withColumn(
-        "load_time", F.col("arrived_at")
-    )
-    return upsert(stored, parsed, ["hash"], ARRIVAL_ORDER)
+    return upsert(stored, _arrived_transactions(lines), ["hash"], ARRIVAL_ORDER)
+
+
+def _arrived_transactions(lines: DataFrame) -> DataFrame:
+    return L.parse_transaction_lines(lines, carry=["arrived_at"]).withColumn("load_time", F.col("arrived_at"))
+
+
+def new_transactions(lines: DataFrame) -> DataFrame:
+    """The rows that :func:`merge_transaction_batch` puts in place of all stored ones with their hash."""
+    return latest_per_key(_arrived_transactions(lines), ["hash"], ARRIVAL_ORDER)
 
 
 def merge_block_batch(stored: DataFrame, lines: DataFrame) -> DataFrame:
@@ -57,18 +65,18 @@ def dedupe_transactions(tx: DataFrame) -> DataFrame:
     """One row per hash: latest ``load_time``, then largest ``block_number``, then the other
     columns in table order ascending with nulls first.
 
-    Most hashes occur once, so the copies per hash are counted first on the narrow ``hash``
-    column and joined back; rows of a
-    single-copy hash pass through, and only hashes with copies go through the ordered choice.
+    Few hashes repeat. They are found first, on the hashes alone, and only their rows go through the
+    ordered choice. The others are not shuffled as long as the repeated hashes can be broadcast, and
+    then carry only the columns that the caller uses.
     """
     others = [c for c in schemas.TRANSACTIONS.fieldNames() if c not in ("hash", "load_time", "block_number")]
     order = [-F.unix_micros("load_time"), -F.col("block_number"), *[F.col(c) for c in others]]
     keyed = tx.where(F.col("hash").isNotNull())
-    copies = keyed.groupBy("hash").agg(F.count(F.lit(1)).alias("_copies"))
-    # Both branches join the same way, so the shuffle of the wide rows is done once and reused.
-    tagged = keyed.join(copies, "hash")
-    single = tagged.where(F.col("_copies") == 1).select(*tx.columns)
-    repeated = tagged.where(F.col("_copies") > 1).select(*tx.columns)
+    checkpoint_dir(tx.sparkSession)
+    copies = keyed.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    repeats = maybe_broadcast(copies.select("hash").checkpoint())
+    single = keyed.join(repeats, "hash", "left_anti").select(*tx.columns)
+    repeated = keyed.join(repeats, "hash", "left_semi").select(*tx.columns)
     # Rows without a hash form one group of their own (row groups without nulls are skipped).
     unkeyed = tx.where(F.col("hash").isNull())
     return (

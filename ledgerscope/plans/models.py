@@ -6,6 +6,8 @@ tables, or as Spark ML estimators over per-address features; no table is pulled
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from ledgerscope.session import checkpoint_dir
 from ledgerscope.functions import amount_to_double, month_label
 from ledgerscope.operators.sampling import exact_stratified_sample
 from ledgerscope.operators.validity import valid_transactions
+from ledgerscope.plans.addresses import address_activity
+
+WALLET_FEATURES = ["sent_count", "received_count", "sent_value", "received_value"]
 
 SERIES_START = "2015-08-01"  # month 0 of the ledger series (August 2015)
 
@@ -63,6 +68,7 @@ def monthly_tx_forecast(tx: DataFrame, horizon: int = 6, window: int = 12) -> Da
         F.regr_intercept("y", "x").alias("a"),
         F.regr_count("y", "x").alias("k"),
         F.regr_avgx("y", "x").alias("xbar"),
+        F.regr_avgy("y", "x").alias("ybar"),
         F.regr_sxx("y", "x").alias("sxx"),
         F.regr_syy("y", "x").alias("syy"),
         F.regr_r2("y", "x").alias("r2"),
@@ -75,9 +81,9 @@ def monthly_tx_forecast(tx: DataFrame, horizon: int = 6, window: int = 12) -> Da
         F.col("k") > 2, (F.lit(1.0) - F.coalesce("r2", F.lit(1.0))) * F.col("syy") / (F.col("k") - 2)
     ).otherwise(F.lit(0.0))
     spread = F.lit(1.96) * F.sqrt(
-        resid_var * (F.lit(1.0) + F.lit(1.0) / F.col("k") + (x0 - F.col("xbar")) ** 2 / F.col("sxx"))
+        resid_var * (F.lit(1.0) + F.lit(1.0) / F.col("k") + F.coalesce(F.try_divide((x0 - F.col("xbar")) ** 2, F.col("sxx")), F.lit(0.0)))
     )
-    centre = F.col("a") + F.col("b") * x0
+    centre = F.coalesce(F.col("a") + F.col("b") * x0, F.col("ybar"))  # one month has no slope
     return ahead.select(
         month_label(F.add_months("last_month", F.col("h"))).alias("month"),
         F.exp(centre).alias("forecast"),
@@ -205,6 +211,56 @@ def holdout_auc(scores: DataFrame) -> float:
     return BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(held)
 
 
+def _nearest(centres: list[tuple[float, ...]]) -> F.Column:
+    """The nearest centre's ``distance`` and number ``segment``, the lower number if two are equally near."""
+    def distance(centre: tuple[float, ...]) -> F.Column:
+        return F.sqrt(sum((F.col(name) - x) ** 2 for name, x in zip(WALLET_FEATURES, centre)))
+
+    return F.array_min(F.array(*[F.struct(distance(c).alias("distance"), F.lit(i).alias("segment")) for i, c in enumerate(centres)]))
+
+
+def wallet_segments(tx: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
+    """Addresses in ``k`` groups of similar behaviour, with the distance to the group's centre.
+
+    An address is described by how often it sent and received and how much, on a logarithmic scale.
+    Most addresses are used once or twice and share their description, so clustering works on the
+    distinct descriptions and their numbers. Spark's k-means gives the first centres; they then move
+    to the mean of their addresses until they stand still. A group left without addresses starts
+    again from the address that is farthest from its centre.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    checkpoint_dir(tx.sparkSession)
+    activity = address_activity(tx)
+    coins = {c: F.log10(1 + amount_to_double(c) / 1e18).alias(c) for c in ("sent_value", "received_value")}
+    counts = {c: F.log10(1.0 + F.col(c)).alias(c) for c in ("sent_count", "received_count")}
+    described = activity.select("address", *[(counts | coins)[c] for c in WALLET_FEATURES]).checkpoint()
+    points = described.groupBy(*WALLET_FEATURES).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    distinct = points.count()
+    if not distinct:
+        return described.select("address", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
+    if distinct > k:
+        vectors = VectorAssembler(inputCols=WALLET_FEATURES, outputCol="features").transform(points)
+        fitted = KMeans(k=k, seed=seed, weightCol="n").fit(vectors).clusterCenters()
+    else:
+        fitted = points.select(*WALLET_FEATURES).collect()
+    centres = [tuple(map(float, c)) for c in fitted]
+    moved = 1.0
+    while moved > 0.001:
+        assigned = points.select("*", _nearest(centres).alias("near"))
+        means = assigned.groupBy("near.segment").agg(*[(F.sum(F.col(c) * F.col("n")) / F.sum("n")).alias(c) for c in WALLET_FEATURES])
+        new = {r.segment: tuple(r)[1:] for r in means.collect()}
+        vacant = min(k, distinct) - len(new)
+        for r in assigned.orderBy(F.desc("near.distance"), *WALLET_FEATURES).limit(vacant).collect() if vacant else ():
+            new[next(i for i in range(k) if i not in new)] = tuple(r[c] for c in WALLET_FEATURES)
+            moved = None
+        steps = [math.dist(centres[i], c) if i < len(centres) else 1.0 for i, c in new.items()]
+        moved = 1.0 if moved is None else max(steps)
+        centres = [new[i] for i in sorted(new)]
+    return described.select("address", _nearest(centres).alias("near")).select("address", "near.segment", "near.distance")
+
+
 # DuckDB statements of each result over the raw tables, used by the tests.
 
 GAS_PRICE_TREND_SQL = """

@@ -1,6 +1,6 @@
 """Report jobs: compute an analysis, write it into a per-run folder, return it.
 
-Each report computes its result once (persisted while it is written) and writes each part as
+Each report computes its result once  and writes each part as
 its own folder under ``<output root>/<run id>/``. ``layout='records'`` writes JSON Lines with
 named columns; ``layout='pairs'`` writes the positional ``[[key, number], ...]`` document of
 keyed series, which only suits results bounded by design (one row per month).
@@ -8,7 +8,6 @@ keyed series, which only suits results bounded by design (one row per month).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,12 +47,18 @@ def _write(df: DataFrame, root: str, run_id: str, name: str, layout: str, key=No
     raise ValueError(f"unknown layout {layout!r}")
 
 
+def _computed(result: DataFrame) -> DataFrame:
+    """A small result as stored in the checkpoint folder, so that it is worked out once and held in no memory."""
+    checkpoint_dir(result.sparkSession)
+    return result.checkpoint()
+
+
 def monthly_activity_report(
     tx: DataFrame, root: str, run_id: str | None = None, layout: str = "records"
 ) -> DataFrame:
     """Monthly count and mean value; writes ``monthly_tx_count`` and ``monthly_avg_value``."""
     run_id = run_id or new_run_id()
-    result = monthly_activity(tx).persist(StorageLevel.MEMORY_AND_DISK)
+    result = _computed(monthly_activity(tx))
     _write(result.select("month", "tx_count"), root, run_id, "monthly_tx_count", layout, "month", "tx_count")
     _write(result.select("month", "avg_value"), root, run_id, "monthly_avg_value", layout, "month", "avg_value")
     return result
@@ -63,14 +68,14 @@ def top_contracts_report(
     tx: DataFrame, contracts: DataFrame, root: str, run_id: str | None = None
 ) -> DataFrame:
     """The ten contract rows with the most value, ranked; writes ``top_contracts``."""
-    result = ranked_top_contracts(tx, contracts).persist(StorageLevel.MEMORY_AND_DISK)
+    result = _computed(ranked_top_contracts(tx, contracts))
     write_result(result, root, run_id or new_run_id(), "top_contracts")
     return result
 
 
 def top_miners_report(blocks: DataFrame, root: str, run_id: str | None = None) -> DataFrame:
     """The ten miners with the most block bytes, ranked; writes ``top_miners``."""
-    result = M.ranked_top_miners(blocks).persist(StorageLevel.MEMORY_AND_DISK)
+    result = _computed(M.ranked_top_miners(blocks))
     write_result(result, root, run_id or new_run_id(), "top_miners")
     return result
 
@@ -87,8 +92,8 @@ def gas_trends_report(
     """Monthly gas price sums and contract gas sums; writes both, returns them side by side."""
     run_id = run_id or new_run_id()
     totals = _shared_totals(tx)
-    price = SH.monthly_gas_price(totals).persist(StorageLevel.MEMORY_AND_DISK)
-    gas = SH.monthly_contract_gas(totals, contracts).persist(StorageLevel.MEMORY_AND_DISK)
+    price = _computed(SH.monthly_gas_price(totals))
+    gas = _computed(SH.monthly_contract_gas(totals, contracts))
     write_result(price, root, run_id, "monthly_gas_price")
     write_result(gas, root, run_id, "monthly_contract_gas")
     contract = gas.select(
@@ -108,7 +113,7 @@ def scam_flows_report(
     Both results come from the same receiver-month totals joined to the report rows.
     """
     run_id = run_id or new_run_id()
-    matches = SH.scam_matches(_shared_totals(tx), scams).persist(StorageLevel.MEMORY_AND_DISK)
+    matches = _computed(SH.scam_matches(_shared_totals(tx), scams))
     monthly = SH.monthly_scam_value(matches, scale)
     write_result(monthly, root, run_id, "monthly_scam_value")
     write_result(SH.scam_totals(matches, scale), root, run_id, "scam_totals")

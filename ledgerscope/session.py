@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 
 OUTPUT_ROOT_KEY = "ledgerscope.output.root"
 RUN_ID_KEY = "ledgerscope.run.id"
+INPUT_FORMAT_KEY = "ledgerscope.input.format"
 
 
 def build_session(app_name: str = "ledgerscope", master: str | None = None) -> SparkSession:

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from ledgerscope.sources.object_store import prepared
+
 
 def _path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = jvm.org.apache.hadoop.fs.Path(prepared(spark, path))
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 

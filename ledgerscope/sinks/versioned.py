@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerscope.sinks import storage
+from ledgerscope.sources.object_store import prepared
 
 PREFIX = "version-"
 
@@ -67,5 +68,5 @@ def write_partitioned_once(df: DataFrame, root: str, *partition_cols: str) -> No
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
-        .parquet(root)
+        .parquet(prepared(df.sparkSession, root))
     )

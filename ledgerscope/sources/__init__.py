@@ -1,8 +1,8 @@
 """Readers: ledger tables with explicit schemas, raw export lines, saved result documents."""
 
 from ledgerscope.sources.results import read_pair_results
+from ledgerscope.sources.object_store import configure_object_store
 from ledgerscope.sources.tables import (
-    configure_object_store,
     load_dataset,
     read_blocks,
     read_contracts,

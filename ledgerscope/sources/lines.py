@@ -35,6 +35,7 @@ from ledgerscope.functions import (
     split_fields,
     whole_amount_value,
 )
+from ledgerscope.sources.object_store import prepared
 
 REASONS = ("field_count", "bad_time", "bad_size", "bad_amount", "unknown_source")
 
@@ -45,7 +46,7 @@ def read_raw_lines(spark: SparkSession, path: str, source: str, batch_id: int =
     ``line_id`` and ``line_no`` are unique increasing ids (file order within each split), and
     ``arrived_at`` is the time of reading.
     """
-    raw = spark.read.text(path)
+    raw = spark.read.text(prepared(spark, path))
     return raw.select(
         F.monotonically_increasing_id().alias("line_id"),
         F.lit(source).alias("source"),

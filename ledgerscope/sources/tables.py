@@ -4,21 +4,26 @@ Each ledger table lives under one storage root as ``<root>/<table>.parquet`` (a
 of part files). Tables are read with their declared schema, never inferred, so a reader prunes
 to the columns a query selects and pushes filters into the Parquet scan.
 
-The root may be any Hadoop URI: a local path, ``hdfs://`` or ``s3a://``. For object stores,
-:func:`configure_object_store` sets the S3A connector from configuration: the endpoint comes
-from the caller or the standard ``AWS_ENDPOINT_URL`` variable, credentials from the standard
-AWS credential chain (environment variables, profiles, instance roles), never from code.
+The root may be any Hadoop URI: a local path, ``hdfs://`` or ``s3a://``. Paths on an object
+store are set up from configuration (see :mod:`ledgerscope.sources.object_store`).
+
+A root may also hold the raw text exports, ``<root>/<table>.csv``. The session setting
+``ledgerscope.input.format`` chooses between the formats for all jobs. Of text files, valid lines
+become rows; ``export_lines`` then stands for all lines of the four files.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerscope import schemas
+from ledgerscope.session import INPUT_FORMAT_KEY
+from ledgerscope.sources.lines import read_raw_lines
+from ledgerscope.sources.object_store import prepared
+from ledgerscope.sources.raw import PARSERS, read_raw_table
 
-FORMATS = ("parquet", "orc", "json")
+FORMATS = ("parquet", "orc", "json", "csv")
 
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
@@ -26,70 +31,58 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one ledger table with its explicit schema."""
+def read_table(spark: SparkSession, root: str, name: str, fmt: str | None = None) -> DataFrame:
+    """Read one ledger table with its explicit schema, in the session's input format unless ``fmt`` is given."""
+    fmt = fmt or spark.conf.get(INPUT_FORMAT_KEY, "parquet")
     if fmt not in FORMATS:
         raise ValueError(f"unsupported format {fmt!r}; expected one of {FORMATS}")
+    if fmt == "csv":
+        return _read_text(spark, root, name)
     schema = schemas.TABLES[name]
-    if root.startswith("s3a://"):
-        configure_object_store(spark)
-    return spark.read.schema(schema).format(fmt).load(table_path(root, name, fmt))
+    return spark.read.schema(schema).format(fmt).load(prepared(spark, table_path(root, name, fmt)))
+
+
+def _read_text(spark: SparkSession, root: str, name: str) -> DataFrame:
+    sources = {table: source for source, (_, table) in PARSERS.items()}
+    if name in sources:
+        return read_raw_table(spark, table_path(root, name, "csv"), sources[name])
+    if name != "export_lines":
+        raise ValueError(f"{name} has no text export")
+    out = None
+    for number, (table, source) in enumerate(sources.items()):
+        lines = read_raw_lines(spark, table_path(root, table, "csv"), source, number)
+        lines = lines.withColumn("line_id", F.col("line_id") * len(sources) + number)  # unique over all files
+        out = lines if out is None else out.unionByName(lines)
+    return out
 
 
-def read_transactions(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+def read_transactions(spark: SparkSession, root: str, fmt: str | None = None) -> DataFrame:
     return read_table(spark, root, "chain_tx", fmt)
 
 
-def read_receipts(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+def read_receipts(spark: SparkSession, root: str, fmt: str | None = None) -> DataFrame:
     return read_table(spark, root, "chain_receipts", fmt)
 
 
-def read_blocks(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+def read_blocks(spark: SparkSession, root: str, fmt: str | None = None) -> DataFrame:
     return read_table(spark, root, "chain_blocks", fmt)
 
 
-def read_contracts(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+def read_contracts(spark: SparkSession, root: str, fmt: str | None = None) -> DataFrame:
     return read_table(spark, root, "chain_contracts", fmt)
 
 
-def read_scams(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+def read_scams(spark: SparkSession, root: str, fmt: str | None = None) -> DataFrame:
     return read_table(spark, root, "scam_reports", fmt)
 
 
-def read_export_lines(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+def read_export_lines(spark: SparkSession, root: str, fmt: str | None = None) -> DataFrame:
     return read_table(spark, root, "export_lines", fmt)
 
 
-def load_dataset(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+def load_dataset(spark: SparkSession, root: str, fmt: str | None = None) -> dict[str, DataFrame]:
     """The four ledger tables under one root, keyed by table name."""
     return {
         name: read_table(spark, root, name, fmt)
         for name in ("chain_tx", "chain_blocks", "chain_contracts", "scam_reports")
     }
-
-
-def configure_object_store(
-    spark: SparkSession,
-    endpoint: str | None = None,
-    path_style_access: bool | None = None,
-    encryption: bool | None = None,
-) -> None:
-    """Point the S3A connector at an S3-compatible store.
-
-    ``endpoint`` defaults to the ``AWS_ENDPOINT_URL`` environment variable. Credentials are
-    left to the connector's default provider chain. Path-style access and transport encryption
-    (TLS) are on by default. A setting that the session already has stays, unless an argument
-    asks for another.
-    """
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    stated_endpoint, endpoint = endpoint, os.environ.get("AWS_ENDPOINT_URL")
-    settings = {
-        "fs.s3a.endpoint": (stated_endpoint, endpoint),
-        "fs.s3a.path.style.access": (path_style_access, "true"),
-        "fs.s3a.connection.ssl.enabled": (encryption, "true"),
-    }
-    for key, (asked, default) in settings.items():
-        if asked is not None:
-            conf.set(key, str(asked).lower() if isinstance(asked, bool) else asked)
-        elif default and all(s.endswith("-default.xml") for s in conf.getPropertySources(key) or ()):
-            conf.set(key, default)

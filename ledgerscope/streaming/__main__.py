@@ -18,7 +18,7 @@ from ledgerscope.session import build_session
 from ledgerscope.sources import read_contracts, read_scams
 from ledgerscope.streaming import jobs as SJ
 
-JOBS = ("monthly_activity", "contract_gas", "miner_totals", "scam_alerts", "line_ingest")
+JOBS = ("monthly_activity", "contract_gas", "miner_totals", "scam_alerts", "wallet_sessions", "line_ingest")
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -47,6 +47,8 @@ def main(argv: list[str] | None = None) -> int:
         q = SJ.start_contract_gas(spark, a.source, read_contracts(spark, a.tables), a.out, a.checkpoint, a.max_files, now)
     elif a.job == "miner_totals":
         q = SJ.start_miner_totals(spark, a.source, a.out, a.checkpoint, a.max_files, now)
+    elif a.job == "wallet_sessions":
+        q = SJ.start_wallet_sessions(spark, a.source, a.out, a.checkpoint, a.max_files, now)
     elif a.job == "scam_alerts":
         q = SJ.start_scam_alerts(spark, a.source, read_scams(spark, a.tables), a.out, a.checkpoint, a.max_files, now)
     else:
@@ -58,6 +60,7 @@ def main(argv: list[str] | None = None) -> int:
             "contract_gas": SJ.read_contract_gas,
             "miner_totals": SJ.read_miner_totals,
             "scam_alerts": SJ.read_scam_alerts,
+            "wallet_sessions": SJ.read_wallet_sessions,
             "line_ingest": SJ.read_ingested_transactions,
         }
         readers[a.job](spark, a.out).show(a.show, truncate=False)

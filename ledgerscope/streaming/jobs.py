@@ -8,7 +8,7 @@ continues from the saved progress.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -189,6 +189,72 @@ def read_scam_alerts(spark: SparkSession, out: str) -> DataFrame:
     return io.appended_rows(spark, out, ALERTS)
 
 
+# Wallet sessions ----------------------------------------------------------------------------
+#
+# Transactions of one wallet within one stretch of ``PAUSE`` seconds always belong to one session, so
+# a micro-batch keeps only their first and last time, count and value. Such rows from any number of
+# batches add up, in any order. Sessions are put together on reading, so a late row can still
+# extend a session or join two, and no state grows with time.
+
+PAUSE = 86_400
+STRETCHES = T.StructType(
+    [
+        T.StructField("from_address", T.StringType()),
+        T.StructField("stretch", T.LongType()),
+        T.StructField("session_start", T.LongType()),
+        T.StructField("session_end", T.LongType()),
+        T.StructField("tx_count", T.LongType()),
+        T.StructField("total_value", T.DecimalType(38, 0)),
+    ]
+)
+
+
+def _joined_stretches(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy("from_address", *keys).agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("tx_count").alias("tx_count"),
+        F.sum("total_value").alias("total_value"),
+    )
+
+
+def wallet_stretches(transactions: DataFrame) -> DataFrame:
+    """Valid transactions of a batch, added up per wallet and stretch of time."""
+    rows = valid_transactions(transactions).select(
+        "from_address",
+        F.floor(F.col("block_timestamp") / PAUSE).alias("stretch"),
+        F.col("block_timestamp").alias("session_start"),
+        F.col("block_timestamp").alias("session_end"),
+        F.lit(1).cast("long").alias("tx_count"),
+        F.col("value").alias("total_value"),
+    )
+    return _joined_stretches(rows, "stretch")
+
+
+def start_wallet_sessions(
+    spark: SparkSession, source: str, out: str, checkpoint: str,
+    max_files_per_trigger: int | None = None, available_now: bool = True,
+) -> StreamingQuery:
+    stream = io.transaction_stream(spark, source, max_files_per_trigger)
+
+    def sink(batch: DataFrame, epoch_id: int) -> None:
+        io.write_epoch(wallet_stretches(batch), out, epoch_id)
+
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def read_wallet_sessions(spark: SparkSession, out: str) -> DataFrame:
+    """All sessions so far: a pause of more than ``PAUSE`` seconds ends one."""
+    stretches = _joined_stretches(io.appended_rows(spark, out, STRETCHES), "stretch")
+    in_order = Window.partitionBy("from_address").orderBy("stretch")
+    pause = F.col("session_start") - F.lag("session_end").over(in_order)
+    numbered = stretches.withColumn("begins", F.when(pause <= PAUSE, 0).otherwise(1))
+    numbered = numbered.withColumn("session", F.sum("begins").over(in_order))
+    return _joined_stretches(numbered, "session").drop("session")
+
+
 # Line ingest -------------------------------------------------------------------------------
 
 def _ingest_batch(typed_out: str, quarantine_out: str):

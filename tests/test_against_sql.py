@@ -6,6 +6,7 @@ import pytest
 
 from ledgerscope import jobs
 from ledgerscope.plans import addresses as A
+from ledgerscope.plans import audit as AU
 from ledgerscope.plans import contracts as C
 from ledgerscope.plans import fees as FE
 from ledgerscope.plans import graph as GR
@@ -13,6 +14,7 @@ from ledgerscope.plans import ingest as I
 from ledgerscope.plans import miners as M
 from ledgerscope.plans import models as MD
 from ledgerscope.plans import monthly as MO
+from ledgerscope.plans import refresh as RF
 from ledgerscope.plans import reports as R
 from ledgerscope.plans import scams as S
 from ledgerscope.plans import series as SE
@@ -92,6 +94,9 @@ CASES = [
     (jobs.merge_block_batch, I.MERGE_BLOCK_BATCH_SQL),
     (jobs.merge_contract_batch, I.MERGE_CONTRACT_BATCH_SQL),
     (jobs.merge_scam_batch, I.MERGE_SCAM_BATCH_SQL),
+    (jobs.contract_activity_shifts, C.CONTRACT_ACTIVITY_SHIFTS_SQL),
+    (jobs.ledger_audit, AU.LEDGER_AUDIT_SQL),
+    (jobs.monthly_refresh, RF.MONTHLY_REFRESH_SQL),
     (jobs.scam_fund_tracing, GR.SCAM_FUND_TRACING_SQL),
     (jobs.address_clusters, GR.ADDRESS_CLUSTERS_SQL),
 ]

@@ -145,3 +145,111 @@ def test_fund_tracing_with_hub_split_matches_default(spark):
     split = {(r.node, r.hop) for r in shortest_hops(edges, seeds, 3, hub_degree=2).collect()}
     plain = {(r.address, r.hop) for r in jobs.scam_fund_tracing(spark, root).collect()}
     assert split == plain
+
+
+def _cores(neighbours: dict) -> dict:
+    """Core numbers by taking away the vertex with the fewest neighbours left."""
+    left = {a: set(b) for a, b in neighbours.items()}
+    cores, k = {}, 0
+    while left:
+        a = min(left, key=lambda x: len(left[x]))
+        k = max(k, len(left[a]))
+        cores[a] = k
+        for b in left.pop(a):
+            left[b].discard(a)
+    return cores
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_core_wallets_match_peeling(spark, tables):
+    tx = _tx(tables)
+    neighbours = defaultdict(set)
+    for a, b in zip(tx.from_address, tx.to_address):
+        neighbours[a]
+        if b is not None and a != b:
+            neighbours[a].add(b)
+            neighbours[b].add(a)
+        elif b is not None:
+            neighbours[b]
+    cores = _cores(neighbours)
+    found = {r.address: (r.neighbours, r.core) for r in jobs.core_wallets(spark, str(data_dir() / tables)).collect()}
+    assert found == {a: (len(n), cores[a]) for a, n in neighbours.items()}
+
+
+def _random_links(n: int, links: int) -> list[tuple[str, str]]:
+    import random
+
+    rng = random.Random(9)
+    hub = [("v000", f"v{rng.randrange(n):03d}") for _ in range(links // 4)]
+    return hub + [(f"v{rng.randrange(n):03d}", f"v{min(n - 1, int(rng.expovariate(8 / n))):03d}") for _ in range(links)]
+
+
+@pytest.mark.parametrize("hub_degree", [None, 4])
+def test_cores_and_rings_of_random_links(spark, hub_degree):
+    """Dense enough for several cores; rings checked by following links from every vertex."""
+    from ledgerscope.operators.density import circular_groups, core_numbers
+
+    links = _random_links(120, 190)
+    links += [(f"w{i}", f"w{i // 4 * 4 + (i + 1) % 4}") for i in range(12)] + [("v001", "w0"), ("w1", "w5")]
+    df = spark.createDataFrame(links, "src string, dst string")
+    neighbours, ahead = defaultdict(set), defaultdict(set)
+    for a, b in links:
+        neighbours[a], neighbours[b]
+        ahead[a].add(b)
+        if a != b:
+            neighbours[a].add(b)
+            neighbours[b].add(a)
+    nodes = spark.createDataFrame([(a,) for a in neighbours], "node string")
+    cores = core_numbers(df.toDF("a", "b"), nodes, hub_degree)
+    assert {r.node: r.core for r in cores.collect()} == _cores(neighbours)
+
+    def reach(a):
+        seen, waiting = set(), [a]
+        while waiting:
+            new = ahead[waiting.pop()] - seen
+            seen |= new
+            waiting += new
+        return seen
+
+    reached = {a: reach(a) for a in list(neighbours)}
+    want = {}
+    for a in reached:
+        ring = {b for b in reached[a] if a in reached[b]} | {a}
+        if len(ring) > 1:
+            want[a] = min(ring)
+    assert len(set(want.values())) > 1
+    assert {r.node: r.ring for r in circular_groups(df, hub_degree).collect()} == want
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_circular_transfers(spark, tables):
+    from ledgerscope.plans.ingest import dedupe_transactions
+    from ledgerscope.sources import read_transactions
+
+    kept = dedupe_transactions(read_transactions(spark, str(data_dir() / tables))).where("block_timestamp IS NOT NULL")
+    rows = kept.selectExpr("date_format(timestamp_seconds(block_timestamp div 86400 * 86400 + 43200), 'yyyy-MM') AS m", "from_address", "to_address", "value")
+    months = defaultdict(list)
+    for m, a, b, v in rows.collect():
+        if v > 0 and b is not None and a != b:
+            months[m].append((a, b, int(v)))
+    want = set()
+    for m, moved in months.items():
+        ahead = defaultdict(set)
+        for a, b, _ in moved:
+            ahead[a].add(b)
+        reached = {}
+        for a in {x for pair in moved for x in pair[:2]}:
+            seen, waiting = set(), [a]
+            while waiting:
+                new = ahead[waiting.pop()] - seen
+                seen |= new
+                waiting += new
+            reached[a] = seen
+        for a in reached:
+            ring = {b for b in reached[a] if a in reached[b]}
+            if len(ring) > 1:
+                sent = sum(v for x, y, v in moved if x == a and y in ring)
+                received = sum(v for x, y, v in moved if y == a and x in ring)
+                want.add((m, a, min(ring), len(ring), sent, received))
+    found = {(r.month, r.address, r.ring, r.ring_size, int(r.sent_inside), int(r.received_inside)) for r in jobs.circular_transfers(spark, str(data_dir() / tables)).collect()}
+    assert found == want

@@ -159,7 +159,7 @@ def test_shuffle_partitions_sized_from_stored_bytes(spark):
 
 
 def test_object_store_settings_of_the_session_stay(spark):
-    from ledgerscope.sources.tables import configure_object_store
+    from ledgerscope.sources import configure_object_store
 
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     names = ["fs.s3a.connection.ssl.enabled", "fs.s3a.path.style.access"]

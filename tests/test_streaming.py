@@ -81,6 +81,21 @@ def test_stream_miner_totals(spark, scratch_dir):
     assert_same_rows(got, [tuple(r) for r in want.collect()])
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_stream_wallet_sessions(spark, scratch_dir, tables):
+    base = scratch_dir / f"s_sessions_{tables}"
+    land = base / "landing"
+    files = _land("chain_tx", "load_time", land, 4, tables)
+    _run_twice(SJ.start_wallet_sessions, land, files, spark, str(land), str(base / "out"), str(base / "ckpt"), 1)
+    tx = pd.read_parquet(data_dir() / tables / "chain_tx.parquet").dropna(subset="block_timestamp")
+    want = []
+    for address, own in tx.sort_values("block_timestamp").groupby("from_address", dropna=False):
+        for _, part in own.groupby((own.block_timestamp.diff() > 86_400).cumsum()):
+            times = part.block_timestamp
+            want.append((address, int(times.min()), int(times.max()), len(part), int(sum(part.value))))
+    assert_same_rows(SJ.read_wallet_sessions(spark, str(base / "out")), want)
+
+
 def test_stream_scam_alerts(spark, scratch_dir):
     base = scratch_dir / "s_alerts"
     land = base / "landing"
