@@ -2,15 +2,16 @@
 
 A bounded sample of labelled texts is the memory of the scorer. Examples and texts are TF-IDF vectors
 over all their words; a word that toxic examples have more often than clean ones, beyond chance,
-weighs more by the logarithm of how much more often. The examples lie in blocks, and an inverted index holds
-for each word the largest weight in each block. A search leaves out the blocks that can't reach the
-k best of the most promising ones, so it is exact. The neighbours vote by cosine; how often a given
+weighs more by the logarithm of how much more often. An index with the largest weights per block of
+examples leaves out the blocks that can't hold one of the nearest, so a search is exact. The neighbours vote by cosine; how often a given
 vote was right among the examples themselves, each left out in turn, makes it a probability.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -19,10 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.stored import numbered, stored
-from ledgerscope.llm.words import NOT_LETTERS, hash_words, shingles, text_slices
+from ledgerscope.llm.words import NOT_LETTERS, hash_words, text_slices
 
 _BLOCK = 256
 
+#: More than single precision can be off in a cosine.
+_ROUNDING = 2e-5
+
+#: Texts that are scored together.
+_TOGETHER = 128
+
 
 def _ranges(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The numbers from each begin up to its end, one range after another."""
@@ -31,55 +38,103 @@ def _ranges(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 class BlockMaxIndex:
-    """Exact k nearest sparse unit vectors by cosine."""
-
-    def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int) -> None:
-        order = np.lexsort((rows, terms))
-        self.rows, self.weights = rows[order].astype(np.int32), weights[order]
-        self.n_rows = int(rows.max()) + 1 if len(rows) else 0
-        self.starts = np.searchsorted(terms[order], np.arange(n_terms + 1))
-        pairs = terms[order].astype(np.int64) << 32 | self.rows // _BLOCK
-        firsts = np.flatnonzero(np.r_[True, pairs[1:] != pairs[:-1]]) if len(pairs) else np.zeros(0, int)
-        self.block_of = (pairs[firsts] & 0xFFFFFFFF).astype(np.int32)
-        self.block_max = np.maximum.reduceat(self.weights, firsts) if len(firsts) else np.zeros(0)
-        self.block_from = np.r_[firsts, len(pairs)].astype(np.int32 if len(pairs) < 1 << 31 else np.int64)
-        self.block_starts = np.searchsorted(pairs[firsts] >> 32, np.arange(n_terms + 1))
-
-    def vectors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where each row's terms begin, the terms of all rows and their weights."""
-        order = np.argsort(self.rows, kind="stable")
-        terms = np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
-        return np.searchsorted(self.rows[order], np.arange(self.n_rows + 1)), terms[order], self.weights[order]
+    """Exact k nearest sparse unit vectors by cosine, for many queries at once.
+
+    The rows lie in blocks. Rare terms have inverted lists, which are short. The ``common`` most
+    frequent terms have their weights in a dense matrix, and the largest weight in each block. For a
+    query, the lists give every row's share of the cosine that comes from rare terms. The largest
+    such share in a block and the block's largest common weights bound what its rows can reach, so
+    common terms are only worked out for blocks that may hold one of the k nearest.
+    """
+
+    def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int, common: int = 512) -> None:
+        order = np.argsort(rows, kind="stable")
+        rows, self.terms, self.weights = rows[order], terms[order].astype(np.int32), weights[order]
+        self.n_rows = int(rows[-1]) + 1 if len(rows) else 0
+        self.starts = np.searchsorted(rows, np.arange(self.n_rows + 1))
+        frequent = np.argsort(-np.bincount(terms, minlength=n_terms), kind="stable")[:common]
+        self.column = np.full(n_terms, -1, np.int32)
+        self.column[frequent] = np.arange(len(frequent))
+        column = self.column[self.terms]
+        is_common = column >= 0
+        self.dense = np.zeros((self.n_rows, len(frequent)), np.float32)
+        self.dense[rows[is_common], column[is_common]] = self.weights[is_common]
+        self.blocks = np.arange(0, self.n_rows, _BLOCK)
+        self.most = np.maximum.reduceat(self.dense, self.blocks, 0) if self.n_rows else self.dense
+        rare = np.flatnonzero(~is_common)
+        rare = rare[np.argsort(self.terms[rare], kind="stable")]
+        self.list_rows, self.list_weights = rows[rare].astype(np.int32), self.weights[rare].astype(np.float32)
+        self.lists = np.searchsorted(self.terms[rare], np.arange(n_terms + 1))
+        self.query = np.zeros(n_terms)
+
+    def row(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        """Terms and weights of one row."""
+        here = slice(*self.starts[i : i + 2]) if i < self.n_rows else slice(0, 0)
+        return self.terms[here], self.weights[here]
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Rows and cosines of the ``k`` nearest, ties by row number; ``skip`` is left out."""
-        begins, ends = self.block_starts[terms], self.block_starts[terms + 1]
-        entries, query = _ranges(begins, ends), np.repeat(weights, ends - begins)
-        blocks = self.block_of[entries]
-        bounds = np.bincount(blocks, query * self.block_max[entries])
-
-        def best(wanted: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-            if wanted is None:
-                a, b, q = self.starts[terms], self.starts[terms + 1], weights
-            else:
-                here = np.flatnonzero(wanted[blocks])
-                a, b, q = self.block_from[entries[here]], self.block_from[entries[here] + 1], query[here]
-            posts = _ranges(a, b)
-            cosines = np.bincount(self.rows[posts], self.weights[posts] * np.repeat(q, b - a), self.n_rows)
-            if skip >= 0:
-                cosines[skip] = 0
-            least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
-            found = np.flatnonzero((cosines >= least - 1e-11) & (cosines > 0))
-            found = found[np.lexsort((found, -np.round(cosines[found], 12)))[:k]]
-            return found, cosines[found]
-
-        first = np.zeros(len(bounds), bool)
-        first[np.argsort(-bounds, kind="stable")[:8]] = True
-        found, scores = best(first)
-        rest = bounds >= scores[-1] - 1e-11 if len(scores) >= k else bounds > 0
-        if (rest & ~first).any():
-            found, scores = best(rest | first if rest.mean() < 0.3 else None)
-        return found, scores
+        return self.nearest_of_each([(terms, weights)], k, [skip])[0]
+
+    def nearest_of_each(
+        self, queries: list[tuple[np.ndarray, np.ndarray]], k: int, skip: list[int]
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """:meth:`nearest` for every query."""
+        if not self.n_rows:
+            return [(np.zeros(0, int), np.zeros(0))] * len(queries)
+        scores = np.zeros((len(queries), self.n_rows), np.float32)
+        common = np.zeros((len(queries), self.dense.shape[1]), np.float32)
+        for i, (terms, weights) in enumerate(queries):
+            column = self.column[terms]
+            common[i, column[column >= 0]] = weights[column >= 0]
+            rare, own = terms[column < 0], weights[column < 0]
+            begins, ends = self.lists[rare], self.lists[rare + 1]
+            posts = _ranges(begins, ends)
+            products = self.list_weights[posts] * np.repeat(own, ends - begins)
+            scores[i] = np.bincount(self.list_rows[posts], products, self.n_rows)
+        bounds = np.maximum.reduceat(scores, self.blocks, 1) + common @ self.most.T
+        waiting = np.ones(bounds.shape, bool)
+
+        def work_out(wanted: np.ndarray) -> None:
+            """Add the common terms' share for the blocks that enough queries want, or for those queries."""
+            for block in np.flatnonzero(wanted.any(0)).tolist():
+                rows, who = slice(self.blocks[block], self.blocks[block] + _BLOCK), wanted[:, block]
+                who = slice(None) if 4 * who.sum() > len(who) and waiting[:, block].all() else np.flatnonzero(who)
+                scores[who, rows] += common[who] @ self.dense[rows].T
+                waiting[who, block] = False
+
+        promising = np.zeros(bounds.shape, bool)
+        np.put_along_axis(promising, np.argpartition(-bounds, min(2, bounds.shape[1] - 1), 1)[:, :2], True, 1)
+        work_out(promising)
+        out = []
+        least = np.empty(len(queries), np.float32)
+        for i, left_out in enumerate(skip):
+            if left_out >= 0:
+                scores[i, left_out] = -1
+            known = scores[i][np.repeat(~waiting[i], _BLOCK)[: self.n_rows]]
+            least[i] = np.partition(known, -k)[-k] if len(known) > k else 0
+        work_out((bounds >= least[:, None] - _ROUNDING) & waiting)
+        for i, (terms, weights) in enumerate(queries):
+            if skip[i] >= 0:
+                scores[i, skip[i]] = -1
+            found = np.flatnonzero(scores[i] >= max(least[i] - _ROUNDING, 0))
+            if len(found) > k:
+                rough = scores[i][found]
+                found = found[rough >= np.partition(rough, -k)[-k] - _ROUNDING]
+            out.append(self._exact(found, terms, weights, k))
+        return out
+
+    def _exact(self, found: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The k nearest of a few rows, in double precision."""
+        self.query[terms] = weights
+        sizes = self.starts[found + 1] - self.starts[found]
+        entries = _ranges(self.starts[found], self.starts[found + 1])
+        products = self.weights[entries] * self.query[self.terms[entries]]
+        cosines = np.bincount(np.repeat(np.arange(len(found)), sizes), products, len(found))
+        self.query[terms] = 0
+        best = np.lexsort((found, -np.round(cosines, 12)))[:k]
+        best = best[cosines[best] > 0]
+        return found[best], cosines[best]
 
 
 def rising_steps(votes: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,79 +164,93 @@ def rising_steps(votes: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.n
 class Memory:
     """Labelled examples as vectors over all their words, ready to score other texts.
 
-    ``words`` holds the words of all examples, end to end, and ``bounds`` where each one's begin.
+    ``words`` and ``counts`` hold the distinct words of all examples and how often each occurs, end
+    to end, and ``bounds`` where each example's begin. Only this compact form is sent to the workers,
+    which build the index from it.
     """
 
-    def __init__(self, ids: np.ndarray, toxic: np.ndarray, words: np.ndarray, bounds: np.ndarray, k: int) -> None:
+    def __init__(
+        self, ids: np.ndarray, toxic: np.ndarray, words: np.ndarray, counts: np.ndarray, bounds: np.ndarray, k: int
+    ) -> None:
         self.ids, self.toxic, self.k = ids, toxic.astype(float), k
         n, bad = len(ids), self.toxic.sum()
         good = n - bad
         if not bad or not good:
-            words, bounds = words[:0], np.zeros(n + 1, np.int64)
-        self.terms, place = np.unique(words, return_inverse=True)
-        pairs, counts = np.unique(np.repeat(np.arange(n), np.diff(bounds)) * len(self.terms) + place, return_counts=True)
-        rows, terms = np.divmod(pairs, max(1, len(self.terms)))
-        df = np.bincount(terms, minlength=len(self.terms))
-        b = np.bincount(terms, self.toxic[rows], len(self.terms))
+            words, counts, bounds = words[:0], counts[:0], np.zeros(n + 1, np.int64)
+        self.terms = np.unique(words)
+        self.places, self.counts, self.bounds = np.searchsorted(self.terms, words).astype(np.int32), counts, bounds
+        df = np.bincount(self.places, minlength=len(self.terms))
+        b = np.bincount(self.places, np.repeat(self.toxic, np.diff(bounds)), len(self.terms))
         share = df / max(1, n)
         spread = np.sqrt(share * (1 - share) * (1 / max(1, bad) + 1 / max(1, good)))
         clear = (b / max(1, bad) - (df - b) / max(1, good)) / np.maximum(spread, 1e-9)
         odds = np.log((b + 0.5) / (bad + 1) * (good + 1) / (df - b + 0.5))
         self.weight_of_new = np.log(1 + n) + 1
         self.weight_of = (np.log((1 + n) / (1 + df)) + 1) * np.where((clear > 3) & (b >= 5), 1 + odds, 1)
-        weights = (1 + np.log(counts)) * self.weight_of[terms]
-        weights /= np.sqrt(np.bincount(rows, weights**2, n))[rows]
-        self.index = BlockMaxIndex(rows, terms, weights, len(self.terms))
-        self.examples = None
         bare = np.diff(bounds) == 0
         self.without_terms = (self.toxic[bare].sum() + bad / max(1, n)) / (bare.sum() + 1)
         self.steps = np.zeros(1), np.zeros(1)
 
-    def vote(self, terms: np.ndarray, weights: np.ndarray, skip: int = -1) -> tuple[float, np.ndarray, np.ndarray]:
-        rows, cosines = self.index.nearest(terms, weights, self.k, skip)
+    @cached_property
+    def index(self) -> BlockMaxIndex:
+        rows = np.repeat(np.arange(len(self.ids)), np.diff(self.bounds))
+        weights = (1 + np.log(self.counts)) * self.weight_of[self.places]
+        weights /= np.sqrt(np.bincount(rows, weights**2, len(self.ids)))[rows]
+        return BlockMaxIndex(rows, self.places, weights, len(self.terms))
+
+    def _vote(self, rows: np.ndarray, cosines: np.ndarray) -> float:
         total = cosines.sum()
-        return (float((cosines * self.toxic[rows]).sum() / total) if total > 0 else 0.0), rows, cosines
+        return float((cosines * self.toxic[rows]).sum() / total) if total > 0 else 0.0
 
-    def vote_without(self, i: int) -> float | None:
-        """The vote of the other examples on example ``i``; none when it has no words."""
-        if self.examples is None:
-            self.examples = self.index.vectors()
-        starts, terms, weights = self.examples
-        here = slice(*starts[i : i + 2]) if i < self.index.n_rows else slice(0, 0)
-        return self.vote(terms[here], weights[here], skip=i)[0] if len(terms[here]) else None
+    def votes_without(self, examples: list[int]) -> list[float | None]:
+        """For each example the vote of all others; none when it has no words."""
+        queries = [self.index.row(i) for i in examples]
+        found = self.index.nearest_of_each(queries, self.k, examples if self.index.n_rows else [-1] * len(examples))
+        return [self._vote(*near) if len(terms) else None for (terms, _), near in zip(queries, found)]
 
     def calibrate(self, votes: dict[int, float]) -> None:
         """Learn from the votes on the examples how probable a vote makes it that a text is toxic."""
         if votes:
             self.steps = rising_steps(np.array(list(votes.values())), self.toxic[list(votes)])
 
-    def score(self, words: np.ndarray) -> tuple[float, list[int], list[float]]:
-        """Probability that a text of these words is toxic, with the nearest examples as evidence."""
+    def _vector(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The known words of a text and their weights, normalised over all its words."""
         words, n = np.unique(words, return_counts=True)
         place = np.minimum(np.searchsorted(self.terms, words), max(0, len(self.terms) - 1))
         known = self.terms[place] == words if len(self.terms) else np.zeros(len(words), bool)
         if not known.any():
-            return self.without_terms, [], []
+            return place[:0], np.zeros(0)
         weights = (1 + np.log(n)) * np.where(known, self.weight_of[place], self.weight_of_new)
-        weights /= np.sqrt((weights**2).sum())
-        vote, rows, cosines = self.vote(place[known], weights[known])
-        level = self.steps[1][max(0, np.searchsorted(self.steps[0], vote, "right") - 1)]
-        return float(level), self.ids[rows[:3]].tolist(), cosines[:3].tolist()
+        return place[known], weights[known] / np.sqrt((weights**2).sum())
 
     def score_texts(self, texts: pa.Array) -> list[tuple[float, list[int], list[float]]]:
-        """:meth:`score` of every text of a column."""
+        """For each text the probability that it is toxic, with the nearest examples as evidence."""
         words, bounds = hash_words(texts, NOT_LETTERS)
-        return [self.score(words[a:b]) for a, b in zip(bounds, bounds[1:])]
+        out = []
+        for at in range(0, len(texts), _TOGETHER):
+            some = bounds[at : at + _TOGETHER + 1]
+            queries = [self._vector(words[a:b]) for a, b in zip(some, some[1:])]
+            found = self.index.nearest_of_each(queries, self.k, [-1] * len(queries))
+            for (terms, _), (rows, cosines) in zip(queries, found):
+                if not len(terms):
+                    out.append((self.without_terms, [], []))
+                    continue
+                level = self.steps[1][max(0, np.searchsorted(self.steps[0], self._vote(rows, cosines), "right") - 1)]
+                out.append((float(level), self.ids[rows[:3]].tolist(), cosines[:3].tolist()))
+        return out
 
 
 def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of every text with their counts, and a digest of all its words in order."""
     for batch in chain.from_iterable(map(text_slices, batches)):
         words, bounds = hash_words(batch["text"], NOT_LETTERS)
-        lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(words.view(np.int64), pa.int64()))
-        # Near copies mostly share their smallest run of three words, and others hardly ever do.
-        runs = [shingles(words[a:b], 3) for a, b in zip(bounds, bounds[1:])]
-        content = pa.array([r[:1].view(np.int64)[0] if len(r) else 0 for r in runs], pa.int64())
-        yield pa.record_batch([batch["id"], batch["toxic"], lists, content], ["id", "toxic", "words", "content"])
+        texts = [words[a:b] for a, b in zip(bounds, bounds[1:])]
+        bags = [np.unique(text, return_counts=True) for text in texts]
+        ends = pa.array(np.r_[0, np.cumsum([len(w) for w, _ in bags])], pa.int32())
+        distinct, counts = (np.concatenate(x) for x in zip(*bags))
+        lists = [pa.ListArray.from_arrays(ends, pa.array(x, t)) for x, t in ((distinct.view(np.int64), pa.int64()), (counts, pa.int32()))]
+        content = pa.array([hashlib.blake2b(text.tobytes(), digest_size=16).digest() for text in texts], pa.binary())
+        yield pa.record_batch([batch["id"], batch["toxic"], *lists, content], ["id", "toxic", "words", "counts", "content"])
 
 
 def learn_toxicity(
@@ -197,29 +266,36 @@ def learn_toxicity(
     """The scorer's memory, from at most ``max_examples`` labelled texts.
 
     Of the rows of ``labels`` with a label and an id for which ``learn_from`` holds, those with the
-    smallest hash of the id are taken; copies of a text count once. The words of the
-    examples are held in memory. Without examples of both kinds every text gets the share of toxic ones.
+    smallest hash of the id are taken; texts with the same words in the same order count once. The
+    distinct words of the examples are held in memory. Without examples of both kinds every text gets the share of toxic ones.
     """
     usable = labels.where(F.col(label_column).isin(0, 1) & F.col(id_column).isNotNull() & learn_from)
     chosen = usable.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic"))
     chosen = chosen.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(max_examples)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    texts = texts.join(F.broadcast(stored(chosen)), "id").mapInArrow(_words_of, "id long, toxic int, words array<long>, content long")
-    examples = stored(texts.groupBy("content", "toxic").agg(F.min_by(F.struct("id", "words"), "id").alias("e")).select("e.id", "toxic", "e.words"))
+    kinds = "id long, toxic int, words array<long>, counts array<int>, content binary"
+    texts = texts.join(F.broadcast(stored(chosen)), "id").mapInArrow(_words_of, kinds)
+    first = F.min_by(F.struct("id", "words", "counts"), "id")
+    examples = stored(texts.groupBy("content", "toxic").agg(first.alias("e")).select("e.*", "toxic"))
 
     few = examples.orderBy("id").toArrow()
-    lists = few["words"].combine_chunks()
+    lists, counts = (few[c].combine_chunks() for c in ("words", "counts"))
     words = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
     bounds = np.r_[0, np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))].astype(np.int64)
-    memory = Memory(few["id"].to_numpy(), few["toxic"].to_numpy(), words, bounds, neighbours)
+    ids, toxic = few["id"].to_numpy(), few["toxic"].to_numpy()
+    memory = Memory(ids, toxic, words, counts.flatten().to_numpy(zero_copy_only=False), bounds, neighbours)
+    del few, lists, counts, words
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(memory)
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([batch["id"], pa.array([shared.value.vote_without(i) for i in batch["id"].to_pylist()], pa.float64())], ["id", "vote"])
+            for at in range(0, len(batch), _TOGETHER):
+                some = batch["id"].slice(at, _TOGETHER)
+                found = shared.value.votes_without(some.to_pylist())
+                yield pa.record_batch([some, pa.array(found, pa.float64())], ["id", "vote"])
 
-    found = spark.range(len(few)).mapInArrow(votes, "id long, vote double").where("vote IS NOT NULL").toArrow()
+    found = spark.range(len(ids)).mapInArrow(votes, "id long, vote double").where("vote IS NOT NULL").toArrow()
     memory.calibrate(dict(sorted(zip(found["id"].to_pylist(), found["vote"].to_pylist()))))
     shared.destroy()
     return memory
