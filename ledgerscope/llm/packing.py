@@ -24,8 +24,12 @@ from pyspark.sql import functions as F
 
 from ledgerscope.llm.stored import numbered, stored
 
-#: Distinct chunks of text whose ids a worker remembers.
-CACHED_CHUNKS = 300_000
+#: Bytes of text chunks and their ids that a worker remembers since the last renewal. Those of the
+#: time before are kept as long again, and longer if they are met.
+CACHED_BYTES = 64 << 20
+
+#: Memory that an entry takes besides its text and ids.
+_ENTRY = 160
 
 _MARKS = b".,;:!?%$#*&|)"
 
@@ -50,6 +54,8 @@ class TextIds:
         self.lower = self.encode(b"AZ").tolist() == self.encode(b"az").tolist()
         self.whole_words = self.tokenizer.pre_tokenizer.pre_tokenize_str("az") == [("az", (0, 2))]
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        self.held = 0
 
     def encode(self, text: bytes) -> np.ndarray:
         return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4")
@@ -62,10 +68,14 @@ class TextIds:
 
     def meet(self, chunks: set[bytes]) -> None:
         """Remember the ids of ``chunks``; a word and the marks after it are encoded apart."""
-        if len(self.known) + len(chunks) > CACHED_CHUNKS:
-            self.known = {}
+        if self.held > CACHED_BYTES:
+            self.known, self.older, self.held = {}, self.known, 0
+        missing = chunks.difference(self.known)
+        self.held += sum(map(len, missing)) * 2 + _ENTRY * len(missing)
+        again = missing.intersection(self.older)
+        self.known.update([(chunk, self.older[chunk]) for chunk in again])
         cut = {}
-        for chunk in chunks.difference(self.known):
+        for chunk in missing - again:
             word = chunk.rstrip(_MARKS)
             cut[chunk] = (word, chunk[len(word) :]) if word and word.decode()[-1].isalnum() else (chunk, b"")
         new = {part for parts in cut.values() for part in parts if part}.difference(self.known)

@@ -104,10 +104,17 @@ def _incidences(size: int, buckets: int):
     return run
 
 
-def _shared_columns(table: pa.Table) -> pa.Table:
-    """The columns of one range of shingles that at least two different sets have, by set."""
-    names = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table["names"]])
-    sizes = np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in table["sizes"]])
+def _joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
+    """The numbers packed in all values of a binary column, end to end."""
+    return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[column]])
+
+
+def _shared_columns(table: pa.Table, parts: int) -> pa.Table:
+    """The columns of one range of shingles that at least two different sets have.
+
+    Sets are dealt out over ``parts``; everything for one of them is packed into one row.
+    """
+    names, sizes = _joined(table, "names", np.int64), _joined(table, "sizes", np.int32)
     held = pc.sum(pc.binary_length(table["places"])).as_py() // 2
     gram, place = np.empty(held, np.uint64), np.empty(held, np.int32)
     at = sets = 0
@@ -135,19 +142,37 @@ def _shared_columns(table: pa.Table) -> pa.Table:
     _, column, count = np.unique(gram, return_inverse=True, return_counts=True)
     count = count[column] if len(gram) else count
     gram, name, n, count = (x[count > 1] for x in (gram, name, n, count))
+    part = name.view(np.uint64) % np.uint64(parts)
+    order = np.lexsort((name, part))
+    gram, name, n, count, part = gram[order], name[order], n[order], count[order], part[order].astype(np.int32)
+    count = np.minimum(count, 2**31 - 1).astype(np.int32)
+    cuts = np.r_[np.flatnonzero(np.r_[True, part[1:] != part[:-1]]), len(part)] if len(part) else [0]
+    out = []
+    for a, b in zip(cuts, cuts[1:]):
+        begin = a + np.flatnonzero(np.r_[True, name[a + 1 : b] != name[a : b - 1]])
+        held = np.diff(np.r_[begin, b]).astype(np.int32)
+        out.append((int(part[a]), *(x.tobytes() for x in (name[begin], n[begin], held, gram[a:b], count[a:b]))))
+    columns = zip(*out) if out else [()] * 6
+    kinds = [pa.int32()] + [pa.binary()] * 5
+    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["part", "names", "sizes", "held", "grams", "counts"])
+
+
+def _whole_rows(table: pa.Table, percent: int) -> pa.Table:
+    """The rows of one part, put together from all ranges, that have enough shared columns to link."""
+    name, n, held = _joined(table, "names", np.int64), _joined(table, "sizes", np.int32), _joined(table, "held", np.int32)
+    gram, count = _joined(table, "grams", np.uint64), _joined(table, "counts", np.int32)
+    starts = np.cumsum(held) - held
     order = np.argsort(name, kind="stable")
-    gram, name, n, count = gram[order], name[order], n[order], count[order]
-    begin = np.flatnonzero(np.r_[True, name[1:] != name[:-1]]) if len(name) else np.zeros(0, int)
-    end = np.r_[begin[1:], len(name)]
-    return pa.table(
-        {
-            "name": pa.array(name[begin], pa.int64()),
-            "n": pa.array(n[begin], pa.int32()),
-            "held": pa.array(end[: len(begin)] - begin, pa.int32()),
-            "grams": pa.array([gram[a:b].tobytes() for a, b in zip(begin, end)], pa.binary()),
-            "counts": pa.array([np.minimum(count[a:b], 2**31 - 1).astype(np.int32).tobytes() for a, b in zip(begin, end)], pa.binary()),
-        }
-    )
+    firsts = np.flatnonzero(np.r_[True, name[order][1:] != name[order][:-1]])
+    enough = np.add.reduceat(held[order], firsts) >= _least_overlap(n[order][firsts].astype(np.int64), percent)
+    out = []
+    for a, b in zip(firsts[enough], np.r_[firsts[1:], len(order)][enough]):
+        pieces = [slice(starts[i], starts[i] + held[i]) for i in order[a:b]]
+        packed = [b"".join(x[piece].tobytes() for piece in pieces) for x in (gram, count)]
+        out.append((name[order[a]], n[order[a]], *packed))
+    columns = zip(*out) if out else [()] * 4
+    kinds = [pa.int64(), pa.int32(), pa.binary(), pa.binary()]
+    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["name", "n", "grams", "counts"])
 
 
 def _least_overlap(n: np.ndarray | int, percent: int):
@@ -162,8 +187,8 @@ def _rare_columns(percent: int):
         for batch in batches:
             nodes, columns = [], []
             for name, n, grams, counts in zip(*(batch[c].to_pylist() for c in ("name", "n", "grams", "counts"))):
-                gram = np.frombuffer(b"".join(grams), np.uint64)
-                count = np.frombuffer(b"".join(counts), np.int32)
+                gram = np.frombuffer(grams, np.uint64)
+                count = np.frombuffer(counts, np.int32)
                 spare = len(gram) - _least_overlap(n, percent) + 1
                 columns.append(gram[np.lexsort((gram, count))[:spare]])
                 nodes.append(np.full(len(columns[-1]), name))
@@ -186,7 +211,7 @@ def _tile_links(percent: int):
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("n", "ascending"), ("name", "ascending")])
         name, label, n, side = (table[c].to_numpy() for c in ("name", "label", "n", "side"))
-        sets = [np.frombuffer(b"".join(g), np.uint64) for g in table["grams"].to_pylist()]
+        sets = [np.frombuffer(g, np.uint64) for g in table["grams"].to_pylist()]
         lengths = np.array([len(s) for s in sets])
         row = np.repeat(np.arange(len(sets)), lengths)
         _, column = np.unique(np.concatenate(sets), return_inverse=True)
@@ -296,14 +321,11 @@ def near_duplicate_groups(
         _incidences(size, buckets), "bucket int, grams binary, places binary, names binary, sizes binary"
     )
     columns = packed.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(
-        _shared_columns, "name long, n int, held int, grams binary, counts binary"
+        lambda table: _shared_columns(table, buckets),
+        "part int, names binary, sizes binary, held binary, grams binary, counts binary",
     )
-    least = F.ceil(F.col("n").cast("long") * percent / 100)
-    matrix = (
-        columns.groupBy("name")
-        .agg(F.first("n").alias("n"), F.sum("held").alias("held"), F.collect_list(F.struct("grams", "counts")).alias("c"))
-        .where(F.col("held") >= least)
-        .select("name", "n", F.col("c.grams").alias("grams"), F.col("c.counts").alias("counts"))
+    matrix = columns.repartition(buckets, "part").groupBy("part").applyInArrow(
+        lambda table: _whole_rows(table, percent), "name long, n int, grams binary, counts binary"
     )
     matrix = stored(matrix)
     rare = stored(matrix.mapInArrow(_rare_columns(percent), "name long, gram long"))
