@@ -72,7 +72,7 @@ class TextIds:
             self.known, self.older, self.held = {}, self.known, 0
         missing = chunks.difference(self.known)
         self.held += sum(map(len, missing)) * 2 + _ENTRY * len(missing)
-        again = missing.intersection(self.older)
+        again = {chunk for chunk in missing if chunk in self.older}
         self.known.update([(chunk, self.older[chunk]) for chunk in again])
         cut = {}
         for chunk in missing - again:

@@ -63,7 +63,7 @@ class BlockMaxIndex:
         self.most = np.maximum.reduceat(self.dense, self.blocks, 0) if self.n_rows else self.dense
         rare = np.flatnonzero(~is_common)
         rare = rare[np.argsort(self.terms[rare], kind="stable")]
-        self.list_rows, self.list_weights = rows[rare].astype(np.int32), self.weights[rare].astype(np.float32)
+        self.list_rows, self.list_weights = rows[rare], self.weights[rare]
         self.lists = np.searchsorted(self.terms[rare], np.arange(n_terms + 1))
         self.query = np.zeros(n_terms)
 
@@ -111,7 +111,8 @@ class BlockMaxIndex:
         for i, left_out in enumerate(skip):
             if left_out >= 0:
                 scores[i, left_out] = -1
-            known = scores[i][np.repeat(~waiting[i], _BLOCK)[: self.n_rows]]
+            near = [scores[i, start : start + _BLOCK] for start in self.blocks[~waiting[i]].tolist()]
+            known = np.concatenate(near)
             least[i] = np.partition(known, -k)[-k] if len(known) > k else 0
         work_out((bounds >= least[:, None] - _ROUNDING) & waiting)
         for i, (terms, weights) in enumerate(queries):
@@ -127,10 +128,8 @@ class BlockMaxIndex:
     def _exact(self, found: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k nearest of a few rows, in double precision."""
         self.query[terms] = weights
-        sizes = self.starts[found + 1] - self.starts[found]
-        entries = _ranges(self.starts[found], self.starts[found + 1])
-        products = self.weights[entries] * self.query[self.terms[entries]]
-        cosines = np.bincount(np.repeat(np.arange(len(found)), sizes), products, len(found))
+        ends = zip(self.starts[found].tolist(), self.starts[found + 1].tolist())
+        cosines = np.array([self.weights[a:b] @ self.query.take(self.terms[a:b]) for a, b in ends])
         self.query[terms] = 0
         best = np.lexsort((found, -np.round(cosines, 12)))[:k]
         best = best[cosines[best] > 0]
