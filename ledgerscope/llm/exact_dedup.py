@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.stored import numbered, shuffle_parts, stored
+from ledgerscope.llm.stored import numbered, shuffle_parts, stored, unused_name
 
 _CHECKED = ["digest", "n_bytes", "second_hash"]
 
@@ -88,4 +88,6 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
 def without_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` (a stored table) with one row of each group of equal texts, all columns as they were."""
     kept = exact_duplicates(docs, id_column, text_column).where("kept").select(F.col("row_no").alias("_kept_row"))
-    return numbered(docs, "_row").join(kept, F.col("_row") == F.col("_kept_row"), "left_semi").drop("_row")
+    row, kept_row = unused_name(docs, "row"), unused_name(docs, "kept_row")
+    kept = kept.withColumnRenamed("_kept_row", kept_row)
+    return numbered(docs, row).join(kept, F.col(row) == F.col(kept_row), "left_semi").drop(row)

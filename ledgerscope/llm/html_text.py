@@ -14,6 +14,7 @@ navigation, adverts, forms or comments are not.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -46,6 +47,8 @@ ASIDE_WORDS = set(
     " disqus footer form login menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted promotion"
     " related reply replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Elements that hold a piece of text; their class or id names its subject or looks, not a part of the page.
+_TEXT_ELEMENTS = set("h1 h2 h3 h4 h5 h6 p li dt dd pre blockquote figcaption caption td th".split())
 _HEADER_WORDS = {"header", "masthead"}
 _MAIN = {"article", "main"}
 #: Elements around the whole text, whose classes tell of the page's layout.
@@ -55,6 +58,11 @@ _WHOLE = {"html", "body", *_MAIN}
 _TEMPLATE_PAGES = 5
 
 
+def _short(text: str) -> str:
+    """A text as wrappers keep it: itself or, if longer, a digest of the whole."""
+    return text if len(text) <= 40 else hashlib.blake2b(text.encode(errors="replace"), digest_size=12).hexdigest()
+
+
 def _label(name: str, attributes: str) -> str:
     """An element with the words of its class, id and role, without numbers."""
     words = {name: None}
@@ -188,7 +196,7 @@ def page_wrapper(blocks: list[tuple[tuple[str, ...], str]]) -> Part:
             part = Part(label)
             open_parts[-1].parts.append(part)
             open_parts.append(part)
-        open_parts[-1].parts.append(Part("#", text[:200]))
+        open_parts[-1].parts.append(Part("#", _short(text)))
         before = path
 
     def close(part: Part) -> None:
@@ -235,17 +243,23 @@ def _template(part: Part, path: tuple[str, ...] = ()) -> Iterator[tuple[tuple[st
         yield from _template(p, (*path, p.label))
 
 
+def _has_slot(part: Part) -> bool:
+    return any(p.label == "#" and p.text is None or _has_slot(p) for p in part.parts)
+
+
 def _merge_wrappers(table: pa.Table) -> pa.Table:
     """One host's wrappers as one, reduced to the places and texts of its template."""
     first, *rest = (Part.load(json.loads(w)) for w in table["wrapper"].to_pylist())
     for wrapper in rest:
         first.align(wrapper)
-    return pa.table({"host": table["host"][:1], "template": [json.dumps(sorted(set(_template(first))))]})
+    # Pages without any difference are copies of one page, which tell nothing about a template.
+    template = sorted(set(_template(first))) if _has_slot(first) else []
+    return pa.table({"host": table["host"][:1], "template": [json.dumps(template)]})
 
 
 def _is_aside(label: str) -> bool:
     name, *words = label.split(" ")
-    return name in ASIDE_ELEMENTS or "!hidden" in words or name not in _WHOLE and not ASIDE_WORDS.isdisjoint(words)
+    return name in ASIDE_ELEMENTS or "!hidden" in words or name not in _WHOLE | _TEXT_ELEMENTS and not ASIDE_WORDS.isdisjoint(words)
 
 
 def _is_header(label: str) -> bool:
@@ -258,12 +272,23 @@ def _is_main(label: str) -> bool:
 
 
 def main_text(page: str | None, template: set[tuple[tuple[str, ...], str]]) -> str:
-    """The page's article: its blocks in page order, one per line."""
+    """The page's article: its blocks in page order, one per line.
+
+    Blocks that the host's wrapper has as slots are candidates. If most of their text lies within an
+    ``article`` or ``main`` element, that element is the article; if less does, it is a teaser or a
+    part, and all candidates stay.
+    """
     blocks = [(path, text) for path, text in page_blocks(page or "") if not any(map(_is_aside, path))]
     article = [text for path, text in blocks if any(map(_is_main, path))]
-    if article:
+    others = [
+        (path, text)
+        for path, text in blocks
+        if not any(map(_is_main, path)) and not any(map(_is_header, path)) and (path, _short(text)) not in template
+    ]
+    if article and sum(map(len, article)) >= sum(len(text) for _, text in others):
         return "\n".join(article)
-    return "\n".join(t for path, t in blocks if not any(map(_is_header, path)) and (path, t[:200]) not in template)
+    kept = set(others)
+    return "\n".join(text for path, text in blocks if any(map(_is_main, path)) or (path, text) in kept)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

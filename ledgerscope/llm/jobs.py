@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,8 +85,11 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents with personal numbers, dates and addresses replaced."""
-    key = spark.conf.get("ledgerscope.pseudonym.key", "not a secret: set ledgerscope.pseudonym.key")
+    """All documents with personal numbers, dates and addresses replaced.
+
+    Without the setting ``ledgerscope.pseudonym.key`` each run draws a key of its own.
+    """
+    key = spark.conf.get("ledgerscope.pseudonym.key", None) or secrets.token_hex(16)
     return pii.with_pseudonyms(table(spark, root, "documents"), key)
 
 

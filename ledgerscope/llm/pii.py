@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerscope.llm.stored import unused_name
+
 #: What each kind of value looks like in a text.
 FORMATS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
@@ -25,8 +27,10 @@ FORMATS = {
 }
 _ANY = "|".join(FORMATS.values())
 _ROUNDS = 8
-#: The part of a telephone number that stays: the country code, or its first digit where no mark ends it.
-_COUNTRY = r"^(?:\+?[0-9]{0,3} ?(?=\([0-9]{3}\))|\+[1-9][0-9]{0,2}(?: ?\(0\)|(?=[ .-]))|\+[1-9]|1(?=[ .-]))"
+#: Country codes: one digit, one of the pairs, or three digits.
+_CODES = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+#: The part of a telephone number that stays: the country code, and a zero in brackets after it.
+_COUNTRY = rf"^(?:\+{_CODES}(?: ?\(0\))?|[0-9]{{1,3}} ?(?=\([0-9]{{3}}\))|1(?=[ .-]))"
 
 
 def _shift(half: Column, other: Column, key: Column, step: Column) -> Column:
@@ -96,10 +100,32 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(chars, worth), F.lit(0), lambda a, b: a + b)
 
 
+def _refilled(value: Column, digits: Column) -> Column:
+    """``value`` with its digits replaced in order by ``digits``; what stands between them stays."""
+
+    def place(char: Column, i: Column) -> Column:
+        nth = F.length(_digits(F.substring(value, F.lit(1), i + 1)))
+        return F.when(char.rlike("^[0-9]$"), F.substring(digits, nth, F.lit(1))).otherwise(char)
+
+    return F.array_join(F.transform(F.filter(F.split(value, ""), lambda c: c != ""), place), "")
+
+
 def _card(value: Column, key: Column) -> Column:
-    """Another number with right check digit; the separators stay."""
-    body = permuted_text(F.substring(value, F.lit(1), F.length(value) - 1), key)
-    return F.concat(body, ((10 - _luhn_sum(F.concat(_digits(body), F.lit("0"))) % 10) % 10).cast("string"))
+    """Another number with right check digit."""
+    digits = _digits(value)
+    body = permuted_text(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
+    check = ((10 - _luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10).cast("string")
+    return _refilled(value, F.concat(body, check))
+
+
+def _national(value: Column, key: Column) -> Column:
+    """Another number with a valid area: 001 to 899 but for 666, counted without gaps."""
+    area, rest = F.substring(value, 1, 3).cast("long"), F.substring(_digits(value), 4, 6).cast("long")
+    number = (area - 1 - (area > 666).cast("long")) * 1_000_000 + rest
+    new = permuted_number(number, 898, 1_000_000, key)
+    area = F.floor(new / 1_000_000) + 1
+    area = area + (area >= 666).cast("long")
+    return _refilled(value, F.concat(F.lpad(area.cast("string"), 3, "0"), F.lpad((new % 1_000_000).cast("string"), 6, "0")))
 
 
 def _ip(value: Column, key: Column) -> Column:
@@ -137,12 +163,13 @@ def pseudonym(value: Column, key: Column) -> Column:
     octets = F.split(value, r"\.")
     area = F.substring(value, 1, 3)
     country = F.regexp_extract(value, _COUNTRY, 0)
+    number = F.substring(value, F.length(country) + 1, F.length(value))
     return (
         F.when(is_a["email"], F.concat(permuted_text(F.substring(value, F.lit(1), at - 1), key), F.substring(value, at, F.length(value))))
-        .when(is_a["phone"], F.concat(country, permuted_text(F.substring(value, F.length(country) + 1, F.length(value)), key)))
+        .when(is_a["phone"], F.concat(country, _refilled(number, permuted_text(_digits(number), key))))
         .when(is_a["date"], F.coalesce(_date(value, key), value))
         .when(is_a["ip"], F.when(F.forall(octets, lambda x: x.cast("int") < 256), _ip(value, key)).otherwise(value))
-        .when(is_a["national"], F.when(~area.isin("000", "666") & ~area.startswith("9"), permuted_text(value, key)).otherwise(value))
+        .when(is_a["national"], F.when(~area.isin("000", "666") & ~area.startswith("9"), _national(value, key)).otherwise(value))
         .when(is_a["card"], F.when(_luhn_sum(_digits(value)) % 10 == 0, _card(value, key)).otherwise(value))
         .otherwise(value)
     )
@@ -154,7 +181,7 @@ def with_pseudonyms(docs: DataFrame, key: str, text_column: str = "text") -> Dat
     Covers e-mail names, telephone numbers (international ones with + and 8 to 15 digits, and those of
     3, 3 and 4 digits), IPv4 addresses, card numbers with right check digit,
     national numbers of the form 123-45-6789 and calendar dates from 1900 to 2099. ``key`` is a
-    secret; the same key gives the same pseudonyms. A pseudonym may by chance equal its value,
+    secret; the same key gives the same pseudonyms, however a number is written. A pseudonym may by chance equal its value,
     as in any permutation.
 
     All rows stay, repeated ones too; a null text stays null and an empty one empty, with 0
@@ -163,9 +190,11 @@ def with_pseudonyms(docs: DataFrame, key: str, text_column: str = "text") -> Dat
     text, secret = F.col(text_column), F.lit(key)
     values = F.regexp_extract_all(text, F.lit(_ANY), F.lit(0))
     found = F.when(text.rlike("[0-9@]"), values).otherwise(F.array().cast("array<string>"))
-    marked = docs.withColumn("_found", F.coalesce(found, F.array().cast("array<string>")))
-    marked = marked.withColumn("_new", F.transform("_found", lambda v: pseudonym(v, secret)))
-    pieces = F.zip_with(F.split(text, _ANY, -1), "_new", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
-    changed = F.when(F.size("_found") > 0, F.array_join(pieces, "")).otherwise(text)
-    n = F.size(F.filter(F.arrays_zip("_found", "_new"), lambda p: p["_found"] != p["_new"]))
-    return marked.withColumn(text_column, changed).withColumn("n_replaced", n).drop("_found", "_new")
+    found_name, new_name = unused_name(docs, "found"), unused_name(docs, "new")
+    marked = docs.withColumn(found_name, F.coalesce(found, F.array().cast("array<string>")))
+    marked = marked.withColumn(new_name, F.transform(found_name, lambda v: pseudonym(v, secret)))
+    pieces = F.zip_with(F.split(text, _ANY, -1), new_name, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
+    changed = F.when(F.size(found_name) > 0, F.array_join(pieces, "")).otherwise(text)
+    pairs = F.zip_with(found_name, new_name, lambda old, new: (old != new).cast("int"))
+    n = F.aggregate(pairs, F.lit(0), lambda a, b: a + b)
+    return marked.withColumn(text_column, changed).withColumn("n_replaced", n).drop(found_name, new_name)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.links import Groups, linked_groups
-from ledgerscope.llm.stored import numbered, shuffle_parts, stored
+from ledgerscope.llm.stored import numbered, shuffle_parts, stored, unused_name
 from ledgerscope.llm.words import hash_words, scramble, shingles, text_slices
 
 #: Incidences that a partition gathers before it hands them on.
@@ -356,4 +356,6 @@ def without_near_duplicates(
     """``docs`` (a stored table) with one row of each group of near-equal texts, columns unchanged."""
     groups = near_duplicate_groups(docs, size, percent, id_column, text_column)
     kept = groups.where("kept").select(F.col("row_no").alias("_kept_row"))
-    return numbered(docs, "_row").join(kept, F.col("_row") == F.col("_kept_row"), "left_semi").drop("_row")
+    row, kept_row = unused_name(docs, "row"), unused_name(docs, "kept_row")
+    kept = kept.withColumnRenamed("_kept_row", kept_row)
+    return numbered(docs, row).join(kept, F.col(row) == F.col(kept_row), "left_semi").drop(row)
