@@ -48,22 +48,23 @@ class BlockMaxIndex:
     """
 
     def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int, common: int = 512) -> None:
-        order = np.argsort(rows, kind="stable")
-        rows, self.terms, self.weights = rows[order], terms[order].astype(np.int32), weights[order]
+        if len(rows) and (rows[1:] < rows[:-1]).any():
+            order = np.argsort(rows, kind="stable")
+            rows, terms, weights = rows[order], terms[order], weights[order]
+        self.terms, self.weights = terms.astype(np.int32, copy=False), weights
         self.n_rows = int(rows[-1]) + 1 if len(rows) else 0
         self.starts = np.searchsorted(rows, np.arange(self.n_rows + 1))
         frequent = np.argsort(-np.bincount(terms, minlength=n_terms), kind="stable")[:common]
         self.column = np.full(n_terms, -1, np.int32)
         self.column[frequent] = np.arange(len(frequent))
-        column = self.column[self.terms]
-        is_common = column >= 0
+        is_common = self.column[self.terms] >= 0
         self.dense = np.zeros((self.n_rows, len(frequent)), np.float32)
-        self.dense[rows[is_common], column[is_common]] = self.weights[is_common]
+        self.dense[rows[is_common], self.column[self.terms[is_common]]] = self.weights[is_common]
         self.blocks = np.arange(0, self.n_rows, _BLOCK)
         self.most = np.maximum.reduceat(self.dense, self.blocks, 0) if self.n_rows else self.dense
         rare = np.flatnonzero(~is_common)
         rare = rare[np.argsort(self.terms[rare], kind="stable")]
-        self.list_rows, self.list_weights = rows[rare], self.weights[rare]
+        self.list_rows, self.list_weights = rows[rare].astype(np.int32), self.weights[rare].astype(np.float32)
         self.lists = np.searchsorted(self.terms[rare], np.arange(n_terms + 1))
         self.query = np.zeros(n_terms)
 
@@ -192,8 +193,10 @@ class Memory:
 
     @cached_property
     def index(self) -> BlockMaxIndex:
-        rows = np.repeat(np.arange(len(self.ids)), np.diff(self.bounds))
-        weights = (1 + np.log(self.counts)) * self.weight_of[self.places]
+        rows = np.repeat(np.arange(len(self.ids), dtype=np.int32), np.diff(self.bounds))
+        weights = np.log(self.counts)  # in place from here on, as there are millions
+        weights += 1
+        weights *= self.weight_of[self.places]
         weights /= np.sqrt(np.bincount(rows, weights**2, len(self.ids)))[rows]
         return BlockMaxIndex(rows, self.places, weights, len(self.terms))
 
