@@ -15,18 +15,23 @@ from ledgerscope import schemas
 
 from ledgerscope.plans import addresses as A
 from ledgerscope.plans import audit as AU
+from ledgerscope.plans import campaigns as CA
 from ledgerscope.plans import contracts as C
 from ledgerscope.plans import families as FA
 from ledgerscope.plans import fees as FE
+from ledgerscope.plans import funders as FU
 from ledgerscope.plans import graph as GR
 from ledgerscope.plans import ingest as I
+from ledgerscope.plans import ledger as LE
 from ledgerscope.plans import miners as M
 from ledgerscope.plans import models as MD
 from ledgerscope.plans import monthly as MO
+from ledgerscope.plans import profile as PR
 from ledgerscope.plans import refresh as RF
 from ledgerscope.plans import reports as R
 from ledgerscope.plans import scams as S
 from ledgerscope.plans import series as SE
+from ledgerscope.plans import tokens as T
 from ledgerscope.plans import wallets as W
 from ledgerscope.session import output_root, run_id
 from ledgerscope.sinks import versioned
@@ -154,6 +159,11 @@ def contract_families(spark: SparkSession, root: str) -> DataFrame:
     return FA.contract_families(read_contracts(spark, root))
 
 
+def token_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """Token payments read out of contract calls: who sent how much of which token to whom."""
+    return T.token_transfers(read_transactions(spark, root), read_contracts(spark, root), read_receipts(spark, root))
+
+
 def contract_activity_shifts(spark: SparkSession, root: str) -> DataFrame:
     """The day on which each contract's use changed most."""
     return C.contract_activity_shifts(read_transactions(spark, root), read_contracts(spark, root))
@@ -253,6 +263,11 @@ def scam_unmatched_reports(spark: SparkSession, root: str) -> DataFrame:
     return S.scam_unmatched_reports(read_transactions(spark, root), read_scams(spark, root))
 
 
+def scam_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    """Scam reports that share addresses, with what each such campaign took from how many victims."""
+    return _written(CA.scam_campaigns(read_transactions(spark, root), read_scams(spark, root)), "scam_campaigns")
+
+
 # Addresses --------------------------------------------------------------------------------
 
 def top_receivers(spark: SparkSession, root: str) -> DataFrame:
@@ -290,6 +305,11 @@ def pass_through_wallets(spark: SparkSession, root: str) -> DataFrame:
     return W.pass_through_wallets(read_transactions(spark, root))
 
 
+def wallet_funders(spark: SparkSession, root: str) -> DataFrame:
+    """Who paid each address first, and the source its first money is traced back to."""
+    return FU.wallet_funders(read_transactions(spark, root))
+
+
 # Ingest of export lines -------------------------------------------------------------------
 
 def parse_transaction_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -375,6 +395,20 @@ def ledger_audit(spark: SparkSession, root: str) -> DataFrame:
     return AU.ledger_audit(tables, result_folder(output_root(spark), new_run_id(), "ledger_audit"))
 
 
+def ledger_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How full, how varied and how large each column of the ledger tables is."""
+    return PR.ledger_profile(load_dataset(spark, root) | {"chain_receipts": read_receipts(spark, root)})
+
+
+def ledger_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Take the export lines into a new version of all ledger tables, and report what became of them.
+
+    The tables under ``root`` are only read; the new ledger lies in a run folder of the output root.
+    """
+    folder = result_folder(output_root(spark), new_run_id(), "ledger")
+    return LE.ingest_files(load_dataset(spark, root), read_export_lines(spark, root), folder, f"{folder}_quarantine")
+
+
 def monthly_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Store the monthly activity, then bring it up to date with the new export lines."""
     tx, folder = read_transactions(spark, root), result_folder(output_root(spark), new_run_id(), "monthly_activity")

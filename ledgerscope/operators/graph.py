@@ -198,6 +198,29 @@ def connected_components(
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
+def chain_ends(links: DataFrame) -> DataFrame:
+    """Follow every node's chain of links to its end.
+
+    ``links`` has one row per node: ``node``, the node it points to in ``next``, and ``open``, whether
+    the chain goes on from there (``next`` then has a row of its own). Chains must not form circles.
+    Returns ``(node, last, steps)``. In each round a node takes over the way that its target has
+    already found, so the rounds grow with the logarithm of the longest chain. A target that very many
+    nodes point to has one row on its side of the join, so adaptive execution can split the others.
+    """
+    ways = _checkpoint(links.select("node", F.col("next").alias("last"), F.lit(1).alias("steps"), "open"))
+    while not ways.where("open").isEmpty():
+        going = ways.where("open")
+        targets = going.select(F.col("last").alias("node")).distinct()
+        onward = ways.join(targets, "node", "left_semi").select(
+            F.col("node").alias("last"), F.col("last").alias("end"), F.col("steps").alias("more"), F.col("open").alias("further")
+        )
+        moved = going.join(maybe_broadcast(_checkpoint(onward)), "last").select(
+            "node", F.col("end").alias("last"), (F.col("steps") + F.col("more")).alias("steps"), F.col("further").alias("open")
+        )
+        ways = _checkpoint(ways.where("NOT open").unionByName(moved))
+    return ways.drop("open")
+
+
 def pagerank(
     weighted_edges: DataFrame,
     vertices: DataFrame,

@@ -27,6 +27,12 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
 
 
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Put the ``_SUCCESS`` marker into a folder that holds several finished writes."""
+    p, fs = _path(spark, f"{folder.rstrip('/')}/_SUCCESS")
+    fs.create(p).close()
+
+
 def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     """Names of the sub-folders of ``folder`` (empty when it does not exist)."""
     p, fs = _path(spark, folder)

@@ -58,6 +58,18 @@ def commit_version(df: DataFrame, table_root: str) -> str:
     return path
 
 
+def commit_together(tables: dict[str, DataFrame], root: str) -> str:
+    """Write several tables as one new version, ``<root>/version-.../<table>``, and return its folder.
+
+    The marker comes last, so readers see all of the new tables or none of them.
+    """
+    path = f"{root.rstrip('/')}/{_new_version_name()}"
+    for name, rows in tables.items():
+        rows.write.mode("errorifexists").parquet(prepared(rows.sparkSession, f"{path}/{name}"))
+    storage.mark_committed(rows.sparkSession, path)
+    return path
+
+
 def write_partitioned_once(df: DataFrame, root: str, *partition_cols: str) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
 

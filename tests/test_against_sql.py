@@ -7,10 +7,13 @@ import pytest
 from ledgerscope import jobs
 from ledgerscope.plans import addresses as A
 from ledgerscope.plans import audit as AU
+from ledgerscope.plans import campaigns as CA
 from ledgerscope.plans import contracts as C
 from ledgerscope.plans import fees as FE
+from ledgerscope.plans import funders as FU
 from ledgerscope.plans import graph as GR
 from ledgerscope.plans import ingest as I
+from ledgerscope.plans import ledger as LE
 from ledgerscope.plans import miners as M
 from ledgerscope.plans import models as MD
 from ledgerscope.plans import monthly as MO
@@ -98,6 +101,9 @@ CASES = [
     (jobs.ledger_audit, AU.LEDGER_AUDIT_SQL),
     (jobs.monthly_refresh, RF.MONTHLY_REFRESH_SQL),
     (jobs.scam_fund_tracing, GR.SCAM_FUND_TRACING_SQL),
+    (jobs.scam_campaigns, CA.SCAM_CAMPAIGNS_SQL),
+    (jobs.wallet_funders, FU.WALLET_FUNDERS_SQL),
+    (jobs.ledger_ingest, LE.LEDGER_INGEST_SQL),
     (jobs.address_clusters, GR.ADDRESS_CLUSTERS_SQL),
 ]
 
