@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerscope.session import checkpoint_dir
+
 DEFAULT_BROADCAST_ROWS = 250_000
 
 
@@ -87,7 +89,10 @@ def match_partials(
         *[F.max(c).alias(f"max_{c}") for c in maxs],
         F.count(F.lit(1)).alias("n"),
     )
-    joined = partial.join(dim_side, F.col(fact_key) == F.col("_dim_key"))
+    # Adaptive execution splits a hot key only if no aggregation, such as a distinct, stands between
+    # the join and its shuffle. The dimension is therefore stored first.
+    checkpoint_dir(facts.sparkSession)
+    joined = partial.join(dim_side.checkpoint(), F.col(fact_key) == F.col("_dim_key"))
     return joined.select(
         *fact_keys,
         *dim_cols,

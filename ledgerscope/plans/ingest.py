@@ -8,7 +8,8 @@ the current table untouched and the job can simply be run again.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,6 +94,26 @@ MERGES: dict[str, tuple[str, Callable[[DataFrame, DataFrame], DataFrame]]] = {
 }
 
 
+#: Per source: its parser, and the fields that a line can't be merged without.
+NEEDED = {
+    "transactions": (L.parse_transaction_lines, ["hash"]),
+    "blocks": (L.parse_block_lines, ["number"]),
+    "contracts": (L.parse_contract_lines, ["address", "block_number"]),
+    "scams": (L.parse_scam_lines, ["id"]),
+}
+
+
+def unkeyed_lines(lines: DataFrame, source: str, also: Sequence[str] = ()) -> DataFrame:
+    """Valid lines of ``source`` that no merge takes in, since a key (or a field of ``also``) is missing.
+
+    They have the columns of rejected lines, with ``missing_key`` as their reason.
+    """
+    parse, needed = NEEDED[source]
+    missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in [*needed, *also]])
+    parsed = parse(lines, carry=["source", "line_no", "line"]).where(missing)
+    return parsed.select("line_id", "source", "batch_id", "line_no", F.lit("missing_key").alias("reason"), "line")
+
+
 def apply_batch(
     spark: SparkSession,
     table_root: str,
@@ -103,7 +124,7 @@ def apply_batch(
 ) -> str:
     """Merge one batch of export lines of ``source`` into its versioned table.
 
-    Writes the batch's rejected lines under ``quarantine_root`` (partitioned by source and batch id, so a
+    Writes the batch's rejected lines, and valid ones without a key, under ``quarantine_root`` (partitioned by source and batch id, so a
     rerun rewrites the same partitions), then commits the merged table as a new version of
     ``<table_root>/<table>``; before the first version the stored table is read from
     ``initial`` (a Parquet path), if given. Returns the committed version's path. A failure at
@@ -113,7 +134,7 @@ def apply_batch(
     table, merge = MERGES[source]
     batch = lines.where(F.col("source") == source)
     bad = L.quarantine_bad_lines(batch)
-    versioned.write_partitioned_once(bad, quarantine_root, "source", "batch_id")
+    versioned.write_partitioned_once(bad.unionByName(unkeyed_lines(batch, source)), quarantine_root, "source", "batch_id")
     target = f"{table_root.rstrip('/')}/{table}"
     stored = versioned.read_current(spark, target, schemas.TABLES[table], initial)
     merged = merge(stored, batch)

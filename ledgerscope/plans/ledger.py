@@ -9,18 +9,13 @@ from pyspark.sql import functions as F
 
 from ledgerscope import schemas
 from ledgerscope.operators.joins import maybe_broadcast
-from ledgerscope.plans.ingest import MERGES
+from ledgerscope.plans.ingest import MERGES, NEEDED, unkeyed_lines
 from ledgerscope.session import checkpoint_dir
 from ledgerscope.sinks import versioned
 from ledgerscope.sources import lines as L
 
-#: Per source: its parser, the fields a line can't be merged without, and the key of its table.
-KEYS = {
-    "transactions": (L.parse_transaction_lines, ["hash"], ["hash"]),
-    "blocks": (L.parse_block_lines, ["number"], ["number"]),
-    "contracts": (L.parse_contract_lines, ["address", "block_number"], ["address"]),
-    "scams": (L.parse_scam_lines, ["id", "address"], ["id", "address"]),
-}
+#: The key of each source's table.
+KEYS = {"transactions": ["hash"], "blocks": ["number"], "contracts": ["address"], "scams": ["id", "address"]}
 
 
 def _effect(stored: DataFrame, parsed: DataFrame, keys: list[str]) -> DataFrame:
@@ -43,16 +38,14 @@ def ingest_files(initial: dict[str, DataFrame], lines: DataFrame, root: str, qua
     checkpoint_dir(spark)
     version = versioned.current_version(spark, root)
     review, merged, effects = [L.quarantine_bad_lines(lines)], {}, {}
-    for source, (parse, needed, keys) in KEYS.items():
+    for source, keys in KEYS.items():
         table, merge = MERGES[source]
         stored = spark.read.schema(schemas.TABLES[table]).parquet(f"{version}/{table}") if version else initial[table]
-        own, parsed = lines.where(F.col("source") == source), parse(lines)
-        has_key = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in needed])
-        unkeyed = maybe_broadcast(parsed.where(~has_key).select("line_id").distinct().checkpoint())
-        kept = own.join(unkeyed, "line_id", "left_semi").withColumn("reason", F.lit("missing_key"))
-        review.append(kept.select(*review[0].columns))
-        merged[table] = merge(stored, own.join(unkeyed, "line_id", "left_anti"))
-        effects[source] = _effect(stored, parsed.where(has_key), keys).checkpoint()
+        unkeyed = unkeyed_lines(lines, source, also=keys).checkpoint()
+        review.append(unkeyed)
+        keyed = lines.where(F.col("source") == source).join(maybe_broadcast(unkeyed.select("line_id")), "line_id", "left_anti")
+        merged[table] = merge(stored, keyed)
+        effects[source] = _effect(stored, NEEDED[source][0](keyed), keys).checkpoint()
     faults = reduce(DataFrame.unionByName, review).checkpoint()
     versioned.write_partitioned_once(faults, quarantine, "source", "batch_id")
     version = versioned.commit_together(merged, root)
@@ -75,8 +68,9 @@ def ingest_files(initial: dict[str, DataFrame], lines: DataFrame, root: str, qua
 
 # DuckDB statement of the result over the raw tables, used by the tests.
 
-def _source_sql(source: str, parsed: str, table: str, needed: list[str], keys: list[str]) -> str:
-    has_key = " AND ".join(f"{c} IS NOT NULL" for c in needed)
+def _source_sql(source: str, parsed: str) -> str:
+    table, keys = MERGES[source][0], KEYS[source]
+    has_key = " AND ".join(f"{c} IS NOT NULL" for c in {*NEEDED[source][1], *keys})
     same = " AND ".join(f"s.{k} = k.{k}" for k in keys)
     known = f"EXISTS (SELECT 1 FROM {table} s WHERE {same})"
     new = f"(SELECT DISTINCT {', '.join(keys)} FROM ({parsed}) p WHERE {has_key}) k"
@@ -90,7 +84,7 @@ SELECT '{source}' AS source, (SELECT count(*) FROM export_lines WHERE source = '
 
 
 LEDGER_INGEST_SQL = " UNION ALL ".join(
-    _source_sql(source, parsed, MERGES[source][0], *KEYS[source][1:])
+    _source_sql(source, parsed)
     for source, parsed in {
         "transactions": L.PARSE_TRANSACTION_LINES_SQL,
         "blocks": L.PARSE_BLOCK_LINES_SQL,

@@ -127,6 +127,21 @@ def test_apply_batch_commits_versions(spark, scratch_dir):
     b = rows_of(spark.read.parquet(second).collect())
     assert Counter(a) == Counter(b)
     q = spark.read.parquet(quarantine).collect()
-    assert {r.line_id for r in q} == {
+    assert {r.line_id for r in q if r.reason != "missing_key"} == {
         r.line_id for r in I.L.quarantine_bad_lines(lines.where("source = 'contracts'")).collect()
     }
+    unkeyed = I.L.parse_contract_lines(lines).where("block_number IS NULL").collect()
+    assert {r.line_id for r in q if r.reason == "missing_key"} == {r.line_id for r in unkeyed} != set()
+
+
+def test_lines_without_a_key_are_kept_for_review(spark, tmp_path):
+    """Made-up lines: one has no hash, one no scam id."""
+    tx = ",".join(["{}", "1", "0xb", "2", "0", "0xf", "0xt", "5", "21000", "7", "0x", "1500000000", "", "", "0"])
+    lines = spark.createDataFrame(
+        [(1, "transactions", tx.format("")), (2, "transactions", tx.format("0x1")), (3, "scams", "id,name,url,coin,category,subcategory,address,status")],
+        "line_id long, source string, line string",
+    ).selectExpr("*", "9L AS batch_id", "line_id AS line_no", "timestamp '2019-02-01' AS arrived_at")
+    for source in ("transactions", "scams"):
+        I.apply_batch(spark, str(tmp_path / "tables"), lines, source, str(tmp_path / "bad"))
+    found = spark.read.parquet(str(tmp_path / "bad")).select("line_id", "reason").collect()
+    assert {tuple(r) for r in found} == {(1, "missing_key"), (3, "missing_key")}
