@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscope.operators.graph import PlacedLinks
+from ledgerscope.operators.graph import PlacedLinks, numbered_vertices, with_names, with_numbers, with_short_plans
 from ledgerscope.session import checkpoint_dir
 
 
+@with_short_plans
 def core_numbers(edges: DataFrame, vertices: DataFrame, hub_degree: int | None = None) -> DataFrame:
     """``node``, ``neighbours`` and ``core`` of every vertex of an undirected graph (a, b).
 
@@ -22,10 +23,11 @@ def core_numbers(edges: DataFrame, vertices: DataFrame, hub_degree: int | None =
     number of neighbours with each value is counted, so a hub's neighbours are never gathered.
     """
     checkpoint_dir(vertices.sparkSession)
-    apart = edges.where("a <> b")
+    numbers = numbered_vertices(vertices)
+    apart = with_numbers(edges.where("a <> b").select("a", "b"), numbers, "a", "b")
     both_ways = apart.selectExpr("a AS src", "b AS dst").unionByName(apart.selectExpr("b AS src", "a AS dst"))
     links = PlacedLinks(both_ways, hub_degree)
-    nodes = vertices.select("node").distinct()
+    nodes = numbers.select(F.col("id").alias("node"))
     degrees = links.carry(nodes).groupBy("dst").agg(F.count(F.lit(1)).alias("n"))
     joined = nodes.join(degrees, F.col("node") == F.col("dst"), "left")
     cores = joined.select("node", F.coalesce("n", F.lit(0)).alias("neighbours")).withColumn("core", F.col("neighbours")).checkpoint()
@@ -37,7 +39,7 @@ def core_numbers(edges: DataFrame, vertices: DataFrame, hub_degree: int | None =
         new = _lowest(cores, offered, "core").checkpoint()
         cores = new.drop("old")
         if new.where("core < old").isEmpty():
-            return cores
+            return with_names(cores, numbers, "node").select("node", "neighbours", "core").checkpoint()
 
 
 def _lowest(known: DataFrame, offered: DataFrame, column: str) -> DataFrame:

@@ -13,6 +13,9 @@ through the set of distinct labels first, which collapses the hot key map-side.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,18 +29,64 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _placement(spark, rows: int, rows_per_part: int = 4_000_000) -> int:
+def with_short_plans(search: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Plan the rounds of ``search`` without what Spark infers about joined columns.
+
+    Spark keeps that knowledge even through checkpoints. In a loop it grows until planning takes longer
+    than the work. The session's setting is restored afterwards.
+    """
+
+    @wraps(search)
+    def run(links: DataFrame, *args, **options) -> DataFrame:
+        conf, key = links.sparkSession.conf, "spark.sql.constraintPropagation.enabled"
+        before = conf.get(key)
+        conf.set(key, "false")
+        try:
+            return search(links, *args, **options)
+        finally:
+            conf.set(key, before)
+
+    return run
+
+
+def placement(spark, rows: int, rows_per_part: int = 500_000) -> int:
     """Partitions for an edge list of ``rows`` rows: about ``rows_per_part`` each."""
     return max(2, -(-rows // rows_per_part))
 
 
+def numbered_vertices(vertices: DataFrame) -> DataFrame:
+    """The distinct ``node`` values with an ``id`` each: numbers in the order of the nodes.
+
+    Rounds over the links then move and store short numbers instead of names, and the smallest number
+    still belongs to the smallest name.
+    """
+    in_order = vertices.select("node").distinct().orderBy("node")
+    return _checkpoint(in_order.withColumn("id", F.monotonically_increasing_id()))
+
+
+def with_numbers(rows: DataFrame, numbers: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` with the vertices in ``columns`` replaced by their numbers; rows with unknown ones are left out."""
+    for c in columns:
+        found = rows.join(numbers.select(F.col("node").alias(c), F.col("id").alias("_number")), c)
+        rows = found.drop(c).withColumnRenamed("_number", c)
+    return rows
+
+
+def with_names(rows: DataFrame, numbers: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` with the numbers in ``columns`` replaced by the vertices they stand for."""
+    for c in columns:
+        found = rows.join(numbers.select(F.col("id").alias(c), F.col("node").alias("_name")), c)
+        rows = found.drop(c).withColumnRenamed("_name", c)
+    return rows
+
+
 def _hubs(edges: DataFrame, column: str, hub_degree: int) -> DataFrame:
     """Vertices with more than ``hub_degree`` edges: at most edges / hub_degree, so few by design."""
     degree = edges.groupBy(column).agg(F.count(F.lit(1)).alias("degree"))
     return _checkpoint(degree.where(F.col("degree") > hub_degree).select(column))
 
 
-def _checkpoint_placed(df: DataFrame, parts: int, column: str) -> DataFrame:
+def checkpoint_placed(df: DataFrame, parts: int, column: str) -> DataFrame:
     """Hash-partition ``df`` by ``column`` and checkpoint it, keeping that partitioning known.
 
     The checkpoint is computed with adaptive execution off for this one step, because an
@@ -65,13 +114,13 @@ class PlacedLinks:
     def __init__(self, links: DataFrame, hub_degree: int | None = None) -> None:
         links = _checkpoint(links.select("src", "dst").distinct())
         self.count = links.count()
-        parts = _placement(links.sparkSession, self.count)
+        parts = placement(links.sparkSession, self.count)
         hubs = _hubs(links, "src", hub_degree or max(1000, self.count // parts))
         self._hubs = hubs if not hubs.isEmpty() else None
         if self._hubs is None:
-            self._local = _checkpoint_placed(links, parts, "src")
+            self._local = checkpoint_placed(links, parts, "src")
         else:
-            self._local = _checkpoint_placed(links.join(F.broadcast(hubs), "src", "left_anti"), parts, "src")
+            self._local = checkpoint_placed(links.join(F.broadcast(hubs), "src", "left_anti"), parts, "src")
             self._spread = _checkpoint(links.join(F.broadcast(hubs), "src", "left_semi").repartition(parts, "dst"))
 
     def carry(self, values: DataFrame) -> DataFrame:
@@ -99,11 +148,11 @@ def shortest_hops(
     spark = seeds.sparkSession
     links = _checkpoint(edges.select("src", "dst").distinct())
     total = links.count()
-    parts = _placement(spark, total)
+    parts = placement(spark, total)
     if hub_degree is None:
         hub_degree = max(1000, total // parts)
     hubs = _hubs(links, "src", hub_degree)
-    local_links = _checkpoint_placed(links.join(F.broadcast(hubs), "src", "left_anti"), parts, "src")
+    local_links = checkpoint_placed(links.join(F.broadcast(hubs), "src", "left_anti"), parts, "src")
     hub_links = _checkpoint(links.join(F.broadcast(hubs), "src", "left_semi").repartition(parts, "dst"))
     hubs = hubs.withColumnRenamed("src", "node")
     has_hubs = hubs.limit(1).count() > 0
@@ -157,11 +206,11 @@ def connected_components(
     )
     sym = _checkpoint(sym)
     total = sym.count()
-    parts = _placement(spark, total)
+    parts = placement(spark, total)
     if hub_degree is None:
         hub_degree = max(1000, total // parts)
     hubs = _hubs(sym, "dst", hub_degree)
-    local_links = _checkpoint_placed(sym.join(F.broadcast(hubs), "dst", "left_anti"), parts, "dst")
+    local_links = checkpoint_placed(sym.join(F.broadcast(hubs), "dst", "left_anti"), parts, "dst")
     hub_links = _checkpoint(sym.join(F.broadcast(hubs), "dst", "left_semi").repartition(parts, "src"))
     has_hubs = hubs.limit(1).count() > 0
     labels = _checkpoint(
@@ -248,11 +297,11 @@ def pagerank(
     edges = _checkpoint(weighted_edges.select("src", "dst", "w"))
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     total = edges.count()
-    parts = _placement(spark, total)
+    parts = placement(spark, total)
     if hub_degree is None:
         hub_degree = max(1000, total // parts)
     hubs = _hubs(edges, "src", hub_degree)
-    local_links = _checkpoint_placed(edges.join(F.broadcast(hubs), "src", "left_anti"), parts, "src")
+    local_links = checkpoint_placed(edges.join(F.broadcast(hubs), "src", "left_anti"), parts, "src")
     hub_links = _checkpoint(edges.join(F.broadcast(hubs), "src", "left_semi").repartition(parts, "dst"))
     has_hubs = hubs.limit(1).count() > 0
     # Ranks are divided by the out-weight on the vertex side, so edges never meet that table.

@@ -253,3 +253,19 @@ def test_circular_transfers(spark, tables):
                 want.add((m, a, min(ring), len(ring), sent, received))
     found = {(r.month, r.address, r.ring, r.ring_size, int(r.sent_inside), int(r.received_inside)) for r in jobs.circular_transfers(spark, str(data_dir() / tables)).collect()}
     assert found == want
+
+
+@pytest.mark.parametrize("search", ["core_numbers"])
+def test_rounds_move_numbers_instead_of_names(spark, monkeypatch, search):
+    from ledgerscope.operators import density, graph
+
+    moved, place = set(), graph.checkpoint_placed
+    monkeypatch.setattr(graph, "checkpoint_placed", lambda df, *args: moved.update(t for _, t in df.dtypes) or place(df, *args))
+    links = spark.createDataFrame([("b", "a"), ("a", "b"), ("c", "b"), ("e", "d")], "a string, b string")
+    nodes = spark.createDataFrame([(x,) for x in "edcba"] + [(None,)], "node string")
+    found = getattr(density if search == "core_numbers" else graph, search)(links, nodes)
+    want = {("a", "a"), ("b", "a"), ("c", "a"), ("d", "d"), ("e", "d"), (None, None)}
+    if search == "core_numbers":
+        want = {("a", 1, 1), ("b", 2, 1), ("c", 1, 1), ("d", 1, 1), ("e", 1, 1), (None, 0, 0)}
+    assert {tuple(r) for r in found.collect()} == want
+    assert moved == {"bigint"}
