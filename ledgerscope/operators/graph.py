@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import wraps
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -180,6 +179,7 @@ def shortest_hops(
     return out
 
 
+@with_short_plans
 def connected_components(
     edges: DataFrame, vertices: DataFrame, max_rounds: int = 100, hub_degree: int | None = None
 ) -> DataFrame:
@@ -198,7 +198,9 @@ def connected_components(
     them, so their labels are always a small broadcast) are spread by the other end instead.
     """
     spark = vertices.sparkSession
-    pairs = edges.where(F.col("a") != F.col("b")).select(
+    numbers = numbered_vertices(vertices)
+    edges = with_numbers(edges.where(F.col("a") != F.col("b")).select("a", "b"), numbers, "a", "b")
+    pairs = edges.select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     ).distinct()
     sym = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
@@ -213,9 +215,7 @@ def connected_components(
     local_links = checkpoint_placed(sym.join(F.broadcast(hubs), "dst", "left_anti"), parts, "dst")
     hub_links = _checkpoint(sym.join(F.broadcast(hubs), "dst", "left_semi").repartition(parts, "src"))
     has_hubs = hubs.limit(1).count() > 0
-    labels = _checkpoint(
-        vertices.select("node").distinct().withColumn("label", F.col("node"))
-    )
+    labels = _checkpoint(numbers.select(F.col("id").alias("node"), F.col("id").alias("label")))
     for _ in range(max_rounds):
         neighbour_labels = labels.select(F.col("node").alias("dst"), "label")
         offered = local_links.join(neighbour_labels, "dst").select("src", "label")
@@ -228,7 +228,7 @@ def connected_components(
             F.col("label").alias("old"),
             F.least("label", F.coalesce("nlabel", "label")).alias("label"),
         )
-        stepped = stepped.persist(StorageLevel.MEMORY_AND_DISK)
+        stepped = _checkpoint(stepped)
         # Pointer jumping through the distinct labels (the hot key collapses map-side).
         targets = stepped.select(F.col("label").alias("target")).distinct()
         hops = _checkpoint(
@@ -239,11 +239,10 @@ def connected_components(
             "node", "old", F.least("label", F.coalesce("jump", "label")).alias("label")
         )
         new_labels = _checkpoint(new_labels)
-        stepped.unpersist()
         changed = new_labels.where(F.col("label") != F.col("old")).limit(1).count()
         labels = new_labels.select("node", "label")
         if changed == 0:
-            return labels
+            return _checkpoint(with_names(labels, numbers, "label", "node").select("node", "label"))
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 

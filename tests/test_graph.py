@@ -255,7 +255,7 @@ def test_circular_transfers(spark, tables):
     assert found == want
 
 
-@pytest.mark.parametrize("search", ["core_numbers"])
+@pytest.mark.parametrize("search", ["connected_components", "core_numbers"])
 def test_rounds_move_numbers_instead_of_names(spark, monkeypatch, search):
     from ledgerscope.operators import density, graph
 
