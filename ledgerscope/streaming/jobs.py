@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerscope.functions import amount_to_double, month_label
+from ledgerscope.operators.graph import checkpoint_placed, placement
 from ledgerscope.operators.joins import maybe_broadcast
 from ledgerscope.operators.validity import valid_blocks, valid_transactions
 from ledgerscope.sources import lines as L
@@ -88,8 +89,13 @@ def read_monthly_activity(spark: SparkSession, out: str) -> DataFrame:
 # replayed batch (same epoch) rewrites its partition instead of adding twice.
 
 def contract_rows(contracts: DataFrame) -> DataFrame:
-    """The contract addresses to join, broadcast only under the row bound."""
-    return maybe_broadcast(contracts.select(F.col("address").alias("_c")).where(F.col("_c").isNotNull()))
+    """The contract addresses to join, stored once in partitions by address.
+
+    Each batch brings its few partials to them. A broadcast would send all addresses through the
+    driver again for every batch.
+    """
+    rows = contracts.select(F.col("address").alias("_c")).where(F.col("_c").isNotNull())
+    return checkpoint_placed(rows, placement(rows.sparkSession, rows.count()), "_c")
 
 
 def contract_gas_delta(batch: DataFrame, rows: DataFrame) -> DataFrame:
@@ -97,7 +103,7 @@ def contract_gas_delta(batch: DataFrame, rows: DataFrame) -> DataFrame:
     partial = valid_transactions(batch).groupBy("to_address", "month_start").agg(
         F.sum("gas").alias("gas"), F.count(F.lit(1)).alias("n")
     )
-    pairs = partial.join(rows, F.col("to_address") == F.col("_c"))
+    pairs = partial.join(rows.hint("merge"), F.col("to_address") == F.col("_c"))
     return pairs.groupBy("month_start").agg(
         F.sum("gas").alias("total_gas"), F.sum("n").alias("tx_count")
     )

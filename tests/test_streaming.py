@@ -139,3 +139,13 @@ def test_replayed_epoch_is_written_once(spark, scratch_dir):
     assert got == [(1, "a"), (1, "a"), (2, "b")]
     latest = sorted(tuple(r) for r in io.latest_rows(spark, out, ["k"], rows.schema).collect())
     assert latest == [(1, "a"), (2, "b")]
+
+
+def test_contract_gas_batches_send_no_addresses_through_the_driver(spark):
+    from ledgerscope.streaming.jobs import contract_gas_delta, contract_rows
+
+    contracts = spark.createDataFrame([("c",), ("c",), ("d",), (None,)], "address string")
+    batch = spark.createDataFrame([("c", 5, 0), ("c", 2, 0), ("e", 1, 0), (None, 1, 0), ("d", 9, None)], "to_address string, gas long, block_timestamp long")
+    delta = contract_gas_delta(batch, contract_rows(contracts))
+    assert [(r.total_gas, r.tx_count) for r in delta.collect()] == [(14, 4)]
+    assert "BroadcastExchange" not in delta._jdf.queryExecution().executedPlan().toString()
