@@ -88,8 +88,8 @@ def ledger_audit(tables: dict[str, DataFrame], folder: str) -> DataFrame:
         rows.write.mode("errorifexists").partitionBy("rule").parquet(f"{folder}/{name}")
         stored = spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
         broken = stored.groupBy("rule").agg(F.count(F.lit(1)).alias("broken"))
-        rules = spark.createDataFrame([(r,) for r in RULES[name]], "rule string")
-        checked = rules.crossJoin(tables[name].agg(F.count(F.lit(1)).alias("checked")))
+        checked = tables[name].agg(F.count(F.lit(1)).alias("checked"))
+        checked = checked.withColumn("rule", F.explode(F.array(*map(F.lit, RULES[name]))))
         part = checked.join(broken, "rule", "left").select("rule", "checked", F.coalesce("broken", F.lit(0)).alias("broken"))
         report = part if report is None else report.unionByName(part)
     return report

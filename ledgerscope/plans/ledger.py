@@ -62,8 +62,9 @@ def ingest_files(initial: dict[str, DataFrame], lines: DataFrame, root: str, qua
             effect,
             rows.agg(F.count(F.lit(1)).alias("table_rows")),
         ]
-        reports.append(reduce(DataFrame.crossJoin, counts).select(F.lit(source).alias("source"), "*"))  # one row each
-    return reduce(DataFrame.unionByName, reports)
+        reports += [part.select(F.lit(source).alias("source"), "*") for part in counts]  # one row each
+    parts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reports)
+    return parts.groupBy("source").agg(*[F.max(c).alias(c) for c in parts.columns if c != "source"])
 
 
 # DuckDB statement of the result over the raw tables, used by the tests.
